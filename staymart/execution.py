@@ -2,10 +2,11 @@
 
 Two session settings give the limits:
 
-* `spark.staymart.broadcastBytes`: the largest table that may be broadcast.
-* `spark.staymart.rowsPerTask`: the most rows that one task is given to rank or train on.
+* `spark.sql.autoBroadcastJoinThreshold`: the largest table that may be broadcast.
+* `spark.staymart.rowsPerTask`: the most rows that one task is given to rank.
 """
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -20,20 +21,23 @@ from pyspark.sql import types as T
 from staymart.functions.names import quoted
 from staymart.storage import checkpoint_folder
 
-BROADCAST_BYTES = "spark.staymart.broadcastBytes"
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 ROWS_PER_TASK = "spark.staymart.rowsPerTask"
 
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 Result = TypeVar("Result")
 
 
-def broadcast_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative where broadcasts are switched off."""
+    number, unit = re.search(r"(-?\d+)([kmgtp]?)", spark.conf.get(BROADCAST_LIMIT).lower()).groups()
+    return int(number) * 1024 ** _BYTE_UNITS.index(unit)
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    return int(spark.conf.get(ROWS_PER_TASK, "500000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -42,7 +46,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed DataFrame with its row count and its uncompressed size."""
+    """A stored DataFrame with its row count and its uncompressed size."""
 
     frame: DataFrame
     rows: int
@@ -50,11 +54,11 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.bytes <= broadcast_bytes(self.frame.sparkSession)
+        return self.bytes <= broadcast_limit(self.frame.sparkSession)
 
     @property
-    def tasks_needed(self) -> int:
-        return max(1, -(-self.rows // rows_per_task(self.frame.sparkSession)))
+    def fits_one_task(self) -> bool:
+        return self.rows <= rows_per_task(self.frame.sparkSession)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -63,19 +67,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def measure(frame: DataFrame) -> Measured:
-    """Checkpoint `frame` and take its size in the same pass."""
+def measure(frame: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
+    """Store `frame` and take its size in the same pass. `store` returns the stored copy."""
     widths = [f"{8 * (len(frame.columns) + 1)}L"] + [
         f"coalesce(octet_length(string({quoted(field.name)})), 0)"
         for field in frame.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
     size = Observation()
-    stored = checkpoint(
-        frame.observe(
-            size, F.expr("count(*) AS rows"), F.expr(f"sum({' + '.join(widths)}) AS bytes")
-        )
-    )
+    metrics = F.expr("count(*) AS rows"), F.expr(f"sum({' + '.join(widths)}) AS bytes")
+    stored = store(frame.observe(size, *metrics))
     observed = size.get
     return Measured(stored, observed["rows"], observed["bytes"] or 0)
 
@@ -84,6 +85,17 @@ def measure_all(*frames: DataFrame) -> list[Measured]:
     return concurrently(frames[0].sparkSession, [partial(measure, frame) for frame in frames])
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan of a few files, ahead of work that is costly per row.
+
+    A scan that already fills the cluster is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.select().rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
+        return scan
+    return scan.repartition(cores)
+
+
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8
 ) -> list[Result]:

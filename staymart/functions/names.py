@@ -1,5 +1,7 @@
 """Safe handling of column names, which in an export can hold any character."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,5 +13,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literals(texts: Iterable[str]) -> str:
+    """The texts as a comma-separated list of SQL string literals."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+
+
 def as_column(column: ColumnOrName) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column

@@ -1,58 +1,100 @@
-"""Typed values from export text. Text that does not parse gives null, never an error or a zero."""
+"""Typed values from export text. Text that does not parse gives null, never an error or a zero.
 
-import math
+Each function takes the name of a text column. They are written as SQL because they are applied to
+dozens of columns at a time, and a SQL expression reaches the JVM in a single call.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staymart.functions.names import ColumnOrName, as_column
+from staymart.functions.names import quoted, text_literals
 
 # Spark's casts are more lenient than these: they take `12d` as a number and `2021` as a date.
-_INTEGER = r"^ *([+-]?\d+) *\z"
+_INTEGER = r"^ *[+-]?\d+ *\z"
 _DECIMAL = r"^ *([+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?) *\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 # The characters that have the Unicode property White_Space.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+    "\t\n\v\f\r \N{NEXT LINE}\N{NO-BREAK SPACE}\N{OGHAM SPACE MARK}\N{EN QUAD}\N{EM QUAD}"
+    "\N{EN SPACE}\N{EM SPACE}\N{THREE-PER-EM SPACE}\N{FOUR-PER-EM SPACE}\N{SIX-PER-EM SPACE}"
+    "\N{FIGURE SPACE}\N{PUNCTUATION SPACE}\N{THIN SPACE}\N{HAIR SPACE}\N{LINE SEPARATOR}"
+    "\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}\N{MEDIUM MATHEMATICAL SPACE}"
+    "\N{IDEOGRAPHIC SPACE}"
 )
 
+# The texts that spreadsheets and data tools write into a CSV field for a missing value.
+NULL_MARKERS = (
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
+
+
+def parse_text(name: str) -> Column:
+    """The text as it is, unless it is one of the `NULL_MARKERS`."""
+    return F.expr(f"if({quoted(name)} IN ({text_literals(NULL_MARKERS)}), NULL, {quoted(name)})")
 
-def parse_integer(text: ColumnOrName) -> Column:
+
+def parse_integer(name: str) -> Column:
     """Optionally signed digits as a bigint, without passing through a double."""
-    return F.regexp_extract(text, _INTEGER, 1).try_cast("bigint")
+    return _cast_if_matching(name, _INTEGER, "bigint")
+
 
+def parse_date(name: str) -> Column:
+    """A real day written exactly as `yyyy-MM-dd`."""
+    return _cast_if_matching(name, _ISO_DATE, "date")
+
+
+def _cast_if_matching(name: str, pattern: str, dtype: str) -> Column:
+    text = quoted(name)
+    return F.expr(f"if({text} RLIKE r'{pattern}', try_cast({text} AS {dtype}), NULL)")
 
-def parse_decimal(text: ColumnOrName) -> Column:
+
+def parse_decimal(name: str) -> Column:
     """A finite decimal number with an optional sign and exponent."""
-    number = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    return _finite_decimal(quoted(name))
 
 
-def parse_money(text: ColumnOrName) -> Column:
+def parse_money(name: str) -> Column:
     """An amount such as `$1,250.00`."""
-    return parse_decimal(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
+    return _finite_decimal(f"replace(replace({quoted(name)}, '$'), ',')")
 
 
-def parse_date(text: ColumnOrName) -> Column:
-    """A real day written exactly as `yyyy-MM-dd`."""
-    text = as_column(text)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+def _finite_decimal(text: str) -> Column:
+    number = f"try_cast(regexp_extract({text}, r'{_DECIMAL}') AS double)"
+    # The remainder keeps a finite number and makes an overflow NaN. A comparison would name the
+    # number twice, and Spark would parse it twice.
+    return F.expr(f"nanvl({number} % double('Infinity'), NULL)")
 
 
-def parse_flag(text: ColumnOrName) -> Column:
+def parse_flag(name: str) -> Column:
     """True for exactly `t` and false for exactly `f`."""
-    text = as_column(text)
-    return F.when(text == "t", True).when(text == "f", False)
+    return F.expr(f"CASE {quoted(name)} WHEN 't' THEN true WHEN 'f' THEN false END")
 
 
-def parse_bathrooms(text: ColumnOrName) -> Column:
+def parse_bathrooms(name: str) -> Column:
     """The first number in text such as `1.5 baths`; any mention of a half counts as 0.5."""
-    number = F.regexp_extract(text, r"\d+(?:\.\d+)?", 0).try_cast("double")
-    return F.when(as_column(text).rlike("(?i)half"), 0.5).otherwise(number)
+    number = rf"try_cast(regexp_extract({quoted(name)}, r'\d+(?:\.\d+)?', 0) AS double)"
+    return F.expr(f"if({quoted(name)} RLIKE '(?i)half', 0.5D, {number})")
 
 
-def strip_white_space(text: ColumnOrName) -> Column:
+def strip_white_space(name: str) -> Column:
     """Text without outer white space of any kind; `trim` alone removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.btrim(quoted(name), F.lit(WHITE_SPACE))

@@ -22,6 +22,11 @@ def has_columns(frame: DataFrame, *wanted: str) -> bool:
     return set(wanted) <= set(frame.columns)
 
 
+def require_columns(frame: DataFrame, wanted: Iterable[str]) -> None:
+    if absent := [name for name in wanted if name not in frame.columns]:
+        raise ValueError(f"Required columns are absent: {', '.join(absent)}.")
+
+
 def select_matching(frame: DataFrame, words: Iterable[str]) -> DataFrame:
     """The columns whose name contains any of the words, ignoring case, in table order."""
     words = [word.lower() for word in words]
@@ -41,7 +46,8 @@ def nan_to_null(frame: DataFrame) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda first, second: first.unionByName(second), frames)
+    """The rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -1,40 +1,50 @@
-"""Pearson correlations in which each pair of columns uses the rows that are complete for it."""
+"""Co-moments and Pearson correlations. Each pair of columns uses the rows complete for it."""
 
 from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.functions.names import quoted
+from staymart.functions.names import quoted, text_literals
+from staymart.functions.numeric import clip
 
 
-def _pearson(x: str, y: str) -> Column:
-    """Aggregate: a pair's names, complete rows and correlation.
+def pair_moments(rows: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """One row per pair of column names (`x`, `y`), all from one scan.
 
-    `corr` fails on a constant column in ANSI mode, and a variance may miss zero by a residue, so
-    constancy is judged by the range.
+    It holds the count `n`, `mean_x`, and the centred sums of squares and products `sxx`, `syy` and
+    `sxy`. For a constant column they are exactly 0, where merging would leave a residue.
     """
-    a, b = f"double({quoted(x)})", f"double({quoted(y)})"
-    varies = " AND ".join(
-        f"min({paired}) < max({paired})" for paired in (f"nvl2({b}, {a}, NULL)", f"nvl2({a}, {b}, NULL)")
-    )
-    ratio = f"try_divide(regr_sxy({b}, {a}), sqrt(regr_sxx({b}, {a})) * sqrt(regr_syy({b}, {a})))"
-    return F.struct(
-        F.lit(x).alias("x"),
-        F.lit(y).alias("y"),
-        F.expr(f"count({a}, {b}) AS n"),
-        F.expr(f"if({varies}, {'1D' if x == y else ratio}, NULL) AS r"),
+    xs, ys = zip(*pairs)
+    numbers = rows.select(*(F.col(quoted(name)).cast("double") for name in dict.fromkeys(xs + ys)))
+    # A row of nulls changes no sum, but keeps the pairs of an empty table in the result.
+    numbers = numbers.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), True)
+    # Hundreds of aggregates side by side would be too wide for generated code.
+    cells = ", ".join(f"{i}, {quoted(x)}, {quoted(y)}" for i, (x, y) in enumerate(zip(xs, ys)))
+    return (
+        numbers.selectExpr(f"stack({len(xs)}, {cells}) AS (pair, a, b)")
+        .selectExpr("pair", "nvl2(b, a, NULL) AS a", "nvl2(a, b, NULL) AS b")
+        .groupBy("pair")
+        .agg(
+            F.expr("count(a) AS n"),
+            F.expr("avg(a) AS mean_x"),
+            F.expr("if(min(a) < max(a), regr_sxx(b, a), 0) AS sxx"),
+            F.expr("if(min(b) < max(b), regr_syy(b, a), 0) AS syy"),
+            F.expr("if(min(a) < max(a) AND min(b) < max(b), regr_sxy(b, a), 0) AS sxy"),
+        )
+        .selectExpr(
+            f"array({text_literals(xs)})[pair] AS x",
+            f"array({text_literals(ys)})[pair] AS y",
+            "* EXCEPT (pair)",
+        )
     )
 
 
 def correlations(rows: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
-    """One row (`x`, `y`, `n`, `r`) per pair of column names, all from one scan.
-
-    `r` is null where a column is constant over the pair's rows.
-    """
-    results = F.array(*(_pearson(x, y) for x, y in pairs))
-    return rows.agg(results.alias("results")).select(F.inline("results"))
+    """One row (`x`, `y`, `n`, `r`) per pair; `r` is null if a column is constant over its rows."""
+    r = F.expr("if(x = y AND sxx > 0, 1D, try_divide(sxy, sqrt(sxx) * sqrt(syy)))")
+    return pair_moments(rows, pairs).select("x", "y", "n", clip(r, -1.0, 1.0).alias("r"))
 
 
 def correlation_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:

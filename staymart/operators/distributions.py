@@ -11,31 +11,28 @@ from staymart.operators.quantiles import mean
 SMALLEST_REPORTED_DENSITY = 1e-100
 
 
-def value_counts(rows: DataFrame, name: str) -> DataFrame:
-    """The frequency table of a column's non-null values."""
-    known = rows.where(F.col(name).isNotNull())
-    return known.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
-
-
 def histogram(frequencies: DataFrame, bins: int) -> DataFrame:
     """Counts in equal bins from the least to the greatest value, empty bins included.
 
     The last bin includes its upper edge. A single value gets a range of 0.5 to either side.
     """
     spark = frequencies.sparkSession
-    schema = "bin int, lower_edge double, upper_edge double"
     start, end = frequencies.agg(F.min("value"), F.max("value")).first()
     if start is None:
-        return literal_table(spark, [], f"{schema}, n bigint")
+        return literal_table(spark, [], "bin int, lower_edge double, upper_edge double, n bigint")
     start, end = (start - 0.5, end + 0.5) if start == end else (float(start), float(end))
-    edges = [start + index * ((end - start) / bins) for index in range(bins)]
+    edges = F.lit([start + index * ((end - start) / bins) for index in range(bins)])
 
     # Comparing with the edges that are reported, instead of dividing by the width, puts a value
     # that lies on an edge in the bin where a reader expects it.
-    edges_reached = F.size(F.filter(F.lit(edges), lambda edge: edge <= F.col("value")))
-    counts = frequencies.groupBy((edges_reached - 1).alias("bin")).agg(F.sum("n").alias("n"))
-    all_bins = literal_table(spark, zip(range(bins), edges, [*edges[1:], end]), schema)
-    return all_bins.join(counts, "bin", "left").fillna(0, "n")
+    last_reached = F.size(F.filter(edges, lambda edge: edge <= F.col("value"))) - 1
+    every_bin = spark.range(0, bins, 1, 1).selectExpr("int(id) AS bin", "0L AS n")
+    counts = frequencies.select(last_reached.alias("bin"), "n").unionByName(every_bin)
+    return counts.groupBy("bin").agg(
+        F.get(edges, "bin").alias("lower_edge"),
+        F.coalesce(F.get(edges, F.expr("bin + 1")), F.lit(end)).alias("upper_edge"),
+        F.sum("n").alias("n"),
+    )
 
 
 def density_curve(frequencies: DataFrame, points: int) -> DataFrame:
@@ -52,7 +49,8 @@ def density_curve(frequencies: DataFrame, points: int) -> DataFrame:
 
     x = F.col("point") * ((end - start) / (points - 1)) + start
     distance = (x - value) / bandwidth
-    density = F.sum(weight * F.exp(distance * distance / -2)) / (n * bandwidth * math.sqrt(math.tau))
+    kernel = F.exp(distance * distance / -2) / (bandwidth * math.sqrt(math.tau))
+    density = F.sum(weight * kernel) / n
     reported = F.when(density < SMALLEST_REPORTED_DENSITY, 0.0).otherwise(density)
     return (
         frequencies.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))

@@ -1,7 +1,5 @@
 """Hypothesis tests, effect sizes and confidence intervals as aggregations."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +14,16 @@ from staymart.functions.probability import (
     t_critical,
 )
 from staymart.operators.ordering import running_totals
-from staymart.operators.quantiles import median
+from staymart.operators.quantiles import mean, median, variance
 
 # Cohen's conventional labels, each with the effect size from which it applies.
 COHENS_D_LABELS = {"negligible": 0.0, "small": 0.2, "medium": 0.5, "large": 0.8}
 ETA_SQUARED_LABELS = {"negligible": 0.0, "small": 0.01, "medium": 0.06, "large": 0.14}
 
 
-def two_cohorts(rows: DataFrame, value: ColumnOrName, first: Column, second: Column) -> DataFrame:
-    """The non-null `value`s of two cohorts, and whether each is `in_first`."""
-    members = rows.where(first | second)
-    return members.select(
-        as_column(value).alias("value"), first.eqNullSafe(True).alias("in_first")
-    ).where("value IS NOT NULL")
+def two_cohorts(rows: DataFrame, value: ColumnOrName, in_first: Column) -> DataFrame:
+    """Each row's `value` and whether it is `in_first`. With a null in either it is not tested."""
+    return rows.select(as_column(value).alias("value"), in_first.alias("in_first"))
 
 
 def _with_verdict(result: DataFrame, p_value: Column) -> DataFrame:
@@ -39,69 +34,65 @@ def _with_verdict(result: DataFrame, p_value: Column) -> DataFrame:
     )
 
 
-def mann_whitney(
-    cohorts: DataFrame, two_sided: Column | bool, keys: Sequence[str] = ()
-) -> DataFrame:
+def mann_whitney(cohorts: DataFrame, two_sided: bool) -> DataFrame:
     """The Mann-Whitney U test of `two_cohorts`, with corrections for ties and continuity.
 
     One-sided, it asks whether the first cohort is greater. `u` counts the pairs that the first
     cohort wins, ties as half, but no pair is formed: a value beats all of the second cohort that
-    ranks before it. Without variance, `z`, `p_value` and `significant` are null.
+    ranks before it. Without variance, `z`, `p_value` and `significant` are null. The row also has
+    the cohorts' medians and `cohort_moments`, so an effect size needs no second scan.
     """
-    frequencies = cohorts.groupBy(*keys, "value").agg(
-        F.count_if("in_first").alias("n1"), F.count_if(~F.col("in_first")).alias("n2")
-    )
-    # Doubles throughout: the cube of a tie's size overflows a bigint at two million rows.
-    sums = (
-        running_totals(frequencies, ["n1", "n2"], ["value"], keys)
-        .groupBy(*keys)
+    frequencies = (
+        cohorts.groupBy("value")
         .agg(
-            total("n1").alias("n1"),
-            total("n2").alias("n2"),
-            median("n1").alias("median1"),
-            median("n2").alias("median2"),
-            total(F.expr("n1 * (n2_before + n2 / 2)")).alias("u"),
-            F.expr("sum(pow(n1 + n2, 3) - (n1 + n2)) AS ties"),
-            F.count("*").alias("distinct_values"),
+            F.expr("nvl2(value, count_if(in_first), 0) AS n1"),
+            F.expr("nvl2(value, count_if(NOT in_first), 0) AS n2"),
         )
+        .selectExpr("*", "double(value) * n1 AS mass1", "double(value) * n2 AS mass2")
     )
-    u, pairs, n = F.col("u"), F.expr("double(n1) * n2"), F.expr("double(n1 + n2)")
-    variance = pairs / 12 * (n + 1 - F.try_divide("ties", n * (n - 1)))
-    extreme = F.when(F.lit(two_sided), F.greatest(u, pairs - u)).otherwise(u)
-    z = F.try_divide(extreme - pairs / 2 - 0.5, F.sqrt(variance))
-    scored = sums.withColumn("z", F.when(F.col("distinct_values") > 1, z))
-    p_value = normal_tail(F.col("z")) * F.when(F.lit(two_sided), 2).otherwise(1)
-    return _with_verdict(scored.drop("ties", "distinct_values"), p_value)
-
-
-def cohens_d(cohorts: DataFrame) -> DataFrame:
-    """The difference between the means of `two_cohorts`, in pooled standard deviations."""
-    first, second = F.expr("if(in_first, value, NULL)"), F.expr("if(in_first, NULL, value)")
-    moments = cohorts.agg(
-        F.count(first).alias("n1"),
-        F.count(second).alias("n2"),
-        F.avg(first).alias("mean1"),
-        F.avg(second).alias("mean2"),
-        sample_variance(first).alias("v1"),
-        sample_variance(second).alias("v2"),
+    # Doubles throughout: the cube of a tie's size overflows a bigint at two million rows.
+    sums = running_totals(frequencies, ["n1", "n2", "mass1", "mass2"], ["value"]).agg(
+        *(total(f"n{k}").alias(f"n{k}") for k in (1, 2)),
+        *(median(f"n{k}").alias(f"median{k}") for k in (1, 2)),
+        *(mean(f"n{k}").alias(f"mean{k}") for k in (1, 2)),
+        *(variance(f"n{k}", f"mass{k}").alias(f"variance{k}") for k in (1, 2)),
+        total(F.expr("n1 * (n2_before + n2 / 2)")).alias("u"),
+        F.expr("if(count_if(n1 + n2 > 0) > 1, sum(pow(n1 + n2, 3) - (n1 + n2)), NULL) AS ties"),
     )
-    pooled = F.expr("sqrt(try_divide((n1 - 1) * v1 + (n2 - 1) * v2, n1 + n2 - 2))")
-    return (
-        moments.withColumn("cohens_d", F.try_divide(F.expr("mean1 - mean2"), pooled))
-        .withColumn("effect_label", band(F.abs("cohens_d"), COHENS_D_LABELS))
-        .drop("v1", "v2")
+    u, pairs, n = F.col("u"), F.expr("double(n1) * n2"), F.expr("double(n1 + n2)")
+    u_variance = pairs / 12 * (n + 1 - F.try_divide("ties", n * (n - 1)))
+    extreme = F.greatest(u, pairs - u) if two_sided else u
+    scored = sums.withColumn("z", F.try_divide(extreme - pairs / 2 - 0.5, F.sqrt(u_variance)))
+    return _with_verdict(scored.drop("ties"), normal_tail(F.col("z")) * (2 if two_sided else 1))
+
+
+def cohort_moments(cohorts: DataFrame) -> DataFrame:
+    """One row with the sizes, means and sample variances of `two_cohorts`."""
+    values = {1: F.expr("if(in_first, value, NULL)"), 2: F.expr("if(NOT in_first, value, NULL)")}
+    return cohorts.agg(
+        *(F.count(value).alias(f"n{k}") for k, value in values.items()),
+        *(F.avg(value).alias(f"mean{k}") for k, value in values.items()),
+        *(sample_variance(value).alias(f"variance{k}") for k, value in values.items()),
     )
 
 
+def with_cohens_d(moments: DataFrame) -> DataFrame:
+    """Add to `cohort_moments` the difference of the means in pooled standard deviations."""
+    pooled = "sqrt(try_divide((n1 - 1) * variance1 + (n2 - 1) * variance2, n1 + n2 - 2))"
+    sized = moments.withColumn("cohens_d", F.expr(f"try_divide(mean1 - mean2, {pooled})"))
+    return sized.withColumn("effect_label", band(F.abs("cohens_d"), COHENS_D_LABELS))
+
+
 def group_moments(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Per non-null group: its `rows`, and the count `n`, `mean` and `variance` of its values."""
+    exact_mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
     return (
-        rows.where(F.col(group).isNotNull())
+        rows.where(F.isnotnull(group))
         .groupBy(group)
         .agg(
             F.count("*").alias("rows"),
             F.count(value).alias("n"),
-            F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value)).alias("mean"),
+            exact_mean.alias("mean"),
             sample_variance(value).alias("variance"),
         )
     )

@@ -34,7 +34,9 @@ def lookup(
     if measured.fits_broadcast:
         return _join(rows, F.broadcast(measured.frame), keys, how, nulls_match)
     salted_rows, copied_table = _salt_hot_keys(rows, measured.frame, keys)
-    return _join(salted_rows, copied_table, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    # The hint keeps Spark from broadcasting after all, on an estimate that is too low.
+    joined = _join(salted_rows, copied_table.hint("merge"), [*keys, "_salt"], how, nulls_match)
+    return joined.drop("_salt")
 
 
 def _join(

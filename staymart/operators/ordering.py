@@ -1,14 +1,17 @@
-"""Operators that need an order. None of them sorts a table or a large group in one task."""
+"""Operators that need an order. None of them sorts a large table or group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.execution import checkpoint, measure
+from staymart.execution import checkpoint, measure, shuffle_partitions
 from staymart.functions.names import ColumnOrName
 from staymart.operators.lookup import lookup
 
+# Slices are hashed to partitions, so there must be several per partition to even them out.
+_SLICES_PER_PARTITION = 4
+
 
 def running_totals(
     frame: DataFrame,
@@ -18,31 +21,33 @@ def running_totals(
 ) -> DataFrame:
     """Add `<weight>_before` and `<weight>_total`: the sums over a group's earlier and all rows.
 
-    `keys` and `order` together should identify a row. A table too large for one task is cut into
-    ordered slices. Each slice is summed on its own and shifted by the sum of the slices before
-    it, so the only window that spans a group sees one row per slice.
+    `keys` and `order` together should identify a row. The table is measured first. If it is too
+    large for one task, it is cut into ordered slices. Each slice is summed on its own and shifted
+    by the sum of the slices before it, so the only window that spans a group sees a row per slice.
     """
-    measured = measure(frame)
-    if measured.tasks_needed == 1:
-        return measured.frame.withColumns(_window_sums(weights, order, keys))
+    slice_keys = [*keys, "_slice"]
+    in_slice = _window_sums(weights, order, slice_keys)
+    measured = measure(frame.withColumn("_slice", F.lit(0)))
+    if measured.fits_one_task:
+        return measured.frame.coalesce(1).withColumns(in_slice).drop("_slice")
 
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
-    sliced = checkpoint(
-        measured.frame.repartitionByRange(measured.tasks_needed, *keys, *order).withColumn(
-            "_slice", F.spark_partition_id()
-        )
-    )
-    slice_keys = [*keys, "_slice"]
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+    ranges = measured.frame.repartitionByRange(slices, *keys, *order)
+    sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
+    # Only groups that cross a slice boundary need an offset: at most two rows per slice.
     offsets = (
         sliced.groupBy(*slice_keys)
         .agg(*(F.sum(weight).alias(weight) for weight in weights))
         .withColumns(_window_sums(weights, ["_slice"], keys))
-        .drop(*weights)
+        .withColumn("_slices", F.count("*").over(Window.partitionBy(*keys)))
+        .where("_slices > 1")
+        .drop("_slices", *weights)
     )
-    within_slice = _window_sums(weights, order, slice_keys)
-    shifted = {
-        name: F.col(name) + within_slice[name] for name in (f"{w}_before" for w in weights)
-    }
+    shifted = {}
+    for before, total in ((f"{weight}_before", f"{weight}_total") for weight in weights):
+        shifted[before] = F.coalesce(before, F.lit(0)) + in_slice[before]
+        shifted[total] = F.coalesce(total, in_slice[total])
     return lookup(sliced, offsets, slice_keys, nulls_match=True).withColumns(shifted).drop("_slice")
 
 
@@ -60,15 +65,19 @@ def _window_sums(
 
 
 def number_rows(
-    frame: DataFrame, order: Sequence[ColumnOrName], name: str = "position", dtype: str = "bigint"
+    frame: DataFrame,
+    order: Sequence[ColumnOrName],
+    name: str = "position",
+    dtype: str = "bigint",
+    start: int = 1,
 ) -> DataFrame:
-    """Number any amount of rows from 1 without gaps, in a leading column."""
+    """Number any amount of rows without gaps, in a leading column."""
     counted = running_totals(frame.withColumn("_row", F.lit(1)), ["_row"], order)
-    return counted.select((F.col("_row_before") + 1).cast(dtype).alias(name), *frame.columns)
+    return counted.select(F.expr(f"{dtype}(_row_before + {start})").alias(name), *frame.columns)
 
 
 def top_rows(frame: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
-    """The first `count` rows, with their `position` from 1."""
+    """The first `count` rows, with their `position` from 1. Each task keeps only its own best."""
     position = F.row_number().over(Window.orderBy(*order))
     return frame.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
@@ -77,28 +86,34 @@ def nulls_last(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
+def highest_first(value: str, tie_breaker: str) -> list[Column]:
+    """The order of a ranking: by `value` descending, then by `tie_breaker`, nulls last in both."""
+    return [F.desc_nulls_last(value), F.asc_nulls_last(tie_breaker)]
+
+
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The `order` columns of each key's first row when sorted by them, nulls last.
 
     This is an aggregate and not a window, so a hot key is reduced before the shuffle.
     """
-    fields = []
-    for name in order:
-        fields += [F.isnull(name).alias(f"_{name}_is_null"), name]
-    first = frame.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"))
-    return first.select(*keys, *(f"_first.{name}" for name in order))
+    fields = ", ".join(f"{name} IS NULL AS _{name}_is_null, {name}" for name in order)
+    first = frame.groupBy(*keys).agg(F.expr(f"min(struct({fields})) AS _first"))
+    return first.selectExpr(*keys, *(f"_first.{name}" for name in order))
 
 
 def latest_per_key(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """Each key's whole row with the greatest `order` values, nulls lowest, plus any aggregates."""
     others = [name for name in frame.columns if name not in (*keys, *order)]
-    latest = frame.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_last"), *aggregates)
-    added = latest.columns[len(keys) + 1 :]
-    return latest.select(*(n if n in keys else f"_last.{n}" for n in frame.columns), *added)
+    latest = frame.groupBy(*keys).agg(
+        F.max(F.struct(*order, *others)).alias("_last"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+    own_columns = (name if name in keys else f"_last.{name}" for name in frame.columns)
+    return latest.select(*own_columns, *aggregates)
 
 
 def first_known(name: str, order: str) -> Column:
     """Aggregate: the non-null value with the smallest `order`, ties going to the smallest value."""
-    return F.min(F.when(F.col(name).isNotNull(), F.struct(order, name)))[name]
+    return F.min(F.when(F.isnotnull(name), F.struct(order, name)))[name]

@@ -27,25 +27,23 @@ def ranked_values(
     frequencies = (
         rows.withColumn("value", as_column(value))
         .groupBy(*keys, "value")
-        .agg(F.count("*").alias("rows"), *(agg.alias(name) for name, agg in partials.items()))
-        .withColumn("n", F.expr("if(value IS NULL, 0, rows)"))
+        .agg(F.expr("count(*) AS rows"), *(agg.alias(name) for name, agg in partials.items()))
+        .selectExpr("*", "nvl2(value, rows, 0) AS n", "double(value) * rows AS mass")
     )
-    return running_totals(frequencies, ["n"], ["value"], keys)
+    return running_totals(frequencies, ["n", "mass"], ["value"], keys)
 
 
 def quantile(q: float, weight: str = "n") -> Column:
     """Aggregate over ranked values: the quantile interpolated at position `q * (n - 1)`."""
     if not 0 <= q <= 1:
         raise ValueError(f"A quantile lies between 0 and 1, not at {q}.")
-    position = (F.col(f"{weight}_total") - 1) * float(q)
-
-    def value_at(index: Column) -> Column:
-        reached = (F.col(weight) > 0) & (F.col(f"{weight}_before") <= index)
-        return F.max(F.when(reached, F.col("value")))
-
-    low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-    fraction = F.max(position - F.floor(position))
-    return F.when(low == high, low).otherwise(low * (1 - fraction) + high * fraction)
+    position = f"({weight}_total - 1) * {float(q)!r}D"
+    low, high = (
+        f"max(if({weight} > 0 AND {weight}_before <= {nearest}({position}), double(value), NULL))"
+        for nearest in ("floor", "ceil")
+    )
+    fraction = f"max({position} - floor({position}))"
+    return F.expr(f"if({low} = {high}, {low}, {low} + ({high} - {low}) * {fraction})")
 
 
 def median(weight: str = "n") -> Column:
@@ -55,7 +53,17 @@ def median(weight: str = "n") -> Column:
 
 def mean(weight: str = "n") -> Column:
     """Aggregate over a frequency table: the mean of the counted values."""
-    return F.try_divide(F.sum(F.col("value").cast("double") * F.col(weight)), F.sum(weight))
+    return F.expr(f"try_divide(sum(double(value) * {weight}), sum({weight}))")
+
+
+def variance(weight: str = "n", mass: str = "mass") -> Column:
+    """Aggregate over ranked values: the sample variance, exactly 0 if all values are equal.
+
+    Deviations are taken from the mean, which the total of `mass` (`value * weight`) provides.
+    """
+    squares = f"sum({weight} * pow(value - try_divide({mass}_total, {weight}_total), 2))"
+    varies = f"count_if({weight} > 0) > 1"
+    return F.expr(f"if(sum({weight}) > 1, if({varies}, {squares}, 0) / (sum({weight}) - 1), NULL)")
 
 
 def quantile_of(ranked: DataFrame, q: float) -> Column:
@@ -67,3 +75,8 @@ def trim_above_quantile(rows: DataFrame, name: str, q: float) -> DataFrame:
     """Keep the rows at or below a column's exact quantile, which is added as `<name>_cap`."""
     cap = quantile_of(ranked_values(rows, name), q)
     return rows.where(F.col(name) <= cap).withColumn(f"{name}_cap", cap)
+
+
+def medians_by(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, name: str) -> DataFrame:
+    """Each group's exact median as `name`; null for a group without values."""
+    return ranked_values(rows, value, keys).groupBy(*keys).agg(median().alias(name))

@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.execution import rows_per_task, shuffle_partitions
+from staymart.execution import shuffle_partitions
 from staymart.operators.ordering import running_totals
 
+# Up to this many copies of a row are restored where they were counted.
+_FEW_COPIES = 16
+# More copies are dealt out to the tasks in blocks of this size.
+_BLOCK = 8192
+
 
 def with_draw(rows: DataFrame, seed: int, identity: Sequence[str] | None = None) -> DataFrame:
     """Add `draw`, a repeatable random bigint that is independent even between identical rows.
@@ -23,24 +28,30 @@ def with_draw(rows: DataFrame, seed: int, identity: Sequence[str] | None = None)
         copies = running_totals(copies, ["_copies"], carried, identity)
     else:
         copies = copies.withColumn("_copies_before", F.lit(0))
-    draw = F.xxhash64(F.lit(seed), *identity, F.col("_copies_before") + F.col("_copy"))
+    draw = F.xxhash64(F.lit(seed), *identity, F.expr("_copies_before + _copy"))
     return _expand(copies).select(*rows.columns, draw.alias("draw"))
 
 
 def _expand(copies: DataFrame) -> DataFrame:
     """Repeat each row `_copies` times, numbered in `_copy`; long runs are shared among tasks."""
-    spark = copies.sparkSession
-    block = rows_per_task(spark)
-    short = copies.where(F.col("_copies") <= block).withColumn("_start", F.lit(0).cast("bigint"))
+    short = copies.where(f"_copies <= {_FEW_COPIES}").withColumn("_start", F.expr("0L"))
     long = (
-        copies.where(F.col("_copies") > block)
-        .withColumn("_start", F.expr(f"explode(sequence(0, _copies - 1, {block}))"))
-        .repartition(shuffle_partitions(spark), *copies.columns, "_start")
+        copies.where(f"_copies > {_FEW_COPIES}")
+        .withColumn("_start", F.expr(f"explode(sequence(0, _copies - 1, {_BLOCK}))"))
+        .repartition(shuffle_partitions(copies.sparkSession), *copies.columns, "_start")
     )
-    numbers = F.expr(f"explode(sequence(_start, least(_start + {block}, _copies) - 1))")
+    numbers = F.expr(f"explode(sequence(_start, least(_start + {_BLOCK}, _copies) - 1))")
     return short.unionByName(long).withColumn("_copy", numbers)
 
 
 def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly `size` rows without replacement, each equally likely; all rows if there are fewer."""
     return with_draw(rows, seed).orderBy("draw", *rows.columns).limit(size).drop("draw")
+
+
+def with_fold(
+    rows: DataFrame, folds: int, seed: int, identity: Sequence[str] | None = None
+) -> DataFrame:
+    """Add `fold`, a repeatable random number from 0 to `folds - 1`."""
+    drawn = with_draw(rows, seed, identity)
+    return drawn.select(*rows.columns, F.expr(f"int(pmod(draw, {folds})) AS fold"))

@@ -1,27 +1,56 @@
-"""Folders on whichever file system Spark is set up for: local, HDFS or an object store."""
+"""Files and folders on whichever file system Spark is set up for: local, HDFS or object store."""
 
+import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder has this path, or matches it as a glob pattern."""
     file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+    return file_system.exists(location) or bool(file_system.globStatus(location))
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the files and folders directly inside `folder`; none if it does not exist."""
+def literal(path: str) -> str:
+    """`path` as a glob pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in `folder` that match a glob pattern; none if the folder does not exist."""
+    file_system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
+
+
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below `folder`, and their size in bytes."""
     file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def read_start(spark: SparkSession, file: str, length: int) -> bytes:
+    """Up to `length` bytes from the start of a file, decompressed as its suffix says."""
+    file_system, location = _resolve(spark, file)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(file_system.getConf()).getCodec(location)
+    stream = file_system.open(location)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        return bytes(content.readNBytes(length))
+
+
+def touch(spark: SparkSession, file: str) -> None:
+    """Create an empty file, which even on an object store either exists whole or not at all."""
+    file_system, location = _resolve(spark, file)
+    file_system.createNewFile(location)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
