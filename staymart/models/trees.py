@@ -78,7 +78,7 @@ def fit_boosted(
     trees: int = 100,
     depth: int = 6,
     learning_rate: float = 0.3,
-    min_leaf_rows: int = 1,
+    min_leaf_rows: int = 20,
     seed: int = SEED,
 ) -> TreeModel:
     """Add up trees that each learn what the earlier ones left unexplained of `price`.
@@ -86,6 +86,7 @@ def fit_boosted(
     Under squared error, rows with equal features act like one row with their mean price and their
     number as its weight. Merging them first gives the same trees, and the passes over the data,
     one per tree and level, then grow with the distinct features and not with the listings.
+    MLlib has no penalty on leaf values, so `min_leaf_rows` is what keeps it from learning noise.
     """
     merged = checkpoint(
         rows.groupBy(*features).agg(F.avg("price").alias("price"), F.count("*").alias("weight"))
@@ -100,6 +101,7 @@ def fit_boosted(
         maxDepth=depth,
         # MLlib fits each tree to twice the residual.
         stepSize=learning_rate / 2,
+        # On a tiny table a tenth of the rows is enough for a leaf.
         minWeightFractionPerNode=min((min_leaf_rows - 0.5) / n_rows, 0.1),
         seed=seed,
     )
