@@ -204,7 +204,8 @@ _ROOM_COHORTS = _cohorts(_SUMMARY, "price", _IS_ENTIRE)
 _HOST_COHORTS = _cohorts(_LISTINGS, "review_scores_rating", flag("host_is_superhost"))
 _REVIEW_COHORTS = _cohorts(_SUMMARY, "price", "number_of_reviews > 10")
 _NIGHT_COHORTS = _cohorts(_NIGHTS, "amount", "isodow(night) >= 6")
-_VERDICT = "CASE WHEN p < 1e-12 THEN 0 WHEN p > 1 THEN 1 ELSE p END AS p_value, p < 0.05 significant"
+_VERDICT = """
+    CASE WHEN p < 1e-12 THEN 0 WHEN p > 1 THEN 1 ELSE p END AS p_value, p < 0.05 AS significant"""
 
 
 def _rank_test(cohorts: str, sides: int) -> str:
@@ -237,7 +238,8 @@ WEEKEND_PRICE_TEST = _rank_test(_NIGHT_COHORTS, 2)
 
 def _label(size: str, small: float, medium: float, large: float) -> str:
     return f"""CASE WHEN {size} >= {large} THEN 'large' WHEN {size} >= {medium} THEN 'medium'
-        WHEN {size} >= {small} THEN 'small' WHEN {size} >= 0 THEN 'negligible' END AS effect_label"""
+        WHEN {size} >= {small} THEN 'small' WHEN {size} >= 0 THEN 'negligible'
+        END AS effect_label"""
 
 
 def _effect_size(hypothesis: str, cohorts: str) -> str:

@@ -85,15 +85,18 @@ def measure_all(*frames: DataFrame) -> list[Measured]:
     return concurrently(frames[0].sparkSession, [partial(measure, frame) for frame in frames])
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan of a few files, ahead of work that is costly per row.
+def spread(scan: DataFrame, pieces: int | None = None) -> DataFrame:
+    """Share a scan that would leave half the cores idle among all, ahead of costly work per row.
 
-    A scan that already fills the cluster is not shuffled.
+    `pieces` is the number of tasks that can read the input. For Parquet it need not be given: the
+    footers tell how many splits hold a row group. A scan that fills the cluster is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.select().rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
-        return scan
-    return scan.repartition(cores)
+    if pieces is None:
+        pieces = scan.select().rdd.getNumPartitions()
+        if cores < 2 * pieces <= 4 * cores:
+            pieces = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if 2 * pieces <= cores else scan
 
 
 def concurrently(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staymart.functions.names import ColumnOrName
+from staymart.functions.names import ColumnOrName, as_column
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -18,7 +18,7 @@ def parse_json(text: ColumnOrName, schema: str) -> Column:
     On its own `from_json` keeps what it read before a fault and ignores text after the first
     value. Making the document a member of an object turns both into a fault that can be seen.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    wrapped = F.concat(F.lit('{"value":'), as_column(text), F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, f"value {schema}, complete boolean, fault string", _STRICT)
     sound = F.filter(F.array(parsed), lambda result: result["complete"] & result["fault"].isNull())
     return F.get(sound, 0)["value"]

@@ -26,7 +26,11 @@ def normal_tail(z: Column) -> Column:
 
 def f_tail(f: Column, df1: Column | int, df2: Column) -> Column:
     """The probability that an F variable with these degrees of freedom exceeds `f`."""
-    return _special("Beta", "regularizedBeta", F.try_divide(df2, df2 + df1 * f), df2 / 2, df1 / 2)
+    exact = _special("Beta", "regularizedBeta", F.try_divide(df2, df2 + df1 * f), df2 / 2, df1 / 2)
+    # With billions of rows that argument is too close to 1 for a double to tell the difference,
+    # and the chi-squared limit is the more accurate of the two.
+    limit = _special("Gamma", "regularizedGammaQ", df1 / 2, df1 * f / 2)
+    return F.when(df2 > 1e8 * df1, limit).otherwise(exact)
 
 
 def t_two_tails(t: Column, df: Column) -> Column:

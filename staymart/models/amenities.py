@@ -40,6 +40,7 @@ def amenity_gain(listings: DataFrame, min_percent: float = 1, fit: Fit = fit_boo
         scores = score_held_out(flagged, 0, partial(fit, features=features))
         return feature_set, len(features), folded.rows, *scores
 
-    trials = [partial(trial, "base", FEATURES), partial(trial, "with_amenities", (*FEATURES, *flags))]
+    feature_sets = {"base": FEATURES, "with_amenities": (*FEATURES, *flags)}
+    trials = [partial(trial, name, features) for name, features in feature_sets.items()]
     schema = f"feature_set string, n_features int, n_rows bigint, {SCORES}"
     return literal_table(spark, concurrently(spark, trials), schema)

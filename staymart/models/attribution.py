@@ -65,7 +65,8 @@ def read_leaves(spark: SparkSession, model: TreeModel) -> Leaves:
             (node.rightChild, (np.where(tested, np.maximum(above, threshold), above), at_most)),
         ):
             child = nodes[node.treeID, child_id]
-            descend(child, scale, *interval, share * np.where(tested, child.weight / node.weight, 1))
+            let_through = np.where(tested, child.weight / node.weight, 1)
+            descend(child, scale, *interval, share * let_through)
 
     for tree, scale in enumerate(model.ensemble.treeWeights):
         descend(nodes[tree, 0], scale, *np.full((width, 3), [-np.inf, np.inf, 1.0]).T)
@@ -76,7 +77,7 @@ def shapley_table(leaves: Leaves) -> np.ndarray:
     """The Shapley values by leaf, pattern and feature. Bit f of a pattern: in the interval of f.
 
     A Shapley value is the mean marginal worth when each other feature joins with probability t,
-    integrated over t (Owen, 1972). That is a polynomial in t, which Gauss's rule integrates exactly.
+    integrated over t (Owen, 1972). That is a polynomial, which Gauss's rule integrates exactly.
     """
     count, width = leaves.share.shape
     if 8 * count * width * 2**width > _MAX_TABLE_BYTES:
@@ -134,6 +135,9 @@ def importance(rows: DataFrame, model: TreeModel) -> DataFrame:
         _explain_distinct(rows, model)
         .selectExpr("rows", f"stack({len(model.features)}, {cells}) AS (feature, phi)")
         .groupBy("feature")
-        .agg(F.expr("sum(abs(phi) * rows) / sum(rows) AS importance"), F.expr("sum(rows) AS n_rows"))
+        .agg(
+            F.expr("sum(abs(phi) * rows) / sum(rows) AS importance"),
+            F.expr("sum(rows) AS n_rows"),
+        )
     )
     return top_rows(means, highest_first("importance", "feature"), len(model.features))

@@ -22,6 +22,8 @@ from staymart.operators.sampling import with_draw
 # few enough to stay cached.
 _MIN_TASK_ROWS = 4_000
 _MAX_TASK_ROWS = 500_000
+# MLlib's resample of fewer rows can be empty, and a tree without rows predicts 0.
+_MIN_RESAMPLED_ROWS = 20
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,7 @@ def fit_forest(
         numTrees=trees,
         maxDepth=depth,
         featureSubsetStrategy="all",
+        bootstrap=drawn.rows >= _MIN_RESAMPLED_ROWS,
         seed=seed,
     )
     # The draw tells identical rows apart, so that they don't all go to one task.

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.execution import shuffle_partitions
 from staymart.operators.columns import literal_table
 from staymart.operators.quantiles import mean
 
@@ -53,7 +54,8 @@ def density_curve(frequencies: DataFrame, points: int) -> DataFrame:
     density = F.sum(weight * kernel) / n
     reported = F.when(density < SMALLEST_REPORTED_DENSITY, 0.0).otherwise(density)
     return (
-        frequencies.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+        frequencies.repartition(shuffle_partitions(frequencies.sparkSession), "value")
+        .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .groupBy("point")
         .agg(reported.alias("density"))
         .select("point", x.alias("x"), "density")

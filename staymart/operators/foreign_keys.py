@@ -22,7 +22,8 @@ def check_foreign_keys(parent: DataFrame, children: Mapping[str, DataFrame]) ->
     counts = keys.groupBy("key").agg(
         *(F.expr(f"count_if(source = {source}) AS rows{source}") for source in range(len(frames)))
     )
-    known, unknown = F.expr("key IS NOT NULL AND rows0 > 0"), F.expr("key IS NOT NULL AND rows0 = 0")
+    known = F.expr("key IS NOT NULL AND rows0 > 0")
+    unknown = F.expr("key IS NOT NULL AND rows0 = 0")
     findings = []
     for source, name in enumerate(children, start=1):
         rows = F.col(f"rows{source}")

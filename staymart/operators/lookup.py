@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.execution import Measured, checkpoint, measure, shuffle_partitions
+from staymart.functions.names import quoted
 
-# A hot key is cut into pieces of a quarter of an even partition, so that a few pieces can land
-# in one partition without harm.
-_PIECES_PER_PARTITION = 4
-# Rows are counted per hash slot and not per key, which keeps the count small. With this many
-# slots, few other keys share the slot of a hot key and get copied along with it.
-_SLOTS_PER_PIECE = 64
+# A hot key is cut into pieces far smaller than an even partition. Hashing puts some of them
+# together, and then that does no harm.
+_PIECES_PER_PARTITION = 16
+# Rows are counted per hash slot and not per key, which bounds the size of the count. With this
+# many slots, few other keys share the slot of a hot key and get copied along with it.
+_SLOTS_PER_PIECE = 16
 
 
 def lookup(
@@ -68,8 +69,10 @@ def _salt_hot_keys(
         sized = frame.withColumn("_slot", slot).join(F.broadcast(hot), "_slot", "left")
         return sized.withColumn("_salt", salt).drop("_slot", "_salts")
 
-    # The input partition separates even identical rows, and is the same when a task is retried.
+    # A salt must come out the same when a task is retried, so it cannot be random. A row's first
+    # other integer, usually an id, separates most rows; its input partition even identical ones.
+    ids = [quoted(name) for name, dtype in rows.dtypes if dtype == "bigint" and name not in keys]
     return (
-        salted(rows, F.pmod(F.spark_partition_id(), salts)),
+        salted(rows, F.pmod(F.hash(F.spark_partition_id(), *ids[:1]), salts)),
         salted(table, F.explode(F.sequence(F.lit(0), salts - 1))),
     )

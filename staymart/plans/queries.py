@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.execution import concurrently, spread
+from staymart.execution import concurrently
 from staymart.functions.parsing import parse_bathrooms
 from staymart.operators import profiling
 from staymart.operators.columns import select_matching, stack
@@ -107,7 +107,7 @@ def raw_quality_report(spark: SparkSession, folder: str, output: str | None = No
 def approx_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Profile all exports, the calendar included, with distinct counts from sketches."""
     tables = _exports(spark, folder, *JOB_EXPORTS, "listing_calendar")
-    profiles = {name: profiling.approximate_profile(spread(rows)) for name, rows in tables.items()}
+    profiles = {name: profiling.approximate_profile(rows) for name, rows in tables.items()}
     return stack(profiles, "table_name")
 
 

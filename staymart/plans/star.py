@@ -72,7 +72,7 @@ def dim_neighbourhood(enriched: DataFrame) -> DataFrame:
 
 
 def dim_room_type(enriched: DataFrame) -> DataFrame:
-    """One row per pair of room type and property type, null being a value."""
+    """One row per room type and property type, null included; a single row without either."""
     keys = present(enriched, ROOM_COLUMNS)
     firsts = enriched.groupBy(*keys).agg(F.min("id").alias("id"))
     return _with_surrogate_id(firsts, keys, "room_type_id")
@@ -87,7 +87,10 @@ def fact_listing(
 ) -> DataFrame:
     """One row per listing. Null matches null in the lookups, so every row gets both ids."""
     rows = enriched.select(*present(enriched, ("id", AREA, *ROOM_COLUMNS, *FACT_COLUMNS)))
-    rows = lookup(rows, room_types, present(rows, ROOM_COLUMNS), nulls_match=True)
+    if room_keys := present(rows, ROOM_COLUMNS):
+        rows = lookup(rows, room_types, room_keys, nulls_match=True)
+    else:
+        rows = rows.withColumn("room_type_id", F.expr("1L"))
     rows = lookup(rows, areas, [AREA], nulls_match=True)
     return rows.selectExpr("id AS listing_id", *present(rows, FACT_COLUMNS))
 

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The code that Spark generates for 80 columns is longer than the JVM compiles by default.
+    "spark.executor.defaultJavaOptions": "-XX:-DontCompileHugeMethods",
     "spark.ui.enabled": "false",
 }
 

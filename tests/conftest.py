@@ -36,6 +36,18 @@ def cluster_plans(spark):
         yield
 
 
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keeps Spark from merging small partitions, so that a test can see how rows are spread."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture(params=["sample_market", "dirty_market", "empty_market"])
+def market(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_market() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

@@ -73,3 +73,12 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def components_of(links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """Each linked node with the smallest node that it can reach."""
+    groups: dict[int, set[int]] = {}
+    for first, second in links:
+        merged = groups.get(first, {first}) | groups.get(second, {second})
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
