@@ -53,7 +53,7 @@ def _sql(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Run a named query on a folder of tables."""
     query = QUERIES[options.name]
-    given = {"output": options.output, "scrape_date": options.scrape_date}
+    given = {"output": options.output, "scrape_date": options.scrape_date, "model": options.model}
     accepted = inspect.signature(query).parameters
     arguments = {name: value for name, value in given.items() if value and name in accepted}
     _show(query(_session(options), options.tables, **arguments), options, options.name)
@@ -98,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--tables", required=True, help="a folder of <table>.parquet")
     query.add_argument("--scrape-date", type=date.fromisoformat, help="the day that ages run to")
+    query.add_argument("--model", help="for scoring: the output folder of a price_model_run")
     for subparser in (sql, query):
         subparser.add_argument("--output", help="a folder in which to store the whole result")
         subparser.add_argument("--rows", type=int, default=20, help="how many rows to print")

@@ -11,7 +11,8 @@ from staymart.functions.names import quoted, text_literals
 
 # Spark's casts are more lenient than these: they take `12d` as a number and `2021` as a date.
 _INTEGER = r"^ *[+-]?\d+ *\z"
-_DECIMAL = r"^ *([+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?) *\z"
+_DECIMAL_CHARACTERS = r"^[0-9.eE +-]*\z"
+_MONEY_CHARACTERS = r"^[0-9.eE $,+-]*\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 # The characters that have the Unicode property White_Space.
@@ -69,16 +70,16 @@ def _cast_if_matching(name: str, pattern: str, dtype: str) -> Column:
 
 def parse_decimal(name: str) -> Column:
     """A finite decimal number with an optional sign and exponent."""
-    return _finite_decimal(quoted(name))
+    return _finite_decimal(name, _DECIMAL_CHARACTERS, quoted(name))
 
 
 def parse_money(name: str) -> Column:
     """An amount such as `$1,250.00`."""
-    return _finite_decimal(f"replace(replace({quoted(name)}, '$'), ',')")
+    return _finite_decimal(name, _MONEY_CHARACTERS, f"replace(replace({quoted(name)}, '$'), ',')")
 
 
-def _finite_decimal(text: str) -> Column:
-    number = f"try_cast(regexp_extract({text}, r'{_DECIMAL}') AS double)"
+def _finite_decimal(name: str, pattern: str, digits: str) -> Column:
+    number = f"if({quoted(name)} RLIKE r'{pattern}', try_cast({digits} AS double), NULL)"
     # The remainder keeps a finite number and makes an overflow NaN. A comparison would name the
     # number twice, and Spark would parse it twice.
     return F.expr(f"nanvl({number} % double('Infinity'), NULL)")

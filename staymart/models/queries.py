@@ -84,11 +84,17 @@ def price_model_run(spark: SparkSession, folder: str, output: str | None = None)
     return run_price_models(_listings(spark, folder), output or scratch_folder(spark, "models"))
 
 
-def score_unpriced_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggest a price for the listings that have none."""
+def score_unpriced_listings(
+    spark: SparkSession, folder: str, model: str | None = None
+) -> DataFrame:
+    """Suggest a price for the listings that have none.
+
+    `model` is the output folder of an earlier `price_model_run`. Without it, a model is fitted.
+    """
     listings = _listings(spark, folder)
     unpriced = listings.where(parse_money("price").isNull()).select("id", *MEASURES, "room_type")
-    return PriceModel.fit(listings).suggest_prices(unpriced)
+    fitted = PriceModel.load(spark, model) if model else PriceModel.fit(listings)
+    return fitted.suggest_prices(unpriced)
 
 
 def amenity_price_model(spark: SparkSession, folder: str) -> DataFrame:

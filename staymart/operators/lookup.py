@@ -1,12 +1,14 @@
-"""A join for attaching a keyed table to rows of which any share may have the same key."""
+"""Joins for attaching keyed tables to rows of which any share may have the same key."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.execution import Measured, checkpoint, measure, shuffle_partitions
 from staymart.functions.names import quoted
+from staymart.operators.columns import union_all
 
 # A hot key is cut into pieces far smaller than an even partition. Hashing puts some of them
 # together, and then that does no harm.
@@ -14,6 +16,8 @@ _PIECES_PER_PARTITION = 16
 # Rows are counted per hash slot and not per key, which bounds the size of the count. With this
 # many slots, few other keys share the slot of a hot key and get copied along with it.
 _SLOTS_PER_PIECE = 16
+# The most of a shuffled table that one task is asked to hold in a hash map.
+_HASHED_BYTES_PER_TASK = 64 * 2**20
 
 
 def lookup(
@@ -26,8 +30,9 @@ def lookup(
 ) -> DataFrame:
     """Add the other columns of `table` to the `rows` that have its `keys` (`left` or `inner`).
 
-    `table` is measured first. Within the broadcast limit it is broadcast, and `rows` is not
-    shuffled at all. Beyond it both sides are shuffled, with the hot keys of `rows` salted.
+    `table` has a row per key, and is measured first. Within the broadcast limit it is broadcast,
+    and `rows` is not shuffled at all. Beyond it both sides are shuffled, with the hot keys of
+    `rows` salted. They are sorted too only if a partition of the table would not fit in memory.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}.")
@@ -35,9 +40,52 @@ def lookup(
     if measured.fits_broadcast:
         return _join(rows, F.broadcast(measured.frame), keys, how, nulls_match)
     salted_rows, copied_table = _salt_hot_keys(rows, measured.frame, keys)
-    # The hint keeps Spark from broadcasting after all, on an estimate that is too low.
-    joined = _join(salted_rows, copied_table.hint("merge"), [*keys, "_salt"], how, nulls_match)
-    return joined.drop("_salt")
+    fits_tasks = measured.bytes <= _HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    copied_table = copied_table.hint("shuffle_hash" if fits_tasks else "merge")
+    return _join(salted_rows, copied_table, [*keys, "_salt"], how, nulls_match).drop("_salt")
+
+
+class SideTable(NamedTuple):
+    """A table for `lookup_all`. `otherwise` takes the place of null in its columns of that type."""
+
+    table: Measured
+    keys: Sequence[str]
+    nulls_match: bool = False
+    otherwise: bool | float | str | None = None
+
+    @property
+    def added(self) -> list[str]:
+        return [name for name in self.table.frame.columns if name not in self.keys]
+
+    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        return lookup(rows, self.table, self.keys, how=how, nulls_match=self.nulls_match)
+
+
+def lookup_all(rows: DataFrame, sides: Sequence[SideTable]) -> DataFrame:
+    """A left `lookup` in each table, with whole rows shuffled once at most.
+
+    Where several tables are too large to broadcast, they are first brought together on the key
+    columns alone. Columns of `rows` that a table brings anew are replaced.
+    """
+    added = [name for side in sides for name in side.added]
+    rows = rows.drop(*added)
+    joins = [side for side in sides if not side.table.fits_broadcast]
+    if len(joins) > 1:
+        joins = [_combine(rows, joins)]
+    joined = rows
+    for side in [*joins, *(side for side in sides if side.table.fits_broadcast)]:
+        joined = side.attach(joined)
+    for side in sides:
+        if side.otherwise is not None:
+            joined = joined.fillna(side.otherwise, side.added)
+    return joined.selectExpr(*map(quoted, [*rows.columns, *added])) if joins else joined
+
+
+def _combine(rows: DataFrame, sides: Sequence[SideTable]) -> SideTable:
+    keys = list(dict.fromkeys(key for side in sides for key in side.keys))
+    hits = union_all(side.attach(rows.select(*keys), "inner") for side in sides)
+    values = (F.max(name).alias(name) for side in sides for name in side.added)
+    return SideTable(measure(hits.groupBy(*keys).agg(*values)), keys, nulls_match=True)
 
 
 def _join(

@@ -19,8 +19,8 @@ from staymart.functions.parsing import (
     strip_white_space,
 )
 from staymart.operators.columns import has_columns, nan_to_null, present, union_all
-from staymart.operators.duplicates import flag_duplicates, repeated_keys
-from staymart.operators.lookup import lookup
+from staymart.operators.duplicates import duplicate_tables, repeated_keys
+from staymart.operators.lookup import SideTable, lookup, lookup_all
 
 # How each text column of a listing is standardized.
 _PARSERS = {
@@ -105,17 +105,19 @@ def clean_values(listings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return validate(backfill_bathrooms(standardize(listings), scope))
 
 
-def flag_duplicate_listings(listings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Mark all rows that share an id (`is_id_duplicate`) or an advert (`is_fuzzy_duplicate`)."""
-    flags = {"is_id_duplicate": [*scope, "id"]}
-    if advert := present(listings, ADVERT_KEY):
-        return flag_duplicates(listings, {**flags, "is_fuzzy_duplicate": [*scope, *advert]})
-    return flag_duplicates(listings, flags).withColumn("is_fuzzy_duplicate", F.lit(False))
+def duplicate_flags(listings: DataFrame, scope: Sequence[str] = ()) -> list[SideTable]:
+    """The tables that mark all rows which share an id, and all which share an advert."""
+    keys = {"is_id_duplicate": ["id"], "is_fuzzy_duplicate": present(listings, ADVERT_KEY)}
+    return duplicate_tables(listings, {flag: [*scope, *key] for flag, key in keys.items() if key})
 
 
 def clean(listings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every listing, standardized, with its validation flags and two duplicate flags."""
-    return flag_duplicate_listings(clean_values(listings, scope), scope)
+    values = clean_values(listings, scope)
+    cleaned = lookup_all(values, duplicate_flags(values, scope))
+    if has_columns(cleaned, "is_fuzzy_duplicate"):
+        return cleaned
+    return cleaned.withColumn("is_fuzzy_duplicate", F.lit(False))
 
 
 def flag_counts() -> list[Column]:
@@ -147,3 +149,23 @@ def flag_summary(listings: DataFrame) -> DataFrame:
         ]
     )
     return counts.agg(*(total(name).alias(name) for name in counts.columns))
+
+
+def cleaning_losses(listings: DataFrame) -> DataFrame:
+    """Each text that cleaning turns into null, by column, with the number of raw rows that have it.
+
+    Cleaning never fails on a bad value, so this is where a changed export format shows up.
+    """
+    lost = {
+        name: F.when(_PARSERS[name](name).isNull(), F.col(name))
+        for name in present(listings, _PARSERS)
+        if _PARSERS[name] is not strip_white_space
+    }
+    cells = ", ".join(f"'{name}', {name}" for name in lost)
+    return (
+        listings.withColumns(lost)
+        .selectExpr(f"stack({len(lost)}, {cells}) AS (column_name, text)")
+        .where("text IS NOT NULL")
+        .groupBy("column_name", "text")
+        .agg(F.count("*").alias("n_rows"))
+    )

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.execution import checkpoint
+from staymart.functions.numeric import total
 from staymart.functions.parsing import strip_white_space
+from staymart.operators.columns import present
 from staymart.operators.components import connected_components, links_by_shared_key
 from staymart.operators.foreign_keys import check_foreign_keys
 from staymart.operators.lookup import lookup
 from staymart.plans.cleaning import ADVERT_KEY
 from staymart.plans.enrichment import AREA
+from staymart.plans.star import HOST_COLUMNS
 
 
 def check_export_keys(
@@ -57,6 +60,27 @@ def reconcile_review_counts(listings: DataFrame, reviews: DataFrame) -> DataFram
     )
 
 
+def host_conflicts(standardized: DataFrame) -> DataFrame:
+    """Per host column: the hosts whose listings disagree in it, and how many listings they have.
+
+    For these hosts the host dimension shows one of several values. A null disagrees with nothing.
+    """
+    names = present(standardized, HOST_COLUMNS)
+    verdicts = ", ".join(f"'{name}', min({name}) != max({name})" for name in names)
+    return (
+        standardized.where("host_id IS NOT NULL")
+        .groupBy("host_id")
+        .agg(F.count("*").alias("listings"), F.expr(f"map({verdicts}) AS verdicts"))
+        .selectExpr("listings", "explode(verdicts) AS (column_name, differs)")
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("n_hosts"),
+            F.count_if("differs").alias("conflicting_hosts"),
+            total("listings", F.col("differs")).alias("affected_listings"),
+        )
+    )
+
+
 def duplicate_clusters(listings: DataFrame) -> DataFrame:
     """Each listing id with the smallest id, and the number of ids, of the same advert.
 

@@ -127,6 +127,28 @@ FLAG_SUMMARY = f"""{_warehouse()}
            count(*) FILTER (is_fuzzy_duplicate) AS fuzzy_duplicate_rows
     FROM cleaned"""
 
+_PARSED = {
+    "price": money,
+    **dict.fromkeys(["host_since", "first_review", "last_review", "last_scraped"], day),
+    **dict.fromkeys(["host_is_superhost", "host_identity_verified", "instant_bookable"], flag),
+}
+
+CLEANING_LOSSES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, {name} AS text, count(*) AS n_rows FROM listings_detailed
+        WHERE {name} IS NOT NULL AND {parse(name)} IS NULL GROUP BY {name}"""
+    for name, parse in _PARSED.items()
+)
+
+HOST_CONFLICTS = f"""{_warehouse()}
+    SELECT column_name, count(*) AS n_hosts, count(*) FILTER (variants > 1) AS conflicting_hosts,
+           coalesce(sum(listings) FILTER (variants > 1), 0)::bigint AS affected_listings
+    FROM (
+        SELECT count(*) AS listings, count(DISTINCT COLUMNS([
+            'host_name', 'host_since', 'host_is_superhost', 'host_identity_verified',
+            'host_total_listings_count', 'host_response_rate']))
+        FROM cleaned WHERE host_id IS NOT NULL GROUP BY host_id
+    ) UNPIVOT (variants FOR column_name IN (COLUMNS(* EXCLUDE (listings)))) GROUP BY ALL"""
+
 AREA_STATISTICS = f"{_warehouse()} SELECT * EXCLUDE (city_key) FROM areas"
 
 ENRICH_LISTINGS = f"""{_warehouse()}

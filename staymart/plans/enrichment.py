@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.execution import Measured, concurrently, measure
+from staymart.execution import concurrently, measure
 from staymart.functions.numeric import clip, round_half_even
 from staymart.functions.parsing import parse_date
 from staymart.operators.columns import has_columns, require_columns
-from staymart.operators.lookup import lookup
+from staymart.operators.lookup import SideTable, lookup_all
 from staymart.operators.quantiles import median, ranked_values
-from staymart.plans.cleaning import clean_values, flag_duplicate_listings
+from staymart.plans.cleaning import clean_values, duplicate_flags
 
 AREA = "neighbourhood_cleansed"
 # The listing columns without which there is no enriched table and no star schema.
@@ -72,20 +72,21 @@ def derive_fields(cleaned: DataFrame, scrape_date: date | Column) -> DataFrame:
     return cleaned.withColumns(fields)
 
 
-def _side_tables(cleaned: DataFrame, reviews: DataFrame, scope: Sequence[str]) -> list[Measured]:
+def _side_tables(cleaned: DataFrame, reviews: DataFrame, scope: Sequence[str]) -> list[SideTable]:
     summary = summarize_reviews(reviews).withColumn("id", F.col("listing_id"))
     return concurrently(
         cleaned.sparkSession,
-        [lambda: measure(summary), lambda: measure(area_statistics(cleaned, scope))],
+        [
+            lambda: SideTable(measure(summary), ["id"]),
+            lambda: SideTable(measure(area_statistics(cleaned, scope)), [*scope, AREA]),
+        ],
     )
 
 
-def _attach(
-    cleaned: DataFrame, tables: list[Measured], scrape_date: date | Column, scope: Sequence[str]
-) -> DataFrame:
-    summary, areas = tables
-    reviewed = lookup(cleaned, summary, ["id"])
-    return lookup(derive_fields(reviewed, scrape_date), areas, [*scope, AREA])
+def _attach(listings: DataFrame, sides: list[SideTable], scrape_date: date | Column) -> DataFrame:
+    """The last of the `sides` holds the area statistics, which follow the derived fields."""
+    enriched = derive_fields(lookup_all(listings, sides), scrape_date)
+    return enriched.selectExpr(f"* EXCEPT ({', '.join(sides[-1].added)})", *sides[-1].added)
 
 
 def enrich(
@@ -93,7 +94,7 @@ def enrich(
 ) -> DataFrame:
     """One row per cleaned listing. Without reviews, or without an area, those columns are null."""
     require_columns(cleaned, REQUIRED_COLUMNS)
-    return _attach(cleaned, _side_tables(cleaned, reviews, scope), scrape_date, scope)
+    return _attach(cleaned, _side_tables(cleaned, reviews, scope), scrape_date)
 
 
 def clean_and_enrich(
@@ -101,15 +102,13 @@ def clean_and_enrich(
 ) -> DataFrame:
     """The same as `enrich(clean(listings), ...)`, for runs that don't store the cleaned table.
 
-    All aggregates read a few raw columns, side by side. The whole rows are then read only once.
+    All aggregates read a few raw columns, side by side. The whole rows are then read once, and
+    shuffled once at most.
     """
     require_columns(listings, REQUIRED_COLUMNS)
     values = clean_values(listings, scope)
-    cleaned, tables = concurrently(
+    flags, others = concurrently(
         listings.sparkSession,
-        [
-            lambda: flag_duplicate_listings(values, scope),
-            lambda: _side_tables(values, reviews, scope),
-        ],
+        [partial(duplicate_flags, values, scope), partial(_side_tables, values, reviews, scope)],
     )
-    return _attach(cleaned, tables, scrape_date, scope)
+    return _attach(values, [*flags, *others], scrape_date)

@@ -164,6 +164,16 @@ def flag_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.flag_summary(_listings(spark, folder))
 
 
+def cleaning_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the price, date and flag texts that cleaning cannot read and turns into null."""
+    return cleaning.cleaning_losses(_listings(spark, folder))
+
+
+def host_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the hosts whose listings disagree about them, for each column of the host dimension."""
+    return consistency.host_conflicts(cleaning.standardize(_listings(spark, folder)))
+
+
 def valid_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the listings that break no validation rule."""
     valid = cleaning.only_valid(cleaning.validate(cleaning.standardize(_listings(spark, folder))))

@@ -7,6 +7,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+SHARED_FOLDER = "spark.checkpoint.dir"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -61,16 +63,17 @@ def checkpoint_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
+        shared = spark.conf.get(SHARED_FOLDER, None)
         if shared is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors share.")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="staymart-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new shared folder for output that is only needed until the application ends."""
-    folder = f"{checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    shared = spark.conf.get(SHARED_FOLDER, None) or checkpoint_folder(spark)
+    folder = f"{shared}/staymart-{label}-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

@@ -5,6 +5,7 @@ where it stopped, and a batch that was cut short is repeated without harm.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +25,17 @@ _SECONDS_PER_DAY = 86_400
 
 
 class StreamingJob(ABC):
-    """Reads a feed of rows with the columns of `schema` into the table `<output>/<name>`."""
+    """Reads a feed of rows with the columns of `schema` into a table below `<output>/<name>`.
+
+    For the jobs that store whole updates, `columns` narrows what is read, shuffled and stored.
+    """
 
     name: str
     schema: str
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, columns: Sequence[str] = ("*",)):
         self.spark = spark
+        self.columns = columns
         self._folder = f"{output}/{self.name}"
 
     def start(self, feed: Feed) -> StreamingQuery:
@@ -48,13 +53,16 @@ class StreamingJob(ABC):
         return self._read_stored(no_rows)
 
     @abstractmethod
-    def transform(self, rows: DataFrame) -> DataFrame: ...
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """What the sink receives for the feed's rows."""
 
     @abstractmethod
-    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter: ...
+    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Point the writer at the stored table."""
 
     @abstractmethod
-    def _read_stored(self, no_rows: DataFrame) -> DataFrame: ...
+    def _read_stored(self, no_rows: DataFrame) -> DataFrame:
+        """The stored table, or `no_rows` if there is none yet."""
 
 
 class ValidatedUpdates(StreamingJob):
@@ -64,16 +72,7 @@ class ValidatedUpdates(StreamingJob):
     schema = schemas.LISTING_UPDATES
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        validated = validate(standardize(rows)).select(
-            "update_id",
-            "id",
-            "price",
-            "room_type",
-            "neighbourhood_cleansed",
-            "host_is_superhost",
-            "validation_flags",
-        )
-        return deliver_once(validated, "update_id")
+        return deliver_once(validate(standardize(rows)).select(*self.columns), "update_id")
 
     def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("parquet").option("path", f"{self._folder}/table")
@@ -87,9 +86,9 @@ class ValidatedUpdates(StreamingJob):
 class UpsertJob(StreamingJob):
     """A job that upserts the rows which each batch changes into a `KeyedTable`."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.table = KeyedTable(spark, f"{self._folder}/table", self.merge)
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self._folder}/table", self.merge)
 
     @abstractmethod
     def merge(self, versions: DataFrame) -> DataFrame:
@@ -127,16 +126,7 @@ class NewestListings(UpsertJob):
     schema = schemas.LISTING_UPDATES
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return standardize(rows).select(
-            "id",
-            "update_id",
-            "scraped_at",
-            "host_id",
-            "price",
-            "minimum_nights",
-            "availability_365",
-            "number_of_reviews",
-        )
+        return standardize(rows).select(*self.columns)
 
     def merge(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, ["id"], UPDATE_ORDER)

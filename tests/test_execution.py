@@ -26,7 +26,7 @@ def test_measure_counts_rows_and_text(spark):
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = (storage.scratch_folder(spark, "test") for _ in range(2))
     assert first != second and storage.exists(spark, first)
-    assert first.startswith(spark.sparkContext.getCheckpointDir())
+    assert first.startswith(spark.conf.get(storage.SHARED_FOLDER, storage.checkpoint_folder(spark)))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

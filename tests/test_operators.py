@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staymart.execution import Measured, measure
 from staymart.operators import distributions, inference, profiling
 from staymart.operators.columns import literal_table, select_matching
 from staymart.operators.components import connected_components
 from staymart.operators.correlation import correlations
-from staymart.operators.duplicates import flag_duplicates
+from staymart.operators.duplicates import duplicate_tables
 from staymart.operators.groups import keep_large_groups
-from staymart.operators.lookup import lookup
+from staymart.operators.lookup import SideTable, lookup, lookup_all
 from staymart.operators.ordering import first_per_key, number_rows, running_totals
 from staymart.operators.quantiles import quantile, ranked_values, variance
 from staymart.operators.sampling import sample_rows, with_fold
@@ -42,12 +43,26 @@ def test_lookup_neither_drops_nor_multiplies_rows(spark, either_plan, nulls_matc
     assert_same_rows(lookup(rows, table, ["key"], nulls_match=nulls_match), expected)
 
 
-def test_lookup_broadcasts_only_a_table_that_measures_small(spark):
+def test_lookup_picks_its_join_by_the_measured_size(spark):
     rows = spark.range(10)
     assert "BroadcastHashJoin" in plan_of(lookup(rows, spark.range(100), ["id"]))
     # Spark's own estimate for this table is a few kilobytes.
     large = spark.range(100).withColumn("text", F.expr("repeat(string(id), 200000)"))
-    assert "SortMergeJoin" in plan_of(lookup(rows, large, ["id"]))
+    assert "ShuffledHashJoin" in plan_of(lookup(rows, large, ["id"]))
+    huge = Measured(spark.range(100), rows=10**10, bytes=10**12)
+    assert "SortMergeJoin" in plan_of(lookup(rows, huge, ["id"]))
+
+
+def test_several_large_lookups_shuffle_whole_rows_once(spark, cluster_plans):
+    rows = spark.range(60).selectExpr("nullif(id % 4, 0) AS a", "id % 5 AS b", "id AS payload")
+    sides = [
+        SideTable(measure(spark.range(3).selectExpr(f"id AS {key}", f"-id AS minus_{key}")), [key])
+        for key in "ab"
+    ]
+    joined = lookup_all(rows, sides)
+    assert plan_of(joined).count("ShuffledHashJoin") == 1
+    expected = rows.selectExpr("*", *(f"if({k} < 3, -{k}, NULL) AS minus_{k}" for k in "ab"))
+    assert_same_rows(joined, expected)
 
 
 def test_lookup_splits_a_hot_key(spark, skewed):
@@ -99,7 +114,8 @@ def test_first_row_is_whole_and_nulls_come_last(spark):
 def test_every_member_of_a_duplicate_group_is_flagged(spark, either_plan):
     rows = [(1, "a", 0.0), (1, "b", 1.0), (2, None, 0.0), (3, None, -0.0), (4, "a", None)]
     frame = literal_table(spark, rows, "id int, name string, x double")
-    flagged = flag_duplicates(frame, {"same_id": ["id"], "same_advert": ["name", "x"]})
+    keys = {"same_id": ["id"], "same_advert": ["name", "x"]}
+    flagged = lookup_all(frame, duplicate_tables(frame, keys))
     flags = [(True, False), (True, False), (False, True), (False, True), (False, False)]
     assert_same_rows(flagged, [row + flag for row, flag in zip(rows, flags)])
 
