@@ -11,10 +11,12 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from typing import TypeVar
+from queue import Empty, SimpleQueue
+from threading import Thread
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,10 +26,13 @@ from staymart.storage import checkpoint_folder
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 ROWS_PER_TASK = "spark.staymart.rowsPerTask"
 
+_OBSERVATION_SECONDS = 1
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 Result = TypeVar("Result")
+# Computes a DataFrame into some storage and returns the stored copy.
+Store = Callable[[DataFrame], DataFrame]
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -67,18 +72,31 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def measure(frame: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
-    """Store `frame` and take its size in the same pass. `store` returns the stored copy."""
+def store_and_observe(
+    frame: DataFrame, store: Store, *metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """The stored copy of `frame`, and the values of named aggregates taken in the same pass."""
+    observation, delivered = Observation(), SimpleQueue()
+    stored = store(frame.observe(observation, *metrics))
+    # The values come by way of Spark's listener bus, which lags and drops events under load, and
+    # `get` would then wait forever. So after a moment they are taken from the stored copy instead.
+    Thread(target=lambda: delivered.put(observation.get), daemon=True).start()
+    try:
+        return stored, delivered.get(timeout=_OBSERVATION_SECONDS)
+    except Empty:
+        return stored, stored.agg(*metrics).first().asDict()
+
+
+def measure(frame: DataFrame, store: Store = checkpoint) -> Measured:
+    """Store `frame` and take its size in the same pass."""
     widths = [f"{8 * (len(frame.columns) + 1)}L"] + [
         f"coalesce(octet_length(string({quoted(field.name)})), 0)"
         for field in frame.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
-    size = Observation()
-    metrics = F.expr("count(*) AS rows"), F.expr(f"sum({' + '.join(widths)}) AS bytes")
-    stored = store(frame.observe(size, *metrics))
-    observed = size.get
-    return Measured(stored, observed["rows"], observed["bytes"] or 0)
+    metrics = "count(*) AS rows", f"coalesce(sum({' + '.join(widths)}), 0) AS bytes"
+    stored, size = store_and_observe(frame, store, *map(F.expr, metrics))
+    return Measured(stored, **size)
 
 
 def measure_all(*frames: DataFrame) -> list[Measured]:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.execution import concurrently, measure
+from staymart.execution import checkpoint, concurrently, measure
 from staymart.functions.json import parse_json
 from staymart.models.evaluation import SCORES, Fit, score_held_out
 from staymart.models.features import FEATURES, assign_folds, training_set
@@ -13,27 +13,33 @@ from staymart.models.trees import fit_boosted
 from staymart.operators.columns import literal_table
 
 
+def _common_amenities(rows: DataFrame, min_percent: float) -> list[str]:
+    """The names that `min_percent` of the rows have.
+
+    However many rows there are, these are at most 100 / `min_percent` times a row's mean number.
+    """
+    # A null in every row's list counts the rows in the same pass.
+    names = rows.selectExpr("explode(array_append(amenities, NULL)) AS name")
+    counts = checkpoint(names.groupBy("name").count())
+    n_rows = counts.agg(F.max("count")).scalar()
+    common = counts.where(F.isnotnull("name") & (F.col("count") * 100 >= n_rows * min_percent))
+    return sorted(row.name for row in common.collect())
+
+
 def amenity_gain(listings: DataFrame, min_percent: float = 1, fit: Fit = fit_boosted) -> DataFrame:
     """The scores on fold 0 without and with a 0/1 feature for each common amenity.
 
-    `amenities` is a JSON array of names; text that is not one means none. An amenity is common if
-    `min_percent` of the rows have it, so their number is at most 100 / `min_percent` times the mean
-    length of the arrays, however many rows there are.
+    `amenities` is a JSON array of names; text that is not one means none.
     """
     spark = listings.sparkSession
-    names = F.array_distinct(F.array_compact(parse_json("amenities", "array<string>")))
-    rows = assign_folds(training_set(listings, carry=["amenities"]).rows)
-    folded = measure(rows.withColumn("amenities", names))
-    common = (
-        folded.frame.select(F.explode("amenities").alias("name"))
-        .groupBy("name")
-        .count()
-        .where(F.col("count") * 100 >= min_percent * folded.rows)
-    )
-    flags = {
-        f"amenity_{number}": F.array_contains("amenities", name).eqNullSafe(True).cast("int")
-        for number, name in enumerate(sorted(row.name for row in common.collect()))
-    }
+    parsed = F.coalesce(parse_json("amenities", "array<string>"), F.array())
+    rows = training_set(listings, carry=["amenities"]).rows
+    rows = rows.withColumn("amenities", F.array_distinct(F.array_compact(parsed)))
+    common = _common_amenities(rows, min_percent)
+    # The names become flags before the rows are shuffled into folds.
+    held = F.array(*(F.array_contains("amenities", name) for name in common))
+    folded = measure(assign_folds(rows.withColumn("amenities", held)))
+    flags = {f"amenity_{n}": F.expr(f"int(amenities[{n}])") for n in range(len(common))}
     flagged = folded.frame.withColumns(flags)
 
     def trial(feature_set: str, features: tuple[str, ...]) -> tuple:

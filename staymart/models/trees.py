@@ -44,11 +44,11 @@ def _vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def _lay_out(rows: DataFrame, n_rows: int, features: Sequence[str]) -> DataFrame:
-    """Store feature vectors in an arrangement that, like the fit, ignores the input's order."""
+def _lay_out(rows: DataFrame, n_rows: int, features: Sequence[str], *key: str) -> DataFrame:
+    """Store feature vectors arranged by a unique `key`, so that a fit ignores the input's order."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(n_rows / _MIN_TASK_ROWS)), math.ceil(n_rows / _MAX_TASK_ROWS))
-    arranged = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
+    arranged = rows.repartition(tasks, *key).sortWithinPartitions(*key)
     return checkpoint(_vectors(arranged, features).drop(*features))
 
 
@@ -72,7 +72,7 @@ def fit_forest(
         seed=seed,
     )
     # The draw tells identical rows apart, so that they don't all go to one task.
-    return TreeModel(features, forest.fit(_lay_out(drawn.frame, drawn.rows, features)))
+    return TreeModel(features, forest.fit(_lay_out(drawn.frame, drawn.rows, features, "draw")))
 
 
 def fit_boosted(
@@ -108,4 +108,4 @@ def fit_boosted(
         minWeightFractionPerNode=min((min_leaf_rows - 0.5) / n_rows, 0.1),
         seed=seed,
     )
-    return TreeModel(features, booster.fit(_lay_out(merged, n_merged, features)))
+    return TreeModel(features, booster.fit(_lay_out(merged, n_merged, features, *features)))

@@ -212,6 +212,11 @@ def test_an_amenity_that_sets_the_price_is_found(spark):
     assert base.n_test == richer.n_test and richer.mae < 1 < 90 < base.mae
 
 
+def test_without_listings_the_amenity_trials_have_no_scores(spark, empty_market):
+    expected = [(name, 6, 0, 0, None, None, None) for name in ("base", "with_amenities")]
+    assert rows_of(queries.amenity_price_model(spark, empty_market)) == expected
+
+
 @pytest.mark.parametrize(
     "query",
     [
