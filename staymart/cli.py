@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.catalogue import QUERIES
@@ -47,7 +48,11 @@ def _sql(options: argparse.Namespace) -> None:
     """Run SQL over a dataset's star schema and load history."""
     dataset = _registry(options)[options.dataset]
     warehouse = Stages(_session(options), dataset.output).warehouse
-    _show(warehouse.sql(options.sql), options, "sql_result")
+    try:
+        result = warehouse.sql(options.sql)
+    except AnalysisException as error:
+        raise ValueError(str(error).strip().splitlines()[0]) from error
+    _show(result, options, "sql_result")
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -74,8 +79,10 @@ def _cities(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Keep a stored table current from the Parquet files that arrive in a folder."""
-    feed = Feed(options.inbox, options.files_per_batch, options.interval)
-    JOBS[options.job](_session(options), options.output).run(feed)
+    job = JOBS[options.job](_session(options), options.output)
+    job.run(Feed(options.inbox, options.files_per_batch, options.interval))
+    if options.rows:
+        job.read().show(options.rows, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -115,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True)
     stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
+    stream.add_argument("--rows", type=int, help="print this many rows of the table at the end")
     return parser
 
 
@@ -125,5 +133,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("staymart").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (UnknownDatasetError, FileNotFoundError) as error:
+    except (UnknownDatasetError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"staymart: {error}\n")

@@ -7,8 +7,9 @@ Two session settings give the limits:
 """
 
 import re
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from queue import Empty, SimpleQueue
@@ -117,14 +118,27 @@ def spread(scan: DataFrame, pieces: int | None = None) -> DataFrame:
     return scan.repartition(cores) if 2 * pieces <= cores else scan
 
 
-def concurrently(
-    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8
-) -> list[Result]:
-    """Submit independent Spark actions together, so that one's last tasks don't idle the cluster.
+@contextmanager
+def background(spark: SparkSession, at_once: int = 8) -> Iterator[Callable[..., Future]]:
+    """Gives `start(action, *arguments)`, which runs a Spark action beside the caller's own.
 
-    Results come in the order given. A failure is raised once the other actions have ended.
+    Then one action's last tasks don't idle the cluster. The block ends when all actions have.
     """
     checkpoint_folder(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+        def start(action: Callable, *arguments) -> Future:
+            # Job groups and tags carry over to the thread, where PySpark pins threads to the JVM's.
+            inherit = inheritable_thread_target(spark)
+            return pool.submit(inherit(action) if callable(inherit) else action, *arguments)
+
+        yield start
+
+
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8
+) -> list[Result]:
+    """The results of independent actions, in order. A failure is raised once all have ended."""
+    with background(spark, at_once) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]

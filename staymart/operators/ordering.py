@@ -78,8 +78,9 @@ def number_rows(
 
 def top_rows(frame: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first `count` rows, with their `position` from 1. Each task keeps only its own best."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return frame.orderBy(*order).limit(count).select(position.alias("position"), "*")
+    # A window would number these few rows just as well, but fill the log with false warnings.
+    best = frame.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.selectExpr("int(monotonically_increasing_id() + 1) AS position", "*")
 
 
 def nulls_last(*names: str) -> list[Column]:

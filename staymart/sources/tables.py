@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart import storage
 from staymart.execution import Measured, concurrently, measure
 from staymart.operators.columns import nan_to_null
 
@@ -14,7 +15,10 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `name` of a folder. NaN becomes null here, so no later step has to allow for it."""
-    return nan_to_null(spark.read.parquet(table_path(folder, name)))
+    path = table_path(folder, name)
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"There is no table {name} in {folder}.")
+    return nan_to_null(spark.read.parquet(path))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

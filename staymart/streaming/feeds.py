@@ -3,10 +3,11 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart import storage
 from staymart.operators.columns import nan_to_null
 
 
@@ -23,6 +24,8 @@ class Feed:
     interval: str | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        if not storage.exists(spark, self.inbox):
+            raise FileNotFoundError(f"There is no inbox at {self.inbox}.")
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         # By default a file is ignored if it is dated a week before the newest. None is too late.
         return nan_to_null(reader.option("maxFileAge", "36500d").parquet(self.inbox))
@@ -43,6 +46,6 @@ def deliver_once(stream: DataFrame, key: str) -> DataFrame:
     # Self-contained, so that executors need not have this package installed.
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

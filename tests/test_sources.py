@@ -156,6 +156,9 @@ def test_registry_from_toml():
     assert registry["alby"] == Dataset("alby", date(2025, 9, 26), "in", "out")
     with pytest.raises(UnknownDatasetError, match="Registered: alby"):
         registry["nowhere"]
+    for faulty in (text.replace("output", "outptu"), text.replace("2025-09-26", '"2025-09-26"')):
+        with pytest.raises(ValueError, match="outptu|not text"):
+            Registry.from_toml(faulty)
     with pytest.raises(ValueError, match="unknown exports: review"):
         Dataset("alby", date(2025, 9, 26), "in", "out", {"listings_detailed": "a", "review": "b"})
 
