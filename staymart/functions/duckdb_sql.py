@@ -6,7 +6,8 @@ plainest way what a query returns, with no regard for scale, and the tests hold
 
 
 def number(column: str) -> str:
-    return f"CASE WHEN NOT isnan({column}) THEN {column} END"
+    """Null for NaN. DuckDB can optimize `isnan` away for a column that comes from Parquet."""
+    return f"CASE WHEN ({column})::text NOT LIKE '%nan' THEN {column} END"
 
 
 def money(column: str) -> str:

@@ -6,12 +6,14 @@ each step is a minimum per node and a lookup, so a node's neighbours are never g
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.execution import checkpoint
 from staymart.operators.lookup import lookup
+from staymart.sources.tables import write_table
+from staymart.storage import scratch_folder
 
 
 def links_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -31,11 +33,18 @@ def links_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> Data
 
 def connected_components(links: DataFrame) -> DataFrame:
     """One row per `node` in a two-column table of links, with its component's smallest node."""
+    folder, steps = scratch_folder(links.sparkSession, "components"), count()
+
+    def store(frame: DataFrame) -> DataFrame:
+        # A checkpoint would keep Spark's size estimate, which every join squares. After a dozen
+        # iterations, planning would stall on numbers with millions of digits.
+        return write_table(frame.distinct(), folder, f"links-{next(steps)}")
+
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = checkpoint(links.where("high > low").distinct())
+    links = store(links.where("high > low"))
     while not _forms_stars(links):
-        links = checkpoint(_small_star(_large_star(links)).distinct())
+        links = store(_small_star(_large_star(links)))
     members = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
     return members.withColumnRenamed("low", "component").distinct()
 

@@ -129,6 +129,11 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_same_rows(found, components_of([link for link in links if link != (7, 7)]).items())
 
 
+def test_a_chain_of_thirty_thousand_nodes_is_one_component(spark):
+    found = connected_components(spark.range(30_000).selectExpr("id", "id + 1 AS next"))
+    assert rows_of(found.groupBy("component").count()) == [(0, 30_001)]
+
+
 def test_draws_ignore_layout_and_separate_copies(spark, fixed_partitions):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS id")
     folded = with_fold(rows, 5, seed=42)
