@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from staymart.catalogue import QUERIES
 from staymart.plans.cities import run_cities
 from staymart.plans.job import STAGES, run_dataset, run_stage
+from staymart.plans.reports import REPORTS
 from staymart.plans.stages import Stages
+from staymart.plans.warehouse import Warehouse
 from staymart.session import build_session
 from staymart.sources.datasets import Registry, UnknownDatasetError
 from staymart.sources.tables import read_tables, write_table
@@ -44,10 +46,19 @@ def _run(options: argparse.Namespace) -> None:
         run_dataset(_session(options), registry, options.dataset)
 
 
-def _sql(options: argparse.Namespace) -> None:
-    """Run SQL over a dataset's star schema and load history."""
+def _warehouse(options: argparse.Namespace) -> Warehouse:
     dataset = _registry(options)[options.dataset]
-    warehouse = Stages(_session(options), dataset.output).warehouse
+    return Stages(_session(options), dataset.output).warehouse
+
+
+def _report(options: argparse.Namespace) -> None:
+    """Run a standard report over a dataset's stored star schema."""
+    _show(REPORTS[options.name](_warehouse(options).star()), options, options.name)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run SQL over a dataset's stored star schema and load history."""
+    warehouse = _warehouse(options)
     try:
         result = warehouse.sql(options.sql)
     except AnalysisException as error:
@@ -96,20 +107,36 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    run, sql, query = command("run", _run), command("sql", _sql), command("query", _query)
-    for subparser in (run, sql):
+    def takes_dataset(subparser: argparse.ArgumentParser) -> None:
         subparser.add_argument("dataset", help="its key in the registry")
         subparser.add_argument("--registry", type=Path, default=Path("datasets.toml"))
+
+    def shows_result(subparser: argparse.ArgumentParser) -> None:
+        subparser.add_argument("--output", help="a folder in which to store the whole result")
+        subparser.add_argument("--rows", type=int, default=20, help="how many rows to print")
+
+    run = command("run", _run)
+    takes_dataset(run)
     run.add_argument("--stage", choices=STAGES)
+
+    report = command("report", _report)
+    takes_dataset(report)
+    report.add_argument("name", choices=REPORTS)
+    shows_result(report)
+
+    sql = command("sql", _sql)
+    takes_dataset(sql)
     sql.add_argument("sql")
+    shows_result(sql)
+
+    command("list", _list)
+
+    query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--tables", required=True, help="a folder of <table>.parquet")
     query.add_argument("--scrape-date", type=date.fromisoformat, help="the day that ages run to")
     query.add_argument("--model", help="for scoring: the output folder of a price_model_run")
-    for subparser in (sql, query):
-        subparser.add_argument("--output", help="a folder in which to store the whole result")
-        subparser.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    command("list", _list)
+    shows_result(query)
 
     cities = command("cities", _cities)
     cities.add_argument("--tables", required=True, help="a folder of <table>.parquet")

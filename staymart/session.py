@@ -19,7 +19,7 @@ SETTINGS = {
     # The code that Spark generates for 80 columns is longer than the JVM compiles by default.
     "spark.executor.defaultJavaOptions": "-XX:-DontCompileHugeMethods",
     # One warehouse run generates more classes than the default of 100, and the next needs the same.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

@@ -13,14 +13,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `name` of a folder. NaN becomes null here, so no later step has to allow for it."""
-    path = table_path(folder, name)
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(f"There is no table {name} in {folder}.")
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """NaN becomes null here, so that no later step has to allow for it."""
+    storage.require(spark, path)
     return nan_to_null(spark.read.parquet(path))
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_parquet(spark, table_path(folder, name))
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """`read_table` for several tables, whose files are listed side by side."""
     return concurrently(spark, [partial(read_table, spark, folder, name) for name in names])

@@ -24,8 +24,7 @@ class Feed:
     interval: str | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        if not storage.exists(spark, self.inbox):
-            raise FileNotFoundError(f"There is no inbox at {self.inbox}.")
+        storage.require(spark, self.inbox)
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         # By default a file is ignored if it is dated a week before the newest. None is too late.
         return nan_to_null(reader.option("maxFileAge", "36500d").parquet(self.inbox))

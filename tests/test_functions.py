@@ -1,9 +1,11 @@
 """Column expressions. The faulty texts are made up for the tests."""
 
 import math
+import re
 import sys
 import unicodedata
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +56,14 @@ def test_parsers(spark, parser):
     assert dict(zip(cases, evaluate(spark, parser, cases))) == cases
 
 
+def test_money_follows_its_grammar_for_every_short_text(spark):
+    texts = ["".join(letters) for size in range(6) for letters in product("1.e+- $,d", repeat=size)]
+    digits = [text.replace("$", "").replace(",", "").strip() for text in texts]
+    is_decimal = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?").fullmatch
+    expected = [float(text) if is_decimal(text) else None for text in digits]
+    assert evaluate(spark, parsing.parse_money, texts) == expected
+
+
 def test_all_unicode_white_space_is_stripped_and_nothing_else(spark):
     separators = [c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c)[0] == "Z"]
     spaces = "".join(separators) + "\t\n\v\f\r\x85"
