@@ -18,7 +18,7 @@ def _common_amenities(rows: DataFrame, min_percent: float) -> list[str]:
 
     However many rows there are, these are at most 100 / `min_percent` times a row's mean number.
     """
-    # A null in every row's list counts the rows in the same pass.
+    # Every row's list gets a null, so the greatest count is the number of rows.
     names = rows.selectExpr("explode(array_append(amenities, NULL)) AS name")
     counts = checkpoint(names.groupBy("name").count())
     n_rows = counts.agg(F.max("count")).scalar()

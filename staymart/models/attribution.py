@@ -43,7 +43,10 @@ class Leaves(NamedTuple):
 
 
 def read_leaves(spark: SparkSession, model: TreeModel) -> Leaves:
-    """The leaves of all trees. MLlib shows a node's training weight only in a saved model."""
+    """The leaves of all trees: at most 2^depth per tree, however many rows they were fitted on.
+
+    MLlib shows a node's training weight only in a saved model, so it is saved and read back.
+    """
     width = len(model.features)
     if model.ensemble is None:
         return Leaves(np.zeros(0), *np.zeros((3, 0, width)))

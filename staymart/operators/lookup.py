@@ -46,7 +46,7 @@ def lookup(
 
 
 class SideTable(NamedTuple):
-    """A table for `lookup_all`. `otherwise` takes the place of null in its columns of that type."""
+    """A table for `lookup_all`. Rows without a match get `otherwise` in the columns it adds."""
 
     table: Measured
     keys: Sequence[str]

@@ -42,9 +42,9 @@ def run_cities(
 ) -> CitiesResult:
     """Store each city's enriched listings in a partition of its own, as of its own scrape date.
 
-    `registry` has the columns `city_key`, `scrape_id` and `data_date`, and a listing belongs to the
-    city with its `scrape_id`. Only the partitions of the cities that are run are replaced: all
-    registered ones, or those in `only`.
+    `registry` is a short list with the columns `city_key`, `scrape_id` and `data_date`, and a
+    listing belongs to the city with its `scrape_id`. Only the partitions of the cities that are run
+    are replaced: all registered ones, or those in `only`.
     """
     spark = listings.sparkSession
     cities = measure(registry.selectExpr("scrape_id", "city_key", "data_date AS _scrape_date"))

@@ -26,6 +26,9 @@ class CurrentListings:
     def __init__(self, spark: SparkSession, output: str):
         self._table = KeyedTable(spark, f"{output}/current_listings", _merge)
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def start(self, listings: DataFrame) -> None:
         """Begin anew from an export, with the most recently scraped row of each id."""
         aged = standardize(listings).withColumn("_age", -F.unix_date("last_scraped"))

@@ -347,9 +347,13 @@ def warehouse_run_restart(
 
 
 def listing_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store one row per listing of the export, and merge the later scrapes into that table."""
+    """Merge the later scrapes into the stored table of current listings.
+
+    If `output` has no such table yet, it is started with one row per listing of the export.
+    """
     listings, updates = read_tables(spark, folder, "listings_detailed", "listing_updates")
     current = CurrentListings(spark, output or scratch_folder(spark, "upsert"))
-    current.start(listings)
+    if not current.exists():
+        current.start(listings)
     current.merge(updates)
     return current.read()
