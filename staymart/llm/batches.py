@@ -95,13 +95,16 @@ def map_texts(
     `prepare` runs once in each task. It returns the function that takes `Texts`, and the same
     rows of any `others`, to one value per text.
     """
-
-    def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = prepare()
-        for batch in batches:
-            strings, *rest = batch if others else (batch,)
-            for rows, texts in chunks(strings, chunk_bytes):
-                yield compute(texts, *(column[rows] for column in rest))
+    compute = None
+
+    # Spark gives every iterator UDF a Python process of its own, while plain ones can share one.
+    def over_chunks(strings: pa.Array, *rest: pa.Array) -> pa.Array:
+        nonlocal compute
+        compute = compute or prepare()
+        parts = chunks(strings, chunk_bytes)
+        return pa.concat_arrays(
+            [compute(texts, *(column[rows] for column in rest)) for rows, texts in parts]
+        )
 
     return F.arrow_udf(over_chunks, dtype)(readable(text), *others)
 

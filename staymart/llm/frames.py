@@ -38,6 +38,16 @@ def whole_row(frame: DataFrame, *replaced: str) -> Column:
     return F.struct(*map(quoted, frame.drop(*replaced).columns)).alias("row")
 
 
+def bounded_sample(frame: DataFrame, rows: int, seed: int, *keys: str) -> DataFrame:
+    """The `rows` rows whose `keys` hash lowest, in that order, whatever the partitioning.
+
+    A threshold first thins the table to about twice as many, so the tasks hand in few rows.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1)
+    share = (2 * rows + 100) / max(frame.count(), 1)
+    return frame.where(draw <= share * 2.0**63).orderBy(draw).limit(rows)
+
+
 def stash(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` once into Parquet in the shared folder, where it outlives any executor."""
     return write_table(frame, scratch_folder(frame.sparkSession, label), label)

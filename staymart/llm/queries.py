@@ -5,8 +5,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.llm import decontamination, language, mixing, sharding, tokens
-from staymart.llm.frames import or_empty
+from staymart.llm import (
+    context_mixing,
+    decontamination,
+    extraction,
+    language,
+    layouts,
+    mixing,
+    near_duplicates,
+    quality,
+    sharding,
+    tokens,
+    unigrams,
+)
+from staymart.llm.frames import bounded_sample, or_empty, stash
 from staymart.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -15,6 +27,9 @@ SHARDS = 16
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_PASSES = 2
+MIN_QUALITY = 0.7
+LAYOUT_PAGES = 1500
+CRAWLED_TRAINING_PAGES = 150
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -69,6 +84,54 @@ def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen a quarter of the labels."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    unseen, text = held_out(4, 2), or_empty("text")
+    # The source and the language label are left out, so that a text scores alike wherever it is from.
+    metadata = {
+        "size_class": F.length(F.bin(F.octet_length(text))),
+        "ends_sentence": text.endswith("."),
+    }
+    described = documents.select("doc_id", "text").withColumns(metadata)
+    model = quality.fit_quality(described, labels.where(~unseen), metadata=list(metadata))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return quality.score_quality(described, model).select("doc_id", unseen, "score", predicted)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under context mixing and under word unigrams, a fifth unseen."""
+    documents = read_table(spark, folder, "documents").select("doc_id", held_out(5, 1), "text")
+    training = documents.where("NOT held_out")
+    baseline = unigrams.fit_unigrams(training)
+    scored = context_mixing.score_texts(documents, context_mixing.fit_contexts(training))
+    return unigrams.score_unigrams(scored, baseline).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(baseline.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the smallest id among its exact and near copies."""
+    documents = read_table(spark, folder, "documents")
+    return near_duplicates.find_near_duplicates(documents).select("doc_id", "class_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's main text, by a model of common layouts and of pages that label themselves."""
+    pages = read_table(spark, folder, "pages")
+    crawled = extraction.self_labelled(bounded_sample(pages, CRAWLED_TRAINING_PAGES, 0, "page_id"))
+    labelled = stash(layouts.layout_pages(spark, LAYOUT_PAGES).union(crawled), "labelled")
+    extracted = extraction.extract_text(pages, extraction.fit_extractor(labelled))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes of each document."""
     return standard_mix(read_table(spark, folder, "documents")).report(MIX_BUDGET)
