@@ -205,10 +205,12 @@ def _first_cells(contexts: np.ndarray, order: int, cells: int) -> np.ndarray:
 def _count_bits(texts: Texts, orders: Sequence[int], counts: np.ndarray) -> None:
     """Add to each cell's count of zeros and of ones. Equal runs of bytes are tallied first."""
     data = np.insert(texts.bytes, np.repeat(texts.offsets, _HISTORY), _EDGE)
-    # Each run ends in the predicted byte, its highest. Of the edge bytes only the first is one.
-    runs = np.ndarray(len(data) - _HISTORY + 1, "<u8", data, strides=1)
-    predicted = (data[_HISTORY - 1 :] != _EDGE) | (data[_HISTORY - 2 : -1] != _EDGE)
-    runs, times = tally(runs[predicted] >> 8 * (_HISTORY - 1 - orders[-1]))
+    # Of the edge bytes after a text, the first is its end and is predicted like any other byte.
+    predicted = data != _EDGE
+    predicted[texts.offsets[1:] + _HISTORY * np.arange(1, len(texts) + 1)] = True
+    # Each run of bytes ends in a predicted one, which is its highest.
+    runs = np.ndarray(len(data) - _HISTORY + 1, "<u8", data, strides=1)[predicted[_HISTORY - 1 :]]
+    runs, times = tally(runs >> 8 * (_HISTORY - 1 - orders[-1]))
     for order in orders:
         shorter, firsts = np.unique(runs >> 8 * (orders[-1] - order), return_index=True)
         symbols = (shorter >> 8 * order).view(np.int64)

@@ -23,11 +23,7 @@ _SEMANTIC_TAGS = {
 
 def layout_pages(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
     """`count` pages as `html` and main `text`, which depend only on the seed."""
-
-    @F.udf("html string, text string")
-    def compose(number: int) -> tuple[str, str]:
-        return Layout(Random(f"{seed}:{number}")).page()
-
+    compose = F.udf(lambda number: Layout(Random(f"{seed}:{number}")).page(), "html string, text string")
     return spark.range(count).select(compose("id").alias("page")).select("page.*")
 
 
