@@ -11,6 +11,7 @@ true probability of the text, and depends neither on other scored texts nor on t
 To let NumPy work on many bits at once they learn block by block, in blocks that start short.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import isqrt, log
@@ -28,9 +29,10 @@ from staymart.llm.frames import whole_row
 _EDGE = 0xFF
 _HISTORY = 8
 # For each of a byte's bits, from the highest: the bit, and the bits before it after a leading 1.
-_BITS = np.array([np.arange(256) >> (7 - place) & 1 for place in range(8)])
+_BITS = np.array([np.arange(256) >> (7 - place) & 1 for place in range(8)], np.float32)
 _NODES = np.array([(np.arange(256) + 256) >> (8 - place) for place in range(8)])
-_ENDS_WORD = np.array([byte == _EDGE or byte < 128 and not chr(byte).isalnum() for byte in range(256)])
+# Where a byte's eight bits are counted, from the first count of its context.
+_COUNTS_OF = (2 * _NODES + _BITS).T.astype(np.intp, order="C")
 
 _SLAB_CELLS = 2**16
 _COUNTED_BYTES = 2**22
@@ -44,7 +46,9 @@ _SCORED_BYTES = 2**24
 _BYTES_IN_STEP = 2**15
 _SHORTEST_BLOCK, _LONGEST_BLOCK = 128, 4096
 _GATES = 3
-_MIXER_RATE, _MIXER_PRIOR_BYTES = 1.0, 500
+_EACH_GATE = np.arange(_GATES, dtype=np.uint8)[:, None]
+_GATE_AFTER = np.array([2 - (127 < byte < _EDGE or bytes([byte]).isalnum()) for byte in range(256)], "u1")
+_MIXER_RATE, _MIXER_PRIOR_BYTES = 2.0, 500
 _CORRECTION_PRIOR, _CORRECTION_CELLS = 6.0, 2**16
 
 
@@ -141,47 +145,44 @@ def _read(padded: np.ndarray, lengths: np.ndarray, model: ContextModel) -> np.nd
     """Predict and learn through rows of equal width. Axes: bit place, text, input or gate, byte."""
     count, width = len(padded), padded.shape[1] - _HISTORY
     histories = np.ndarray((count, width), "<u8", padded, strides=(padded.shape[1], 1))
-    weights = np.tile(_first_weights(len(model.orders)), (8, count, 1, 1))
+    orders = np.array(model.orders, np.uint64)[:, None, None]
+    weights = np.tile(_first_weights(len(orders)) / _STEPS_PER_LOGIT, (8, count, 1, 1))
     gate_uses = np.full((count, _GATES, 1), _MIXER_PRIOR_BYTES, np.float32)
     # Per text and short context: the mixer's summed errors (real) and variances (imaginary).
-    own_cells = min(4 << width.bit_length(), _CORRECTION_CELLS)
-    record = np.zeros(count * (own_cells + 256), np.complex64)
+    own_cells = min(2 << width.bit_length(), _CORRECTION_CELLS)
+    record = np.full(count * (own_cells + 256), _CORRECTION_PRIOR * 1j, np.complex64)
     own_start = np.arange(count)[:, None] * (own_cells + 256)
 
     nats, start = np.zeros(count), 0
     while start < width:
-        end = min(start + min(max(start // 2, _SHORTEST_BLOCK), _LONGEST_BLOCK), width)
-        symbols = padded[:, _HISTORY + start : _HISTORY + end]
-        nodes, bits = _NODES.take(symbols, axis=1), _BITS.astype(np.float32).take(symbols, axis=1)
-        contexts = [
-            _first_cells(histories[:, start:end] >> 8 * (_HISTORY - order), order, len(model.log_odds))
-            for order in model.orders
-        ]
-        inputs = np.empty((8, count, len(contexts), end - start), np.float32)
-        for number, cells in enumerate(contexts):
-            inputs[:, :, number] = model.log_odds.take(cells + nodes, mode="wrap")
+        end = min(start + min(max(start, _SHORTEST_BLOCK), _LONGEST_BLOCK), width)
+        symbols = padded[:, _HISTORY + start : _HISTORY + end].astype(np.intp)
+        nodes, bits = _NODES.take(symbols, axis=1), _BITS.take(symbols, axis=1)
+        history = histories[:, start:end].copy()
+        contexts = _first_cells(history >> 8 * (_HISTORY - orders), orders, len(model.log_odds))
+        inputs = np.empty((len(orders), *nodes.shape), np.float32)
+        for log_odds, cells in zip(inputs, contexts):
+            log_odds[:] = model.log_odds.take(cells + nodes)
+        inputs = inputs.transpose(1, 2, 0, 3)
 
         # The gate: is the longest context new, or known inside a word, or known between words?
-        between_words = _ENDS_WORD.take(padded[:, _HISTORY + start - 1 : _HISTORY + end - 1])
-        gates = (inputs[0, :, -1] != 0) * (1 + between_words)
+        gates = _GATE_AFTER.take((history >> 56).view(np.int64)) * (inputs[0, :, -1] != 0)
         in_text = np.arange(start, end) < lengths[:, None]
-        chosen = (gates[:, None] == np.arange(_GATES)[:, None]) & in_text[:, None]
-        chosen = chosen.astype(np.float32)
-        mixed = np.einsum("ptgb,tgb->ptb", (weights / _STEPS_PER_LOGIT) @ inputs, chosen)
-        mixed = mixed.clip(-20, 20)
+        chosen = ((gates[:, None] == _EACH_GATE) & in_text[:, None]).astype(np.float32)
+        mixed = np.einsum("ptgb,tgb->ptb", weights @ inputs, chosen).clip(-20, 20)
 
         own = own_start + (contexts[1] & (own_cells - 1)) + nodes
-        past = record.take(own, mode="wrap")
-        refined = mixed + (past.real / (past.imag + _CORRECTION_PRIOR)).clip(-4, 4)
-        surprise = np.log(1 + np.exp(refined * (1 - 2 * bits))).sum(axis=0)
-        nats += (surprise * in_text).sum(axis=1, dtype=float)
+        past = record.take(own)
+        refined = mixed + (past.real / past.imag).clip(-4, 4)
+        odds_against = (1 + np.exp(refined * (1 - 2 * bits))).prod(axis=0, dtype=float)
+        nats += (np.log(odds_against) * in_text).sum(axis=1)
 
         if end < width:
             expected = 1 / (1 + np.exp(-mixed))
             errors = bits - expected
             gate_uses += chosen.sum(axis=2, keepdims=True)
             slopes = (errors[:, :, None] * chosen) @ inputs.swapaxes(2, 3) / _STEPS_PER_LOGIT
-            weights += (_MIXER_RATE * slopes / gate_uses).clip(-0.2, 0.2)
+            weights += (_MIXER_RATE * slopes / gate_uses).clip(-0.2, 0.2) / _STEPS_PER_LOGIT
             past.real, past.imag = errors, expected * (1 - expected)
             np.add.at(record, own.ravel(), past.ravel())
         start = end
@@ -195,11 +196,10 @@ def _first_weights(inputs: int) -> np.ndarray:
     return (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _first_cells(contexts: np.ndarray, order: int, cells: int) -> np.ndarray:
+def _first_cells(contexts: np.ndarray, order: np.ndarray | int, cells: int) -> np.ndarray:
     """Where each context's 255 cells begin. Few of them are ever used, so the runs may overlap."""
-    hashes = (contexts | order << 56) * GOLDEN
-    hashes = (hashes ^ (hashes >> 32)) * GOLDEN
-    return (hashes >> (65 - cells.bit_length())).view(np.int64)
+    hashes = (contexts << 3 | order) * GOLDEN
+    return ((hashes >> 32) * (cells - 256) >> 32).view(np.int64)
 
 
 def _count_bits(texts: Texts, orders: Sequence[int], counts: np.ndarray) -> None:
@@ -215,24 +215,28 @@ def _count_bits(texts: Texts, orders: Sequence[int], counts: np.ndarray) -> None
         shorter, firsts = np.unique(runs >> 8 * (orders[-1] - order), return_index=True)
         symbols = (shorter >> 8 * order).view(np.int64)
         cells = _first_cells(shorter & (256**order - 1), order, len(counts) // 2)
-        slots = (2 * cells[:, None] + (2 * _NODES + _BITS).T[symbols]) & (len(counts) - 1)
+        slots = 2 * cells[:, None] + _COUNTS_OF.take(symbols, axis=0)
         np.add.at(counts, slots.ravel(), np.add.reduceat(times, firsts).astype(np.uint32).repeat(8))
 
 
 def _as_slabs(slabs: dict[int, np.ndarray]) -> pa.RecordBatch:
-    """Counts are mostly small, so they are stored by byte of significance, which packs well."""
-    planes = (counts.astype("<u8").view(np.uint8).reshape(-1, 8).T for counts in slabs.values())
-    packed = [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
-    return pa.record_batch({"slab": list(slabs), "counts": packed})
+    """Each slab as a bit map of its counts above 0, followed by just these, compressed."""
+
+    def pack(counts: np.ndarray) -> bytes:
+        used = counts != 0
+        values = counts.take(np.flatnonzero(used)).astype("<u8")
+        return np.packbits(used).tobytes() + pa.compress(values, "zstd", asbytes=True)
+
+    return pa.record_batch({"slab": list(slabs), "counts": list(map(pack, slabs.values()))})
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    sums = {}
+    sums = defaultdict(lambda: np.zeros(2 * _SLAB_CELLS, np.uint64))
     for batch in batches:
-        for slab, packed in zip(batch["slab"].to_pylist(), batch["counts"]):
-            planes = pa.decompress(packed.as_buffer(), 16 * _SLAB_CELLS, "zstd")
-            counts = np.frombuffer(planes, np.uint8).reshape(8, -1).T.ravel().view("<u8")
-            sums[slab] = sums.get(slab, 0) + counts
+        for slab, value in zip(batch["slab"].to_pylist(), batch["counts"]):
+            bit_map, packed = np.split(np.frombuffer(value.as_buffer(), np.uint8), [_SLAB_CELLS // 4])
+            used = np.flatnonzero(np.unpackbits(bit_map).view(bool))
+            sums[slab][used] += np.frombuffer(pa.decompress(packed, 8 * len(used), "zstd"), "<u8")
     return sums
 
 
