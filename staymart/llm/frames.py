@@ -1,11 +1,13 @@
 """Column expressions and scratch tables that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.execution import Measured
+from staymart.execution import shuffle_partitions
 from staymart.functions.names import ColumnOrName, as_column, quoted
-from staymart.sources.tables import write_measured_table, write_table
+from staymart.sources.tables import write_table
 from staymart.storage import scratch_folder
 
 # A word is a run of anything but ASCII white space.
@@ -38,6 +40,39 @@ def whole_row(frame: DataFrame, *replaced: str) -> Column:
     return F.struct(*map(quoted, frame.drop(*replaced).columns)).alias("row")
 
 
+def _salt(by: str, rows: DataFrame) -> Column:
+    """A number hashed from the column `by`, which splits a key's rows over the partitions."""
+    return F.pmod(F.hash(by), F.lit(shuffle_partitions(rows.sparkSession)))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, by: str) -> DataFrame:
+    """An inner join in which a `table` row is copied just to the salts that its key's rows have."""
+    rows = rows.withColumn("salt", _salt(by, rows))
+    copies = rows.select(key, "salt").distinct().join(table, key)
+    return rows.join(copies, [key, "salt"]).drop("salt")
+
+
+def with_group_values(
+    rows: DataFrame,
+    key: str,
+    by: str,
+    having: str = "true",
+    **values: tuple[Callable[[Column], Column], ColumnOrName],
+) -> DataFrame:
+    """Give rows the aggregates of their whole group, and keep the groups that `having` holds for.
+
+    Each value is a function such as `sum` or `min`, which may be applied twice, and its input.
+    A group is split by a salt from the column `by`, so it is never gathered as a window would do.
+    """
+    rows = rows.withColumn("salt", _salt(by, rows))
+    parts = rows.groupBy(key, "salt").agg(
+        *(combine(as_column(column)).alias(name) for name, (combine, column) in values.items())
+    )
+    group = Window.partitionBy(key)
+    wholes = {name: combine(F.col(name)).over(group) for name, (combine, _) in values.items()}
+    return rows.join(parts.withColumns(wholes).where(having), [key, "salt"]).drop("salt")
+
+
 def bounded_sample(frame: DataFrame, rows: int, seed: int, *keys: str) -> DataFrame:
     """The `rows` rows whose `keys` hash lowest, in that order, whatever the partitioning.
 
@@ -51,8 +86,3 @@ def bounded_sample(frame: DataFrame, rows: int, seed: int, *keys: str) -> DataFr
 def stash(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` once into Parquet in the shared folder, where it outlives any executor."""
     return write_table(frame, scratch_folder(frame.sparkSession, label), label)
-
-
-def stash_measured(frame: DataFrame, label: str) -> Measured:
-    """`stash`, with the size of what was written."""
-    return write_measured_table(frame, scratch_folder(frame.sparkSession, label), label)

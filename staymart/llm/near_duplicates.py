@@ -14,18 +14,28 @@ With the default sketch, a pair right at similarity 0.8 shares no entry once in
 and one at 0.9 less than once in ten million. Every link is verified, so none is false.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.execution import Measured
+from staymart.execution import checkpoint, measure
 from staymart.llm.alignment import OrderMinHash, are_similar, shingles_of, with_occurrences
 from staymart.llm.batches import Texts, lists_of, map_texts, offsets_of
-from staymart.llm.frames import join_key, stash, stash_measured, text_digest, whole_row
+from staymart.llm.frames import (
+    join_key,
+    salted_join,
+    stash,
+    text_digest,
+    whole_row,
+    with_group_values,
+)
 from staymart.operators.components import connected_components
-from staymart.operators.lookup import lookup
-from staymart.operators.ordering import first_per_key
+
+# The most texts with one shingle that meet its probes in the same task.
+_TEXTS_PER_SALT = 256
 
 
 def find_near_duplicates(
@@ -51,19 +61,15 @@ def find_near_duplicates(
     texts = rows.groupBy("digest").agg(F.expr("min(doc_id) doc_id"), F.expr("first(sketch) sketch"))
     texts = stash(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
 
-    members = _bucket_members(texts)
-    hubs = members.groupBy("bucket").agg(F.max_by("node", "centrality").alias("other"))
-    spokes = lookup(members.drop("centrality"), hubs, ["bucket"], how="inner")
-    spokes = stash(spokes.where("node != other"), "spokes")
-    words = _words_of(documents, texts.join(members, "node", "left_semi"))
-    pairs = stash(spokes.select("node", "other").distinct(), "pairs")
+    spokes = stash(_spokes(texts), "spokes")
+    words = stash(_words_of(documents, texts, spokes), "words")
+    pairs = spokes.select("node", "other").repartition("node").distinct()
     classes = _classes(_verified(pairs, words, shingle_words, similarity))
 
-    unsettled = words.frame.join(_in_mixed_buckets(spokes, classes), "node")
-    pairs = stash(_prefix_candidates(unsettled, shingle_words, similarity), "pairs")
-    if not pairs.isEmpty():
-        classes = _classes(classes.union(_verified(pairs, words, shingle_words, similarity)))
-    return _with_leaders(rows.drop("sketch"), texts.drop("sketch"), classes)
+    unsettled = words.join(_in_mixed_buckets(spokes, classes), "node")
+    pairs = _prefix_candidates(unsettled, shingle_words, similarity)
+    classes = _classes(classes.union(_verified(pairs, words, shingle_words, similarity)))
+    return _with_leaders(rows.drop("sketch"), _with_class(texts.drop("sketch"), classes))
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
@@ -97,33 +103,35 @@ def _sketch(width: int, hasher: OrderMinHash) -> Column:
     return map_texts(lambda: sketch, "array<bigint>", "text").alias("sketch")
 
 
-def _bucket_members(texts: DataFrame) -> DataFrame:
-    """`bucket`, `node` and the node's `centrality`, for the buckets that hold several texts.
+def _spokes(texts: DataFrame) -> DataFrame:
+    """Each `node` of a `bucket` with the bucket's most central text as `other`, that one excepted.
 
     The text that others were derived from agrees with more of them than they do with each other.
     """
     entries = texts.select("node", F.crc32("digest").alias("lot"), F.explode("sketch").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    company = F.least(F.sum(F.col("count") - 1).over(Window.partitionBy("node")), F.lit(2**31 - 1))
-    centrality = (F.shiftleft(company, 32) + F.col("lot")).alias("centrality")
-    members = lookup(entries, shared, ["bucket"], how="inner").select("bucket", "node", centrality)
-    return stash(members, "members")
+    members = with_group_values(entries, "bucket", "node", "size > 1", size=(F.sum, F.lit(1)))
+    company = F.sum(F.col("size") - 1).over(Window.partitionBy("node"))
+    members = checkpoint(members.withColumn("company", company))
+    centrality = F.struct("company", "lot", "node")
+    hubs = with_group_values(members, "bucket", "node", hub=(F.max, centrality))
+    return hubs.selectExpr("bucket", "node", "hub.node AS other").where("node != other")
 
 
-def _words_of(documents: DataFrame, texts: DataFrame) -> Measured:
+def _words_of(documents: DataFrame, texts: DataFrame, spokes: DataFrame) -> DataFrame:
     """`node` and its `words` as packed hashes, for just the texts that may need aligning."""
 
     def pack(chunk: Texts) -> pa.Array:
         return pa.array([words.tobytes() for words in _word_lists(chunk)], pa.binary())
 
-    keyed = documents.select("doc_id", text_digest("text").alias("digest"), "text")
-    wanted = texts.select("doc_id", "digest", "node")
-    found = lookup(keyed, wanted, ["doc_id", "digest"], how="inner", nulls_match=True)
-    packed = found.select("node", map_texts(lambda: pack, "binary", "text").alias("words"))
-    return stash_measured(packed.distinct(), "words")
+    nodes = spokes.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    key = join_key("doc_id").alias("id")
+    wanted = texts.join(nodes, "node").select(key, "digest", "node")
+    found = documents.select(key, text_digest("text").alias("digest"), "text")
+    found = found.join(wanted, ["id", "digest"])
+    return found.select("node", map_texts(lambda: pack, "binary", "text").alias("words")).distinct()
 
 
-def _verified(pairs: DataFrame, words: Measured, width: int, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, words: DataFrame, width: int, similarity: float) -> DataFrame:
     """The pairs (`node`, `other`) whose texts align. One `other` may be in any share of them."""
 
     @F.arrow_udf("boolean")
@@ -131,13 +139,34 @@ def _verified(pairs: DataFrame, words: Measured, width: int, similarity: float)
         sides = ((_unpacked_shingles(text, width) for text in side) for side in (firsts, seconds))
         return pa.array([are_similar(*pair, similarity) for pair in zip(*sides)], pa.bool_())
 
-    others = Measured(words.frame.toDF("other", "other_words"), words.rows, words.bytes)
-    both = lookup(pairs, others, ["other"], how="inner").join(words.frame, "node")
+    others = words.toDF("other", "other_words")
+    both = salted_join(checkpoint(pairs.join(words, "node")), others, "other", by="node")
     return both.where(aligns("words", "other_words")).select("node", "other")
 
 
 def _classes(links: DataFrame) -> DataFrame:
-    return stash(connected_components(links), "classes")
+    """Each linked `node` with the smallest that it can reach, as its `component`."""
+    measured = measure(links)
+    if measured.fits_one_task:
+        return checkpoint(measured.frame.coalesce(1).mapInArrow(_unite, "node long, component long"))
+    return stash(connected_components(measured.frame), "classes")
+
+
+def _unite(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Connected components by union-find, for links that were measured to be few."""
+    parents = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parent
+        return node
+
+    for batch in links:
+        for ends in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+            low, high = sorted(map(root, ends))
+            parents[high] = low
+    if nodes := list(parents):
+        yield pa.record_batch({"node": nodes, "component": list(map(root, nodes))})
 
 
 def _with_class(nodes: DataFrame, classes: DataFrame) -> DataFrame:
@@ -146,11 +175,12 @@ def _with_class(nodes: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _in_mixed_buckets(spokes: DataFrame, classes: DataFrame) -> DataFrame:
-    """`node` and `component` of texts that share a bucket with another class, never compared."""
+    """The texts that share a bucket with another class, each with how many are of its own."""
     classed = _with_class(spokes.select("bucket", "node"), classes)
-    buckets = classed.groupBy("bucket").agg(F.expr("min(component) < max(component) AS is_mixed"))
-    nodes = lookup(spokes, buckets.where("is_mixed"), ["bucket"], how="inner")
-    return _with_class(nodes.select("node").distinct(), classes)
+    extremes = {"lowest": (F.min, "component"), "highest": (F.max, "component")}
+    mixed = with_group_values(classed, "bucket", "node", "lowest < highest", **extremes)
+    nodes = checkpoint(mixed.select("node", "component").distinct())
+    return with_group_values(nodes, "component", "node", class_size=(F.sum, F.lit(1)))
 
 
 def _prefix_candidates(texts: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -167,33 +197,39 @@ def _prefix_candidates(texts: DataFrame, width: int, similarity: float) -> DataF
     def suffices(rest: Column, length: Column) -> Column:
         return rest + 1e-6 >= similarity * length
 
-    listed = stash(texts.select("node", "component", labelled("words").alias("all")), "shingles")
-    shingles = listed.selectExpr("node", "component", "size(all) length", "explode(all) shingle")
-    shared = shingles.groupBy("shingle").count().where("count > 1")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    ranked = lookup(shingles, shared, ["shingle"], how="inner")
-    ranked = ranked.withColumn("rest", F.row_number().over(commonest_first)).drop("count")
-    prefixes = stash(ranked.where(suffices(F.col("rest"), F.col("length"))), "prefixes")
-
-    # Only texts outside a shingle's largest class probe it, so no class meets itself.
-    sizes = prefixes.groupBy("shingle", "component").count()
-    largest = sizes.groupBy("shingle").agg(F.max_by("component", "count").alias("largest"))
-    probes = lookup(prefixes, largest, ["shingle"], how="inner").where("component != largest")
-    probes = probes.select("shingle", "largest", F.struct(*prefixes.columns).alias("probe"))
+    listed = stash(texts.withColumn("all", labelled("words")).drop("words"), "shingles")
+    shingles = listed.selectExpr("* EXCEPT (all)", "size(all) AS length", "explode(all) AS shingle")
+    tallies = {"texts": (F.sum, F.lit(1)), "largest": (F.max, F.struct("class_size", "component"))}
+    shared = with_group_values(shingles, "shingle", "node", "texts > 1", **tallies)
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")
+    prefixes = checkpoint(
+        shared.withColumn("rest", F.row_number().over(commonest_first))
+        .where(suffices(F.col("rest"), F.col("length")))
+        .withColumn("probes", F.expr("component != largest.component"))
+        .withColumn("salts", F.ceil(F.col("texts") / _TEXTS_PER_SALT))
+        .select("shingle", "salts", F.struct("node", "component", "length", "rest", "probes").alias("a"))
+    )
+
+    # Only texts outside a shingle's largest class probe it, so that class never meets itself.
+    indexed = prefixes.withColumn("salt", F.expr("pmod(hash(a.node), salts)"))
+    probes = prefixes.where("a.probes").selectExpr(
+        "shingle", "a AS b", "explode(sequence(0, salts - 1)) AS salt"
+    )
     return (
-        lookup(prefixes, probes, ["shingle"], how="inner")
-        .where("component != probe.component AND (component = largest OR node < probe.node)")
-        .where(suffices(F.least("rest", "probe.rest"), F.greatest("length", "probe.length")))
-        .selectExpr("node", "probe.node AS other")
+        indexed.join(probes, ["shingle", "salt"])
+        .where("a.component != b.component AND (NOT a.probes OR a.node < b.node)")
+        .where(suffices(F.least("a.rest", "b.rest"), F.greatest("a.length", "b.length")))
+        .selectExpr("a.node", "b.node AS other")
         .distinct()
     )
 
 
-def _with_leaders(rows: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
-    classed = stash(_with_class(texts, classes), "classed")
-    leaders = first_per_key(classed, ["component"], ["doc_id", "digest"])
-    led = lookup(classed, leaders.toDF("component", "class_id", "leader"), ["component"])
-    led = led.selectExpr("digest", "class_id", "digest = leader AS is_leading_text")
-    return lookup(rows, led, ["digest"]).selectExpr(
-        "doc_id", "class_id", "is_leading_text AND doc_id <=> class_id AS leads_class", "digest"
+def _with_leaders(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    order = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "digest")
+    led = with_group_values(checkpoint(texts), "component", "node", leader=(F.min, order))
+    return salted_join(rows, led.select("digest", "leader"), "digest", by="doc_id").select(
+        "doc_id",
+        F.col("leader.doc_id").alias("class_id"),
+        order.eqNullSafe(F.col("leader")).alias("leads_class"),
+        "digest",
     )
