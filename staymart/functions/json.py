@@ -17,8 +17,17 @@ def parse_json(text: ColumnOrName, schema: str) -> Column:
 
     On its own `from_json` keeps what it read before a fault and ignores text after the first
     value. Making the document a member of an object turns both into a fault that can be seen.
+    Text that goes on with further members would pass there, but not as one element of an array.
     """
     wrapped = F.concat(F.lit('{"value":'), as_column(text), F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, f"value {schema}, complete boolean, fault string", _STRICT)
     sound = F.filter(F.array(parsed), lambda result: result["complete"] & result["fault"].isNull())
-    return F.get(sound, 0)["value"]
+    is_one_value = F.json_array_length(F.concat(F.lit("["), as_column(text), F.lit("]"))) == 1
+    return F.when(is_one_value, F.get(sound, 0)["value"])
+
+
+def parse_json_strings(text: ColumnOrName) -> Column:
+    """The strings among the elements of a JSON array; null unless the whole text is an array."""
+    elements = parse_json(text, "array<variant>")
+    strings = F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING")
+    return F.transform(strings, lambda element: element.cast("string"))

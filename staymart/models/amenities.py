@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.execution import checkpoint, concurrently, measure
-from staymart.functions.json import parse_json
+from staymart.functions.json import parse_json_strings
 from staymart.models.evaluation import SCORES, Fit, score_held_out
 from staymart.models.features import FEATURES, assign_folds, training_set
 from staymart.models.trees import fit_boosted
@@ -32,9 +32,9 @@ def amenity_gain(listings: DataFrame, min_percent: float = 1, fit: Fit = fit_boo
     `amenities` is a JSON array of names; text that is not one means none.
     """
     spark = listings.sparkSession
-    parsed = F.coalesce(parse_json("amenities", "array<string>"), F.array())
+    parsed = F.coalesce(parse_json_strings("amenities"), F.array())
     rows = training_set(listings, carry=["amenities"]).rows
-    rows = rows.withColumn("amenities", F.array_distinct(F.array_compact(parsed)))
+    rows = rows.withColumn("amenities", F.array_distinct(parsed))
     common = _common_amenities(rows, min_percent)
     # The names become flags before the rows are shuffled into folds.
     held = F.array(*(F.array_contains("amenities", name) for name in common))

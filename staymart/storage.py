@@ -3,7 +3,6 @@
 import re
 import tempfile
 import uuid
-from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -44,16 +43,6 @@ def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def read_start(spark: SparkSession, file: str, length: int) -> bytes:
-    """Up to `length` bytes from the start of a file, decompressed as its suffix says."""
-    file_system, location = _resolve(spark, file)
-    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    codec = codecs(file_system.getConf()).getCodec(location)
-    stream = file_system.open(location)
-    with closing(codec.createInputStream(stream) if codec else stream) as content:
-        return bytes(content.readNBytes(length))
-
-
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file, which even on an object store either exists whole or not at all."""
     file_system, location = _resolve(spark, file)

@@ -7,10 +7,12 @@ import json
 import random
 import re
 from datetime import date
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
 
+from staymart.functions.json import parse_json_strings
 from staymart.functions.parsing import NULL_MARKERS
 from staymart.operators.columns import literal_table
 from staymart.sources import exports, queries, schemas
@@ -20,9 +22,14 @@ from staymart.sources.datasets import Dataset, Registry, UnknownDatasetError
 from staymart.sources.geojson import boundary_features
 from staymart.sources.keyed_table import KeyedTable
 from tests.made_up_market import BIG_ID, TEXTS
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, settings
 
 SCHEMA = "id bigint, name string, price double"
+# Sizes at which Spark would split a file, and cut its lines into batches inside quoted fields.
+SMALL_PIECES = {
+    "spark.sql.files.maxPartitionBytes": "1000",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+}
 
 
 def awkward_rows(count: int) -> list[tuple]:
@@ -65,6 +72,39 @@ def test_each_file_binds_its_own_header_and_line_ending(spark, tmp_path):
         assert rows_of(table) == rows_of(expected)
 
 
+@pytest.fixture(params=["plain", "gzipped"])
+def read_text(request, spark, tmp_path):
+    def read(text: str):
+        file = tmp_path / ("a.csv" if request.param == "plain" else "a.csv.gz")
+        file.write_bytes(text.encode() if request.param == "plain" else gzip.compress(text.encode()))
+        return read_csv(spark, str(file), SCHEMA)
+
+    return read
+
+
+@pytest.mark.parametrize(("header_end", "record_ends"), [("\r\n", "L"), ("\n", "C"), ("\n", "LCC")])
+def test_a_file_may_mix_its_line_endings(spark, read_text, header_end, record_ends):
+    rows = awkward_rows(1000)
+    ends = cycle({"L": "\n", "C": "\r\n"}[kind] for kind in record_ends)
+    for order in ((0, 1, 2), (2, 0, 1)):
+        lines = [to_csv([row], "\r\n", order)[:-2].split("\r\n", 1) for row in rows]
+        text = lines[0][0] + header_end + "".join(record + next(ends) for _, record in lines)
+        with settings(spark, SMALL_PIECES):
+            assert rows_of(read_text(text).select("id", "name", "price")) == rows_of(as_read(rows))
+
+
+def test_a_header_may_be_long_and_start_late(spark, read_text):
+    long_name = "x\n" * 40_000
+    table = read_text("\r\n\n" * 40_000 + f'id,"{long_name}",price\n1,5" tv,2.5\r\n\r\n')
+    assert (table.columns, rows_of(table)) == (["id", long_name, "price"], [(1, '5" tv', 2.5)])
+
+
+@pytest.mark.parametrize(("record", "fault"), [('1,"open\n2,b', "not closed"), ("1,a,b", "more values")])
+def test_what_cannot_be_read_is_an_error(read_text, record, fault):
+    with pytest.raises(Exception, match=fault):
+        read_text(f"id,name\n{record}\n").collect()
+
+
 def test_unnamed_and_repeated_columns_get_names_of_their_own(spark, tmp_path):
     (tmp_path / "a.csv").write_text(",id,ID\nx,1,2\n")
     table = read_csv(spark, f"{tmp_path}/a.csv", SCHEMA)
@@ -141,6 +181,7 @@ def test_odd_features_stay_and_broken_documents_give_no_rows(spark):
     named = {"properties": {"neighbourhood": " A "}, "geometry": None}
     odd = json.dumps({"features": [None, 5, {"properties": 1, "geometry": {"type": "P"}}, named]})
     texts = [odd, odd[:-1], odd + "x", "not json", "", "[]", '{"features": []}', '{"features": 1}']
+    texts += [odd + ',"x":1', f"{odd},{odd}"]
     features = boundary_features(literal_table(spark, enumerate(texts), "key int, geojson string"))
     assert rows_of(features.drop("geometry")) == [
         (0, 1, None, None),
@@ -150,6 +191,12 @@ def test_odd_features_stay_and_broken_documents_give_no_rows(spark):
     ]
 
 
+def test_only_the_strings_of_a_sound_array_are_names(spark):
+    texts = ['["Pool",1,null,"\\u00e9"]', '[1,{"a":2}]', '["Pool"],"x":1', '{"a":"b"}', None]
+    frame = literal_table(spark, zip(texts), "text string").select(parse_json_strings("text"))
+    assert [row[0] for row in frame.collect()] == [["Pool", "é"], [], None, None, None]
+
+
 def test_registry_from_toml():
     text = '[alby]\nscrape_date = 2025-09-26\nexports = "in"\noutput = "out"'
     registry = Registry.from_toml(text)
