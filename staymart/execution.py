@@ -7,13 +7,12 @@ Two session settings give the limits:
 """
 
 import re
+import time
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from queue import Empty, SimpleQueue
-from threading import Thread
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,7 +26,7 @@ from staymart.storage import checkpoint_folder
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 ROWS_PER_TASK = "spark.staymart.rowsPerTask"
 
-_OBSERVATION_SECONDS = 1
+_OBSERVATION_SECONDS = 2
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -77,15 +76,17 @@ def store_and_observe(
     frame: DataFrame, store: Store, *metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """The stored copy of `frame`, and the values of named aggregates taken in the same pass."""
-    observation, delivered = Observation(), SimpleQueue()
+    observation, began = Observation(), time.monotonic()
     stored = store(frame.observe(observation, *metrics))
     # The values come by way of Spark's listener bus, which lags and drops events under load, and
-    # `get` would then wait forever. So after a moment they are taken from the stored copy instead.
-    Thread(target=lambda: delivered.put(observation.get), daemon=True).start()
-    try:
-        return stored, delivered.get(timeout=_OBSERVATION_SECONDS)
-    except Empty:
-        return stored, stored.agg(*metrics).first().asDict()
+    # `get` would then wait forever. Reading them from the stored copy can take as long as storing
+    # it did, so that is done only after waiting as long.
+    deadline = time.monotonic() + max(time.monotonic() - began, _OBSERVATION_SECONDS)
+    while not observation._jo.future().isCompleted():
+        if time.monotonic() > deadline:
+            return stored, stored.agg(*metrics).first().asDict()
+        time.sleep(0.002)
+    return stored, observation.get
 
 
 def measure(frame: DataFrame, store: Store = checkpoint) -> Measured:

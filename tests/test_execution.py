@@ -1,10 +1,8 @@
 """Measuring, checkpoints and concurrency."""
 
-from threading import Event
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import Observation
 
 from staymart import execution, storage
 from tests.support import plan_of, settings
@@ -25,9 +23,9 @@ def test_measure_counts_rows_and_text(spark):
     assert execution.measure(spark.range(0)).bytes == 0
 
 
-def test_measure_does_not_wait_for_an_observation_that_was_lost(spark, monkeypatch):
-    monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
-    assert execution.measure(spark.range(10)).rows == 10
+def test_measure_does_not_wait_for_an_observation_that_was_lost(spark):
+    # This store never runs the observed plan, so no values are ever delivered.
+    assert execution.measure(spark.range(10), store=lambda _: spark.range(10)).rows == 10
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
