@@ -42,7 +42,8 @@ class OrderMinHash:
         if not len(shingles):
             return np.zeros(0, np.int64)
         labelled = with_occurrences(shingles)
-        ranks, functions = self._multipliers * labelled.astype(np.uint32), np.arange(len(self._seeds))
+        ranks = self._multipliers * labelled.astype(np.uint32)
+        functions = np.arange(len(ranks))
         picked = np.empty((len(functions), min(len(self._places), len(labelled))), np.intp)
         for column in picked.T:
             column[:] = ranks.argmin(axis=1)

@@ -47,7 +47,9 @@ _BYTES_IN_STEP = 2**15
 _SHORTEST_BLOCK, _LONGEST_BLOCK = 128, 4096
 _GATES = 3
 _EACH_GATE = np.arange(_GATES, dtype=np.uint8)[:, None]
-_GATE_AFTER = np.array([2 - (127 < byte < _EDGE or bytes([byte]).isalnum()) for byte in range(256)], "u1")
+_GATE_AFTER = np.array(
+    [1 if 127 < byte < _EDGE or bytes([byte]).isalnum() else 2 for byte in range(256)], np.uint8
+)
 _MIXER_RATE, _MIXER_PRIOR_BYTES = 2.0, 500
 _CORRECTION_PRIOR, _CORRECTION_CELLS = 6.0, 2**16
 
@@ -234,7 +236,8 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
     sums = defaultdict(lambda: np.zeros(2 * _SLAB_CELLS, np.uint64))
     for batch in batches:
         for slab, value in zip(batch["slab"].to_pylist(), batch["counts"]):
-            bit_map, packed = np.split(np.frombuffer(value.as_buffer(), np.uint8), [_SLAB_CELLS // 4])
+            content = np.frombuffer(value.as_buffer(), np.uint8)
+            bit_map, packed = np.split(content, [2 * _SLAB_CELLS // 8])
             used = np.flatnonzero(np.unpackbits(bit_map).view(bool))
             sums[slab][used] += np.frombuffer(pa.decompress(packed, 8 * len(used), "zstd"), "<u8")
     return sums

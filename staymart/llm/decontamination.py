@@ -58,13 +58,13 @@ def find_contamination(
         hits = _occurrences(shingles, _rarest_shingles(share, shingles), with_misses=block == 0)
         found.append(stash(hits, "hits") if blocks > 1 else hits)
 
-    def distinct_elements(arrays: str) -> Column:
+    def united(arrays: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays)))).alias(arrays)
 
     judged = (
         union_all(found)
         .groupBy("doc_id", "digest", "n_words")
-        .agg(F.count_if("is_head").alias("rows"), *map(distinct_elements, ("hit_words", "item_ids")))
+        .agg(F.count_if("is_head").alias("rows"), united("hit_words"), united("item_ids"))
         .withColumn("n_hit", F.size("hit_words").cast("long"))
         .withColumn("contaminated", F.expr(f"n_hit > 0 AND {one_word_in} * n_hit >= n_words"))
         .withColumn("repeat", F.expr("explode(sequence(1, rows))"))
@@ -78,7 +78,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     """The documents, with all their columns, that `find_contamination` does not flag."""
     report = find_contamination(documents, benchmark, **options)
     flagged = report.where("contaminated").select("digest", "contaminated").distinct()
-    keyed = documents.select(whole_row(documents), "doc_id", text_digest("text").alias("digest"))
+    keyed = documents.select(whole_row(documents), text_digest("text"))
     return lookup(keyed, flagged, ["digest"]).where("contaminated IS NULL").select("row.*")
 
 
@@ -111,7 +111,7 @@ def _shingles(documents: DataFrame, widths: list[int]) -> DataFrame:
     Generated code passes `words` along by reference, so these rows are never copied or stored.
     """
     return (
-        documents.select("doc_id", text_digest("text").alias("digest"), _words())
+        documents.select("doc_id", text_digest("text"), _words())
         .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("at", F.expr("explode(sequence(-1, size(words) - 1))"))
         .withColumn("shingle", _shingle("words", "at"))

@@ -33,7 +33,7 @@ HINTS = {
     "content": "article content entry main post prose story text",
     "header": "header head logo masthead topbar",
     "footer": "colophon contentinfo copyright foot footer legal",
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination tags toolbar",
+    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination toolbar",
     "sidebar": "aside complementary popular rail recommended related side sidebar teaser widget",
     "sharing": "follow share sharing social",
     "form": "form login newsletter search signup subscribe",
@@ -121,7 +121,8 @@ class Forest:
 
         def add(kind: int, hint: int = 0, text: str = "") -> None:
             parent = blocks[-1] if blocks else len(nodes)
-            nodes.append([parent, len(blocks), kind, hint, min(link_chars, len(text)), len(nodes) + 1])
+            linked = min(link_chars, len(text))
+            nodes.append([parent, len(blocks), kind, hint, linked, len(nodes) + 1])
             texts.append(text)
 
         def end_run() -> None:

@@ -151,17 +151,19 @@ def node_features(forest: Forest) -> np.ndarray:
     set_aside = forest.within(hint > HINT["content"])
     setting = np.where(set_aside, 2, forest.within(hint == HINT["content"]))
 
-    # Two guesses at the article: where most prose lies, and the least that joins prose to a headline.
+    # Two guesses at the article: where most prose lies, and where prose first joins the headline.
     prose = own_prose * ~set_aside
     holder = np.where(blocks[parent] > 1, parent, parent[parent])
     densest = forest.best(np.bincount(holder, prose, len(forest)))
     headline = forest.best((kind == KIND["headline"]) * ~set_aside * chars)
-    story = forest.best((forest.below(headline) > 0) * (forest.below(prose) > 0) * (forest.depth + 1))
-    by_density, by_story, by_headline = (_place(forest, mark) for mark in (densest, story, headline))
+    joins_both = (forest.below(headline) > 0) & (forest.below(prose) > 0)
+    story = forest.best(joins_both * (forest.depth + 1))
+    by_density, by_story, by_headline = (_place(forest, at) for at in (densest, story, headline))
 
     # Comments and teasers are rows of small boxes that each open with a short line.
-    first_block = np.minimum.accumulate(np.where(is_text, np.arange(len(forest)), len(forest) - 1)[::-1])
-    opens_curtly = ((own_prose == 0) & (~in_heading | (forest.link_chars > 0)))[first_block[::-1]]
+    text_nodes = np.append(np.flatnonzero(is_text), 0)
+    first_block = text_nodes[np.cumsum(is_text) - is_text]
+    opens_curtly = ((own_prose == 0) & (~in_heading | (forest.link_chars > 0)))[first_block]
     is_card = opens_curtly & (blocks > 1) & (blocks < 9) & (forest.below(own_prose) > 0)
     is_card &= (kind != KIND["table"]) & (kind != KIND["list"]) & ~has_headline
     cards = np.bincount(parent[is_card], minlength=len(forest))

@@ -72,7 +72,8 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
 
 def to_hex(lanes: ColumnOrName) -> Column:
     """A fingerprint as text, with eight lower-case digits for each lane."""
-    digits = F.transform(as_column(lanes), lambda lane: F.hex(lane.cast("long") + 2**33).substr(2, 8))
+    unsigned = F.transform(as_column(lanes), lambda lane: F.pmod(lane, F.lit(2**32)))
+    digits = F.transform(unsigned, lambda lane: F.lpad(F.hex(lane), 8, "0"))
     return F.lower(F.array_join(digits, ""))
 
 

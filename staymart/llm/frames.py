@@ -24,7 +24,7 @@ def word_count(text: ColumnOrName) -> Column:
 
 def text_digest(text: ColumnOrName) -> Column:
     """Sixteen bytes that stand for a whole text in shuffles. Null counts as the empty text."""
-    return F.unhex(F.substring(F.sha2(or_empty(text), 256), 1, 32))
+    return F.unhex(F.substring(F.sha2(or_empty(text), 256), 1, 32)).alias("digest")
 
 
 def join_key(value: ColumnOrName) -> Column:

@@ -107,7 +107,8 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
         best, score = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
         if len(log_priors):
             counts, lettered = counts.astype(np.float32), np.diff(offsets) > 0
-            sums = [segment_sums(row.take(buckets) * counts, offsets, float) for row in shared.value]
+            terms = (row.take(buckets) * counts for row in shared.value)
+            sums = [segment_sums(of_language, offsets, float) for of_language in terms]
             # A character is in n-grams of every length, which would count its evidence each time.
             evidence = np.stack(sums, axis=1)[lettered] / _LONGEST_GRAM + log_priors
             best[lettered] = evidence.argmax(axis=1)
@@ -127,7 +128,7 @@ def keep_languages(
     min_score: float = 0.65,
     text: str = "text",
 ) -> DataFrame:
-    """The documents, unchanged, that are surely enough in one of `languages` (default: any known)."""
+    """The documents, unchanged, that are surely enough in one of `languages`, or in any known."""
     packed = documents.select(whole_row(documents), as_column(text).alias("text"))
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     judged = identify_language(packed, model)

@@ -23,7 +23,8 @@ _SEMANTIC_TAGS = {
 
 def layout_pages(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
     """`count` pages as `html` and main `text`, which depend only on the seed."""
-    compose = F.udf(lambda number: Layout(Random(f"{seed}:{number}")).page(), "html string, text string")
+    schema = "html string, text string"
+    compose = F.udf(lambda number: Layout(Random(f"{seed}:{number}")).page(), schema)
     return spark.range(count).select(compose("id").alias("page")).select("page.*")
 
 
@@ -47,7 +48,8 @@ class Layout:
         if not self._semantic and self._chance(0.2):
             columns = ["<table><tr>", *(_element("td", column) for column in columns), "</table>"]
         elif self._chance(0.5):
-            columns = [self._random.choice(["<div>", '<div class="has-sidebar">']), *columns, "</div>"]
+            opening = self._random.choice(["<div>", '<div class="has-sidebar">'])
+            columns = [opening, *columns, "</div>"]
         body = top + "".join(columns) + self._some(self._menu, self._footer, self._notice)
         if self._chance(0.3):
             body = _element(self._random.choice(["div", "div", "div", "form"]), body)
@@ -130,13 +132,15 @@ class Layout:
 
     def _sidebar(self) -> str:
         about = self._times(0, 2, lambda: self._loose(self._sentences(1, 5)))
-        return self._part("sidebar", self._heading() + about + self._links() + self._some(self._advert))
+        widgets = about + self._links() + self._some(self._advert)
+        return self._part("sidebar", self._heading() + widgets)
 
     def _teasers(self) -> str:
         tag = self._random.choice(["div", "li", "article" if self._semantic else "div"])
 
         def teaser() -> str:
-            return _element(tag, _element("h3", self._link()) + _element("p", self._sentences(1, 2)))
+            summary = _element("p", self._sentences(1, 2))
+            return _element(tag, _element("h3", self._link()) + summary)
 
         return self._part("sidebar", self._heading() + self._times(2, 5, teaser))
 
@@ -159,7 +163,8 @@ class Layout:
         return self._part("footer", line + self._some(self._links))
 
     def _part(self, purpose: str, inner: str, named: bool = False) -> str:
-        if self._semantic and purpose in _SEMANTIC_TAGS and (purpose == "content" or self._chance(0.8)):
+        has_tag = self._semantic and purpose in _SEMANTIC_TAGS
+        if has_tag and (purpose == "content" or self._chance(0.8)):
             return _element(_SEMANTIC_TAGS[purpose], inner)
         name = self._name(purpose) if named or self._chance(self._naming) else "x"
         return f'<div class="{name}">{inner}</div>'

@@ -168,13 +168,15 @@ def _histogram(draws: DataFrame, shift: int) -> DataFrame:
 
 
 def _boundary_buckets(searching: DataFrame, histogram: DataFrame) -> DataFrame:
-    """The bucket where each search's `missing` tokens run out, and the threshold once it is known."""
+    """The bucket where each search's `missing` tokens run out, and the threshold once known."""
     runs_out = F.expr(
         "s.key = h.key AND s.parent = h.parent AND missing > before AND missing <= before + tokens"
     )
-    threshold = """CASE WHEN missing = 0 THEN 0
-                        WHEN lowest = highest THEN lowest + int(2 * (missing - before) > tokens) END"""
+    threshold = """CASE
+        WHEN missing = 0 THEN 0
+        WHEN lowest = highest THEN lowest + int(2 * (missing - before) > tokens)
+    END AS threshold"""
     boundaries = searching.alias("s").join(histogram.alias("h"), runs_out, "left")
     return boundaries.selectExpr(
-        "plan", "s.key", "bucket AS parent", "missing - before AS missing", f"{threshold} AS threshold"
+        "plan", "s.key", "bucket AS parent", "missing - before AS missing", threshold
     )

@@ -57,7 +57,7 @@ def find_near_duplicates(
     if not 0 < similarity <= 1:
         raise ValueError(f"The similarity must be above 0 and at most 1, not {similarity}.")
     sketch = _sketch(shingle_words, OrderMinHash(sketch_size, picks))
-    rows = stash(documents.select("doc_id", text_digest("text").alias("digest"), sketch), "sketches")
+    rows = stash(documents.select("doc_id", text_digest("text"), sketch), "sketches")
     texts = rows.groupBy("digest").agg(F.expr("min(doc_id) doc_id"), F.expr("first(sketch) sketch"))
     texts = stash(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
 
@@ -75,8 +75,9 @@ def find_near_duplicates(
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """One document of each class, the one with the smallest id, with all its columns."""
     keys = [join_key("doc_id").alias("id"), "digest"]
-    leaders = find_near_duplicates(documents, **options).where("leads_class").select(keys).distinct()
-    keyed = documents.select(whole_row(documents), keys[0], text_digest("text").alias("digest"))
+    classes = find_near_duplicates(documents, **options)
+    leaders = classes.where("leads_class").select(keys).distinct()
+    keyed = documents.select(whole_row(documents), keys[0], text_digest("text"))
     one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
     distinct = keyed.groupBy("id", "digest").agg(one_row)
     return distinct.join(leaders, ["id", "digest"], "left_semi").select("row.*")
@@ -108,7 +109,7 @@ def _spokes(texts: DataFrame) -> DataFrame:
 
     The text that others were derived from agrees with more of them than they do with each other.
     """
-    entries = texts.select("node", F.crc32("digest").alias("lot"), F.explode("sketch").alias("bucket"))
+    entries = texts.selectExpr("node", "crc32(digest) AS lot", "explode(sketch) AS bucket")
     members = with_group_values(entries, "bucket", "node", "size > 1", size=(F.sum, F.lit(1)))
     company = F.sum(F.col("size") - 1).over(Window.partitionBy("node"))
     members = checkpoint(members.withColumn("company", company))
@@ -126,7 +127,7 @@ def _words_of(documents: DataFrame, texts: DataFrame, spokes: DataFrame) -> Data
     nodes = spokes.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     key = join_key("doc_id").alias("id")
     wanted = texts.join(nodes, "node").select(key, "digest", "node")
-    found = documents.select(key, text_digest("text").alias("digest"), "text")
+    found = documents.select(key, text_digest("text"), "text")
     found = found.join(wanted, ["id", "digest"])
     return found.select("node", map_texts(lambda: pack, "binary", "text").alias("words")).distinct()
 
@@ -148,7 +149,8 @@ def _classes(links: DataFrame) -> DataFrame:
     """Each linked `node` with the smallest that it can reach, as its `component`."""
     measured = measure(links)
     if measured.fits_one_task:
-        return checkpoint(measured.frame.coalesce(1).mapInArrow(_unite, "node long, component long"))
+        united = measured.frame.coalesce(1).mapInArrow(_unite, "node long, component long")
+        return checkpoint(united)
     return stash(connected_components(measured.frame), "classes")
 
 
@@ -207,7 +209,7 @@ def _prefix_candidates(texts: DataFrame, width: int, similarity: float) -> DataF
         .where(suffices(F.col("rest"), F.col("length")))
         .withColumn("probes", F.expr("component != largest.component"))
         .withColumn("salts", F.ceil(F.col("texts") / _TEXTS_PER_SALT))
-        .select("shingle", "salts", F.struct("node", "component", "length", "rest", "probes").alias("a"))
+        .selectExpr("shingle", "salts", "struct(node, component, length, rest, probes) AS a")
     )
 
     # Only texts outside a shingle's largest class probe it, so that class never meets itself.

@@ -88,7 +88,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, by a model that has not seen a quarter of the labels."""
     documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     unseen, text = held_out(4, 2), or_empty("text")
-    # The source and the language label are left out, so that a text scores alike wherever it is from.
+    # Source and language are left out, so that a text scores alike wherever it is from.
     metadata = {
         "size_class": F.length(F.bin(F.octet_length(text))),
         "ends_sentence": text.endswith("."),
@@ -129,7 +129,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     crawled = extraction.self_labelled(bounded_sample(pages, CRAWLED_TRAINING_PAGES, 0, "page_id"))
     labelled = stash(layouts.layout_pages(spark, LAYOUT_PAGES).union(crawled), "labelled")
     extracted = extraction.extract_text(pages, extraction.fit_extractor(labelled))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,7 +55,7 @@ def count_tokens(
 
     `fitting_chars` lists, for each of the `budgets`, the characters in the longest prefix that
     stays within it. With `keep_prefixes`, `prefix_tokens[i]` is the count for the first `i`
-    characters, from which `truncate` answers later budgets. A special string in a text is one token.
+    characters, from which `truncate` answers later budgets. A special string is one token.
 
     Null counts as the empty text, with 0 tokens. Texts of any length are counted whole. Each row
     is counted on its own, so repeats and empty tables need no care. Columns with the added names
@@ -216,7 +216,7 @@ class PrefixCounter:
         return known
 
     def _can_follow(self, left: int, right: int) -> bool:
-        """Undo the merges of both tokens, latest first, and see if one across them was due sooner."""
+        """Undo both tokens' merges, latest first, and see if one across them was due sooner."""
         due = inf
         while self._merged.get((left, right), inf) >= due:
             if left > right and left > 255:

@@ -23,7 +23,8 @@ def prose(seed: object, words: int, language: str = "en") -> str:
     """Sentences of invented words, with a line break now and then."""
     random = Random(f"{seed}")
     separators = [" "] * 16 + [", ", ". ", ". ", ".\n"]
-    spelled = ("".join(random.choices(SYLLABLES[language], k=random.randint(1, 4))) for _ in range(words))
+    lengths = (random.randint(1, 4) for _ in range(words))
+    spelled = ("".join(random.choices(SYLLABLES[language], k=length)) for length in lengths)
     return "".join(word + random.choice(separators) for word in spelled).strip()
 
 

@@ -1,8 +1,10 @@
 import re
 from random import Random
 
+import duckdb
 import pytest
 
+from staymart.llm import duckdb_sql, queries
 from staymart.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import (
     assert_clashing_columns_kept,
@@ -11,7 +13,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 ITEMS = "item_id long, text string"
 
@@ -55,6 +57,15 @@ def test_overlapping_windows_of_every_length_match_brute_force(spark, block_byte
     assert rows_of(found.drop("digest")) == brute_force(rows, items, window=5)
 
 
+def test_the_sample_corpus_matches_plain_sql(spark, sample_market):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{sample_market}/{name}.parquet").create_view(name)
+        expected = connection.sql(duckdb_sql.BENCHMARK_CONTAMINATION).to_arrow_table()
+    assert any(expected["contaminated"].to_pylist())
+    assert_same_rows(queries.benchmark_contamination(spark, sample_market), expected)
+
+
 def test_the_threshold_is_one_word_in_twenty(spark, either_plan):
     item = " ".join(f"q{n}" for n in range(13))
     rows = [(1, item + " x" * 247), (2, item + " x" * 248), (3, item.removesuffix(" q12"))]
@@ -64,7 +75,8 @@ def test_the_threshold_is_one_word_in_twenty(spark, either_plan):
 
 def test_odd_rows_and_items(spark):
     long_end = odd_rows()[-1][1][-200:]
-    items = [(9, prose(1, 20)), (9, long_end), (10, long_end), (None, prose(4, 15)), (2, None), (3, "?")]
+    items = [(9, prose(1, 20)), (9, long_end), (10, long_end), (None, prose(4, 15))]
+    items += [(2, None), (3, "?")]
     frame = with_clashing_columns(documents(spark, odd_rows()), "contaminated", "item_id", "at")
     benchmark = with_clashing_columns(spark.createDataFrame(items, ITEMS), "doc_id")
     found = find_contamination(frame, benchmark)
@@ -77,6 +89,7 @@ def test_odd_rows_and_items(spark):
 
 def test_empty_tables(spark):
     frame, no_items = documents(spark, odd_rows()), spark.createDataFrame([], ITEMS)
-    assert rows_of(find_contamination(frame, no_items).drop("digest")) == brute_force(odd_rows(), [])
+    found = find_contamination(frame, no_items)
+    assert rows_of(found.drop("digest")) == brute_force(odd_rows(), [])
     one_item = spark.createDataFrame([(1, "a b")], ITEMS)
     assert drop_contaminated(documents(spark, []), one_item).collect() == []

@@ -42,7 +42,8 @@ HAND_WRITTEN_PAGES = {
         <h1>{TITLE}</h1><div class="entry-content">{BODY}<div class="ad-slot">Sail away this summer
         with a tenth off every cabin.</div></div><form><p>Get our stories by mail.</p><input></form>
         </div><div class="comment-list"><div class="comment-body"><p>{REMARK}</p></div></div>
-        <div class="sidebar"><p>{REMARK}</p></div></div><div class="site-footer">Made here.</div>""",
+        <div class="sidebar"><p>{REMARK}</p></div></div>
+        <div class="site-footer">Made here.</div>""",
     "no names": f"""<div class="c1">{LINKS}</div><div class="c2"><div class="c3"><h1>{TITLE}</h1>
         {BODY}</div><div class="c4"><h3>3 replies</h3>
         {f"<div><b>reader</b> <span>two days ago</span><p>{REMARK}</p></div>" * 3}</div></div>
@@ -78,7 +79,9 @@ def test_parsing(page, blocks):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ p div li td h1 a svg script hidden !-- = ' & x".split() + [" "])))
+@given(
+    st.lists(st.sampled_from([*"<>='& x", *"</ p div li td h1 a svg script hidden !--".split()]))
+)
 def test_any_markup_gives_a_tree(fragments):
     forest = Forest(["".join(fragments), ""])
     assert (forest.end <= forest.end[forest.parent]).all() and len(forest.roots) == 2
@@ -126,13 +129,15 @@ def test_crawled_pages_give_their_articles(spark, sample_market):
 
 
 def test_only_plain_articles_label_themselves(spark):
-    pages = [f"{LINKS}<article><h1>{TITLE}</h1>{BODY}</article>", *HAND_WRITTEN_PAGES.values(), None]
+    plain = f"{LINKS}<article><h1>{TITLE}</h1>{BODY}</article>"
+    pages = [plain, *HAND_WRITTEN_PAGES.values(), None]
     labelled = self_labelled(spark.createDataFrame([(page,) for page in pages], "html string"))
     assert [row.text for row in labelled.collect()] == ["\n\n".join(ARTICLE)]
 
 
 def test_odd_pages_and_clashing_columns(spark, model):
-    long, deep = f"<article><h1>{TITLE}</h1>{BODY * 3000}", f"{'<div>' * 3000}<h1>{TITLE}</h1>{BODY}"
+    long = f"<article><h1>{TITLE}</h1>{BODY * 3000}"
+    deep = f"{'<div>' * 3000}<h1>{TITLE}</h1>{BODY}"
     pages = [None, "", f"<nav>{LINKS}</nav>", long, deep, deep]
     frame = spark.createDataFrame([(page,) for page in pages], "html string").coalesce(1)
     rows = extract_text(with_clashing_columns(frame, "text"), model).collect()

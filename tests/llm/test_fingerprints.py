@@ -51,7 +51,8 @@ def test_likeness_estimates_the_shared_paragraphs(spark):
 def test_odd_rows_alone_and_in_groups(spark):
     frame = with_clashing_columns(documents(spark, odd_rows()), "lane", "value", "key")
     frame = frame.withColumn("fingerprint", fingerprint("text"))
-    assert [row.fingerprint for row in frame.collect()] == [brute_force(row[1]) for row in odd_rows()]
+    expected = [brute_force(row[1]) for row in odd_rows()]
+    assert [row.fingerprint for row in frame.collect()] == expected
     assert dict(combine(frame, ["source"]).collect()) == {
         source: brute_force("\n".join(row[1] or "" for row in odd_rows() if row[3] == source))
         for source in ("web", "books", None)

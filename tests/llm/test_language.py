@@ -23,7 +23,8 @@ def model(spark):
 
 def test_held_out_documents_get_their_language(spark, sample_market):
     truth = read_table(spark, sample_market, "documents").select("doc_id", "lang")
-    rows = queries.language_id(spark, sample_market).where("held_out").join(truth, "doc_id").collect()
+    held_out = queries.language_id(spark, sample_market).where("held_out")
+    rows = held_out.join(truth, "doc_id").collect()
     assert len(rows) > 200
     assert sum(row.lang_pred == row.lang for row in rows) >= 0.98 * len(rows)
 

@@ -48,7 +48,7 @@ def test_probabilities_of_all_short_texts_stay_below_one(spark):
     strings = ["", *letters, *(a + b for a in "ab" for b in letters)]
     probabilities = dict(zip(strings, np.exp(-surprisals(Texts(pa.array(strings)), model))))
     assert 0.95 < sum(probabilities.values()) <= 1
-    assert [probabilities[text] for text in ("", "a", "b", "ab")] == pytest.approx([0.25] * 4, abs=0.02)
+    assert all(abs(probabilities[text] - 0.25) < 0.02 for text in ("", "a", "b", "ab"))
 
 
 def test_a_score_depends_on_no_other_text_and_no_partitioning(spark, model):
@@ -70,7 +70,8 @@ def test_context_mixing_on_odd_rows(spark):
 def test_a_model_of_no_texts_spends_eight_bits_on_a_byte(spark):
     nothing = documents(spark, [])
     model = fit_contexts(nothing, table_bits=16)
-    assert score_texts(documents(spark, [(1, "abc")]), model).first().bits_per_byte == pytest.approx(8)
+    scored = score_texts(documents(spark, [(1, "abc")]), model)
+    assert scored.first().bits_per_byte == pytest.approx(8)
     assert score_texts(nothing, model).collect() == []
 
 

@@ -61,7 +61,8 @@ def test_only_the_seed_changes_the_mix(spark):
 def test_named_weights_and_given_token_counts(spark):
     frame = documents(spark, ROWS).selectExpr("*", "10 AS n_tokens")
     mix = plan_mix(frame, named_weights({"B": 1, "b": 3}), [800 / len(ROWS)], size="n_tokens")
-    assert Counter(row.source for row in mix.apply(frame, mix.budgets[0]).collect()) == {"B": 200, "b": 600}
+    mixed = mix.apply(frame, mix.budgets[0]).collect()
+    assert Counter(row.source for row in mixed) == {"B": 200, "b": 600}
     with pytest.raises(ValueError, match="budgets"):
         mix.report(0.9)
 

@@ -33,7 +33,8 @@ def fresh(random: Random, count: int) -> list[int]:
 def edited(random: Random, items: list[int], edits: int, alphabet: int = 10**9) -> list[int]:
     items = list(items)
     for _ in range(edits):
-        at, (removed, added) = random.randint(0, len(items)), random.choice([(1, 1), (1, 0), (0, 1)])
+        at = random.randint(0, len(items))
+        removed, added = random.choice([(1, 1), (1, 0), (0, 1)])
         items[at : at + removed] = [random.randrange(alphabet)] * added
     return items
 
@@ -61,7 +62,8 @@ def test_banded_alignment_is_exact_within_its_band(monkeypatch, columns_at_once)
         alphabet = random.choice([2, 5, 1000])
         first = [random.randrange(alphabet) for _ in range(random.randint(0, 70))]
         second, band = edited(random, first, random.randint(0, 25), alphabet), random.randint(0, 25)
-        found, distance = banded_distance(np.array(first), np.array(second), band), edit_distance(first, second)
+        found = banded_distance(np.array(first), np.array(second), band)
+        distance = edit_distance(first, second)
         assert found == distance if distance <= band else found > band
 
 

@@ -18,7 +18,8 @@ LABELS = "doc_id long, quality int"
 
 def test_held_out_labels_are_predicted(spark, sample_market):
     labels = read_table(spark, sample_market, "labels")
-    rows = queries.quality_scores(spark, sample_market).where("held_out").join(labels, "doc_id").collect()
+    held_out = queries.quality_scores(spark, sample_market).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
     for label in (0, 1):
         predicted = [row.predicted for row in rows if row.quality == label]
         assert predicted.count(label) >= 0.9 * len(predicted) > 0
@@ -30,8 +31,8 @@ def test_the_linear_time_score_and_its_gradient_match_all_pairs(spark):
     model.weights[:] = random.normal(0, 0.3, model.weights.shape)
     rows = SparseRows(np.array([0, 6]), np.arange(6) * 11, random.random(6))
 
-    terms = [model.weights[:, feature] * value for feature, value in zip(rows.features, rows.values)]
-    expected = sum(term[0] for term in terms) + sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))
+    terms = (model.weights[:, rows.features] * rows.values).T
+    expected = terms[:, 0].sum() + sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))
     assert model.logits(rows)[0] == pytest.approx(expected)
 
     _, gradient = model.gradients(rows, np.zeros(1))

@@ -20,6 +20,7 @@ FRAGMENTS = [
     *(" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "\x00", "12", "½", "!", "...", "====", "́"),
     *("<|endoftext|>", "<|", "endoftext", "|>"),
 ]
+AWKWARD_TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def encoded_length(vocabulary):
 
 
 @settings(deadline=None, database=None, max_examples=600)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4))
+@given(st.lists(AWKWARD_TEXTS | st.text(), min_size=1, max_size=4))
 def test_every_prefix_counts_as_if_it_were_encoded_anew(counter, encoded_length, strings):
     counts, offsets = counter.count(texts_of(strings))
     for text, start, end in zip(strings, offsets, offsets[1:]):
