@@ -27,19 +27,21 @@ def lookup(
     *,
     how: str = "left",
     nulls_match: bool = False,
+    key_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Add the other columns of `table` to the `rows` that have its `keys` (`left` or `inner`).
 
     `table` has a row per key, and is measured first. Within the broadcast limit it is broadcast,
     and `rows` is not shuffled at all. Beyond it both sides are shuffled, with the hot keys of
     `rows` salted. They are sorted too only if a partition of the table would not fit in memory.
+    `key_rows` is a stored copy of the rows' key columns, which saves a scan to find the hot keys.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}.")
     measured = table if isinstance(table, Measured) else measure(table)
     if measured.fits_broadcast:
         return _join(rows, F.broadcast(measured.frame), keys, how, nulls_match)
-    salted_rows, copied_table = _salt_hot_keys(rows, measured.frame, keys)
+    salted_rows, copied_table = _salt_hot_keys(rows, measured.frame, keys, key_rows or rows)
     fits_tasks = measured.bytes <= _HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
     copied_table = copied_table.hint("shuffle_hash" if fits_tasks else "merge")
     return _join(salted_rows, copied_table, [*keys, "_salt"], how, nulls_match).drop("_salt")
@@ -57,24 +59,27 @@ class SideTable(NamedTuple):
     def added(self) -> list[str]:
         return [name for name in self.table.frame.columns if name not in self.keys]
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        return lookup(rows, self.table, self.keys, how=how, nulls_match=self.nulls_match)
+    def attach(self, rows: DataFrame, **options) -> DataFrame:
+        return lookup(rows, self.table, self.keys, nulls_match=self.nulls_match, **options)
 
 
-def lookup_all(rows: DataFrame, sides: Sequence[SideTable]) -> DataFrame:
+def lookup_all(
+    rows: DataFrame, sides: Sequence[SideTable], key_rows: DataFrame | None = None
+) -> DataFrame:
     """A left `lookup` in each table, with whole rows shuffled once at most.
 
     Where several tables are too large to broadcast, they are first brought together on the key
-    columns alone. Columns of `rows` that a table brings anew are replaced.
+    columns alone. Given a stored copy of those as `key_rows`, `rows` is read just once. Columns of
+    `rows` that a table brings anew are replaced.
     """
     added = [name for side in sides for name in side.added]
     rows = rows.drop(*added)
     joins = [side for side in sides if not side.table.fits_broadcast]
     if len(joins) > 1:
-        joins = [_combine(rows, joins)]
+        joins = [_combine(key_rows or rows, joins)]
     joined = rows
     for side in [*joins, *(side for side in sides if side.table.fits_broadcast)]:
-        joined = side.attach(joined)
+        joined = side.attach(joined, key_rows=key_rows)
     for side in sides:
         if side.otherwise is not None:
             joined = joined.fillna(side.otherwise, side.added)
@@ -83,7 +88,7 @@ def lookup_all(rows: DataFrame, sides: Sequence[SideTable]) -> DataFrame:
 
 def _combine(rows: DataFrame, sides: Sequence[SideTable]) -> SideTable:
     keys = list(dict.fromkeys(key for side in sides for key in side.keys))
-    hits = union_all(side.attach(rows.select(*keys), "inner") for side in sides)
+    hits = union_all(side.attach(rows.select(*keys), how="inner") for side in sides)
     values = (F.max(name).alias(name) for side in sides for name in side.added)
     return SideTable(measure(hits.groupBy(*keys).agg(*values)), keys, nulls_match=True)
 
@@ -100,14 +105,14 @@ def _join(
 
 
 def _salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], key_rows: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key's rows over salts in proportion to its share, and copy its table row."""
     pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
     slot = F.pmod(F.xxhash64(*typed_keys), F.lit(pieces * _SLOTS_PER_PIECE))
 
-    counts = checkpoint(rows.groupBy(slot.alias("_slot")).count())
+    counts = checkpoint(key_rows.groupBy(slot.alias("_slot")).count())
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     # Each of these slots holds more than 1/pieces of the rows, so there are fewer than `pieces`.
     hot = counts.select("_slot", F.ceil(share * pieces).alias("_salts")).where("_salts > 1")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymart.execution import checkpoint
 from staymart.functions.geo import valid_latitude, valid_longitude
 from staymart.functions.numeric import total
 from staymart.functions.parsing import (
@@ -79,7 +80,9 @@ def only_valid(validated: DataFrame) -> DataFrame:
     return validated.where("validation_flags = ''")
 
 
-def backfill_bathrooms(listings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def backfill_bathrooms(
+    listings: DataFrame, scope: Sequence[str] = (), key_rows: DataFrame | None = None
+) -> DataFrame:
     """Take `bathrooms` from `bathrooms_text`, but only in a dataset that has no count at all.
 
     Where the source did deliver counts, a gap is left as it is, so the two kinds never mix.
@@ -89,7 +92,7 @@ def backfill_bathrooms(listings: DataFrame, scope: Sequence[str] = ()) -> DataFr
     parsed = parse_bathrooms("bathrooms_text")
     if not has_columns(listings, "bathrooms"):
         return listings.withColumn("bathrooms", parsed)
-    counted = listings.where("bathrooms IS NOT NULL")
+    counted = (key_rows or listings).where("bathrooms IS NOT NULL")
     if scope:
         with_counts = counted.select(*scope, F.lit(True).alias("_has_counts")).distinct()
         listings = lookup(listings, with_counts, scope, nulls_match=True)
@@ -100,9 +103,17 @@ def backfill_bathrooms(listings: DataFrame, scope: Sequence[str] = ()) -> DataFr
     return listings.withColumn("bathrooms", bathrooms).drop("_has_counts")
 
 
-def clean_values(listings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def store_key_rows(listings: DataFrame, scope: Sequence[str], *more: str) -> DataFrame:
+    """The few standardized columns by which rows affect each other, computed once and stored."""
+    names = dict.fromkeys([*scope, "id", *ADVERT_KEY, "bathrooms", *more])
+    return checkpoint(standardize(listings.select(*present(listings, names))))
+
+
+def clean_values(
+    listings: DataFrame, scope: Sequence[str] = (), key_rows: DataFrame | None = None
+) -> DataFrame:
     """All of `clean` except the duplicate flags, which are the only part that shuffles."""
-    return validate(backfill_bathrooms(standardize(listings), scope))
+    return validate(backfill_bathrooms(standardize(listings), scope, key_rows))
 
 
 def duplicate_flags(listings: DataFrame, scope: Sequence[str] = ()) -> list[SideTable]:
@@ -113,8 +124,9 @@ def duplicate_flags(listings: DataFrame, scope: Sequence[str] = ()) -> list[Side
 
 def clean(listings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every listing, standardized, with its validation flags and two duplicate flags."""
-    values = clean_values(listings, scope)
-    cleaned = lookup_all(values, duplicate_flags(values, scope))
+    key_rows = store_key_rows(listings, scope)
+    values = clean_values(listings, scope, key_rows)
+    cleaned = lookup_all(values, duplicate_flags(key_rows, scope), key_rows)
     if has_columns(cleaned, "is_fuzzy_duplicate"):
         return cleaned
     return cleaned.withColumn("is_fuzzy_duplicate", F.lit(False))

@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.execution import concurrently, measure
+from staymart.execution import checkpoint, concurrently, measure
 from staymart.functions.numeric import clip, round_half_even
 from staymart.functions.parsing import parse_date
 from staymart.operators.columns import has_columns, require_columns
 from staymart.operators.lookup import SideTable, lookup_all
 from staymart.operators.quantiles import median, ranked_values
-from staymart.plans.cleaning import clean_values, duplicate_flags
+from staymart.plans.cleaning import clean_values, duplicate_flags, store_key_rows
 
 AREA = "neighbourhood_cleansed"
 # The listing columns without which there is no enriched table and no star schema.
@@ -83,9 +83,11 @@ def _side_tables(cleaned: DataFrame, reviews: DataFrame, scope: Sequence[str]) -
     )
 
 
-def _attach(listings: DataFrame, sides: list[SideTable], scrape_date: date | Column) -> DataFrame:
+def _attach(
+    listings: DataFrame, key_rows: DataFrame, sides: list[SideTable], scrape_date: date | Column
+) -> DataFrame:
     """The last of the `sides` holds the area statistics, which follow the derived fields."""
-    enriched = derive_fields(lookup_all(listings, sides), scrape_date)
+    enriched = derive_fields(lookup_all(listings, sides, key_rows), scrape_date)
     return enriched.selectExpr(f"* EXCEPT ({', '.join(sides[-1].added)})", *sides[-1].added)
 
 
@@ -94,7 +96,8 @@ def enrich(
 ) -> DataFrame:
     """One row per cleaned listing. Without reviews, or without an area, those columns are null."""
     require_columns(cleaned, REQUIRED_COLUMNS)
-    return _attach(cleaned, _side_tables(cleaned, reviews, scope), scrape_date)
+    key_rows = checkpoint(cleaned.select(*dict.fromkeys([*scope, *REQUIRED_COLUMNS])))
+    return _attach(cleaned, key_rows, _side_tables(key_rows, reviews, scope), scrape_date)
 
 
 def clean_and_enrich(
@@ -102,13 +105,17 @@ def clean_and_enrich(
 ) -> DataFrame:
     """The same as `enrich(clean(listings), ...)`, for runs that don't store the cleaned table.
 
-    All aggregates read a few raw columns, side by side. The whole rows are then read once, and
-    shuffled once at most.
+    The listings are read twice. The first scan stores a few columns, from which all aggregates and
+    hot keys are taken. The second reads the whole rows, which are shuffled once at most.
     """
     require_columns(listings, REQUIRED_COLUMNS)
-    values = clean_values(listings, scope)
-    flags, others = concurrently(
+    key_rows = store_key_rows(listings, scope, *REQUIRED_COLUMNS)
+    values, flags, others = concurrently(
         listings.sparkSession,
-        [partial(duplicate_flags, values, scope), partial(_side_tables, values, reviews, scope)],
+        [
+            partial(clean_values, listings, scope, key_rows),
+            partial(duplicate_flags, key_rows, scope),
+            partial(_side_tables, key_rows, reviews, scope),
+        ],
     )
-    return _attach(values, [*flags, *others], scrape_date)
+    return _attach(values, key_rows, [*flags, *others], scrape_date)
