@@ -92,14 +92,19 @@ def highest_first(value: str, tie_breaker: str) -> list[Column]:
     return [F.desc_nulls_last(value), F.asc_nulls_last(tie_breaker)]
 
 
-def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The `order` columns of each key's first row when sorted by them, nulls last.
+def first_per_key(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """The `order` columns of each key's first row when sorted by them, nulls last, plus aggregates.
 
     This is an aggregate and not a window, so a hot key is reduced before the shuffle.
     """
     fields = ", ".join(f"{name} IS NULL AS _{name}_is_null, {name}" for name in order)
-    first = frame.groupBy(*keys).agg(F.expr(f"min(struct({fields})) AS _first"))
-    return first.selectExpr(*keys, *(f"_first.{name}" for name in order))
+    first = frame.groupBy(*keys).agg(
+        F.expr(f"min(struct({fields})) AS _first"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+    return first.selectExpr(*keys, *(f"_first.{name}" for name in order), *aggregates)
 
 
 def latest_per_key(

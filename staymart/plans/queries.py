@@ -88,10 +88,9 @@ def _with_area_statistics(listings: DataFrame) -> DataFrame:
     return lookup(listings, enrichment.area_statistics(listings), [AREA])
 
 
-def _star(spark: SparkSession, folder: str, area_statistics: bool = False) -> star.Star:
-    """A star schema without the enrichment that the reports don't read."""
-    listings = cleaning.clean_values(_listings(spark, folder))
-    return star.build_star(_with_area_statistics(listings) if area_statistics else listings)
+def _star(spark: SparkSession, folder: str, dimension: str) -> star.Star:
+    """The fact table and the one dimension that a report reads, without any enrichment."""
+    return star.build_star(cleaning.clean_values(_listings(spark, folder)), [dimension])
 
 
 def _load(stages: Stages, folder: str, table: str, scrape_date: date) -> Warehouse:
@@ -274,22 +273,23 @@ def fact_listing(
 
 def avg_price_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
     """Report the ten areas with the highest mean price."""
-    return reports.dearest_areas(_star(spark, folder, area_statistics=True))
+    return reports.dearest_areas(_star(spark, folder, "dim_neighbourhood"))
 
 
 def superhost_price_premium(spark: SparkSession, folder: str) -> DataFrame:
     """Report the mean price and number of listings by the host's superhost status."""
-    return reports.superhost_price_premium(_star(spark, folder))
+    return reports.superhost_price_premium(_star(spark, folder, "dim_host"))
 
 
 def room_type_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Report the number of listings and mean price by room type."""
-    return reports.room_type_distribution(_star(spark, folder))
+    return reports.room_type_distribution(_star(spark, folder, "dim_room_type"))
 
 
 def star_market_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Report the supply and price of valid listings by area, room type and host status."""
-    return reports.market_summary(_star(spark, folder, area_statistics=True))
+    listings = _with_area_statistics(cleaning.clean_values(_listings(spark, folder)))
+    return reports.market_summary(star.build_star(listings))
 
 
 def star_schema_load(

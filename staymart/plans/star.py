@@ -4,14 +4,15 @@ Where the rows of one host or area disagree, the listing with the smallest id de
 ids follow the same order, so they depend on the data alone and a rerun gives the same ids.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.execution import Measured, concurrently, measure
-from staymart.operators.columns import present
+from staymart.operators.columns import has_columns, present
 from staymart.operators.lookup import lookup
 from staymart.operators.ordering import first_per_key, nulls_last, number_rows
 from staymart.plans.enrichment import AREA
@@ -54,9 +55,11 @@ FACT_COLUMNS = (
 
 
 class Star(NamedTuple):
-    dim_host: DataFrame
-    dim_neighbourhood: DataFrame
-    dim_room_type: DataFrame
+    """A dimension is None only if `build_star` was told to leave it out."""
+
+    dim_host: DataFrame | None
+    dim_neighbourhood: DataFrame | None
+    dim_room_type: DataFrame | None
     fact_listing: DataFrame
 
 
@@ -66,8 +69,13 @@ def dim_host(enriched: DataFrame) -> DataFrame:
 
 
 def dim_neighbourhood(enriched: DataFrame) -> DataFrame:
-    """One row per area, null included, with its district and statistics."""
-    firsts = first_per_key(enriched, [AREA], ["id", *present(enriched, AREA_COLUMNS)])
+    """One row per area, null included, with its district and statistics.
+
+    Listings that were only cleaned have no statistics. Their count is then taken on the way.
+    """
+    counts = {"nbhd_listing_count": F.when(F.isnotnull(AREA), F.count("*"))}
+    missing = {} if has_columns(enriched, *counts) else counts
+    firsts = first_per_key(enriched, [AREA], ["id", *present(enriched, AREA_COLUMNS)], **missing)
     return _with_surrogate_id(firsts, [AREA], "neighbourhood_id")
 
 
@@ -83,23 +91,31 @@ def _with_surrogate_id(firsts: DataFrame, keys: Sequence[str], name: str) -> Dat
 
 
 def fact_listing(
-    enriched: DataFrame, areas: DataFrame | Measured, room_types: DataFrame | Measured
+    enriched: DataFrame, areas: DataFrame | Measured | None, room_types: DataFrame | Measured | None
 ) -> DataFrame:
-    """One row per listing. Null matches null in the lookups, so every row gets both ids."""
+    """One row per listing. Null matches null, so every row gets the id of each dimension given."""
     rows = enriched.select(*present(enriched, ("id", AREA, *ROOM_COLUMNS, *FACT_COLUMNS)))
-    if room_keys := present(rows, ROOM_COLUMNS):
+    if room_types and (room_keys := present(rows, ROOM_COLUMNS)):
         rows = lookup(rows, room_types, room_keys, nulls_match=True)
-    else:
+    elif room_types:
         rows = rows.withColumn("room_type_id", F.expr("1L"))
-    rows = lookup(rows, areas, [AREA], nulls_match=True)
+    if areas:
+        rows = lookup(rows, areas, [AREA], nulls_match=True)
     return rows.selectExpr("id AS listing_id", *present(rows, FACT_COLUMNS))
 
 
-def build_star(enriched: DataFrame) -> Star:
-    """All four tables, for reports that need no stored warehouse."""
+def build_star(enriched: DataFrame, dimensions: Collection[str] = Star._fields) -> Star:
+    """The fact table and the named dimensions, for reports that need no stored warehouse."""
+
+    def stored(dimension) -> Measured | None:
+        return measure(dimension(enriched)) if dimension.__name__ in dimensions else None
+
     areas, room_types = concurrently(
-        enriched.sparkSession,
-        [lambda: measure(dim_neighbourhood(enriched)), lambda: measure(dim_room_type(enriched))],
+        enriched.sparkSession, [partial(stored, dim_neighbourhood), partial(stored, dim_room_type)]
+    )
+    return Star(
+        dim_host(enriched) if "dim_host" in dimensions else None,
+        areas and areas.frame,
+        room_types and room_types.frame,
+        fact_listing(enriched, areas, room_types),
     )
-    facts = fact_listing(enriched, areas, room_types)
-    return Star(dim_host(enriched), areas.frame, room_types.frame, facts)

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from staymart.catalogue import QUERIES
+from staymart.operators.profiling import profile
+from staymart.plans.cleaning import clean
 from staymart.plans.enrichment import clean_and_enrich
 from staymart.plans.queries import DEFAULT_SCRAPE_DATE
 from staymart.sources.tables import read_tables
@@ -46,3 +49,44 @@ def test_enrichment_shuffles_listings_once_at_most(spark, sample_market, limits,
         plan = plan_of(clean_and_enrich(listings, reviews, DEFAULT_SCRAPE_DATE))
     assert len(re.findall("ShuffledHashJoin|SortMergeJoin", plan)) == shuffled_joins
     assert not re.search("Cartesian|NestedLoop|Python|Window", plan)
+
+
+@pytest.mark.parametrize("stage", ["clean", "enrich"])
+def test_the_raw_listings_are_scanned_twice(spark, sample_market, either_plan, stage):
+    listings, reviews = read_tables(spark, sample_market, "listings_detailed", "reviews")
+    rows_read = spark.sparkContext.accumulator(0)
+    note_row = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    watched = listings.where(note_row())
+    if stage == "clean":
+        result = clean(watched)
+    else:
+        result = clean_and_enrich(watched, reviews, DEFAULT_SCRAPE_DATE)
+    result.write.format("noop").mode("append").save()
+    assert rows_read.value == 2 * listings.count()
+
+
+def test_the_quality_report_reads_and_hashes_each_cell_once(spark, sample_market):
+    (reviews,) = read_tables(spark, sample_market, "reviews")
+    plan = plan_of(profile({"reviews": reviews}))
+    assert plan.count("FileScan") == plan.count("sha2(cast(comments") == 1
+    assert not re.search("Exchange.*comments", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "surrogate_ids"),
+    [
+        ("superhost_price_premium", set()),
+        ("room_type_distribution", {"room_type_id"}),
+        ("avg_price_by_neighbourhood", {"neighbourhood_id"}),
+    ],
+)
+def test_a_report_builds_only_its_own_dimension(
+    spark, sample_market, monkeypatch, name, surrogate_ids
+):
+    frames, frame_type = [], type(spark.range(0))
+    store = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: frames.append(rows) or store(rows))
+    report = QUERIES[name](spark, sample_market)
+    plans = "".join(map(plan_of, [report, *frames]))
+    assert set(re.findall("room_type_id|neighbourhood_id", plans)) == surrogate_ids
+    assert "median" not in plans and "Join" in plans
