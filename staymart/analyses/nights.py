@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.numeric import percent
 from staymart.functions.parsing import parse_money
+from staymart.operators.profiling import describe
 from staymart.operators.quantiles import mean, median, ranked_values
 from staymart.sources.exports import parse_calendar
 
@@ -28,6 +29,11 @@ def coverage(calendar: DataFrame) -> DataFrame:
     )
 
 
+def describe_calendar(calendar: DataFrame) -> DataFrame:
+    """The count, spread and exact quartiles of the calendar's prices and stay limits."""
+    return describe(parse_calendar(calendar).drop("listing_id"))
+
+
 def occupancy_and_revenue(calendar: DataFrame) -> DataFrame:
     """Each listing's share of unavailable nights, and what those nights are priced at in total.
 

@@ -167,6 +167,11 @@ def calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return nights.coverage(_calendar(spark, folder))
 
 
+def calendar_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the spread and exact quartiles of the calendar's prices and stay limits."""
+    return nights.describe_calendar(_calendar(spark, folder))
+
+
 def calendar_occupancy_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate each listing's occupancy and revenue from its calendar."""
     return nights.occupancy_and_revenue(_calendar(spark, folder))

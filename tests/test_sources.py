@@ -76,7 +76,7 @@ def test_each_file_binds_its_own_header_and_line_ending(spark, tmp_path):
 def read_text(request, spark, tmp_path):
     def read(text: str):
         file = tmp_path / ("a.csv" if request.param == "plain" else "a.csv.gz")
-        file.write_bytes(text.encode() if request.param == "plain" else gzip.compress(text.encode()))
+        file.write_bytes(gzip.compress(text.encode()) if file.suffix == ".gz" else text.encode())
         return read_csv(spark, str(file), SCHEMA)
 
     return read
@@ -99,7 +99,9 @@ def test_a_header_may_be_long_and_start_late(spark, read_text):
     assert (table.columns, rows_of(table)) == (["id", long_name, "price"], [(1, '5" tv', 2.5)])
 
 
-@pytest.mark.parametrize(("record", "fault"), [('1,"open\n2,b', "not closed"), ("1,a,b", "more values")])
+@pytest.mark.parametrize(
+    ("record", "fault"), [('1,"open\n2,b', "not closed"), ("1,a,b", "more values")]
+)
 def test_what_cannot_be_read_is_an_error(read_text, record, fault):
     with pytest.raises(Exception, match=fault):
         read_text(f"id,name\n{record}\n").collect()
