@@ -135,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--tables", required=True, help="a folder of <table>.parquet")
     query.add_argument("--scrape-date", type=date.fromisoformat, help="the day that ages run to")
-    query.add_argument("--model", help="for scoring: the output folder of a price_model_run")
+    query.add_argument("--model", help="the output folder of a price_model_run, to save a fit")
     shows_result(query)
 
     cities = command("cities", _cities)

@@ -7,7 +7,8 @@ the row, and other splits weight both branches by their training rows (Lundberg,
 A leaf adds to that worth its value times one factor per feature: for a feature in the set, whether
 the row lies in the leaf's interval; for any other, the share of training rows that its splits let
 through. So a leaf's Shapley values depend only on which intervals a row lies in, and are tabulated
-for each such pattern. Explaining a row is then one table lookup per leaf.
+for each such pattern. Explaining a row is then one table lookup per leaf. Only the features on a
+leaf's own path matter to it, so the table's size follows from the number and depth of the trees.
 """
 
 from typing import NamedTuple
@@ -23,10 +24,6 @@ from staymart.operators.lookup import lookup
 from staymart.operators.ordering import highest_first, top_rows
 from staymart.storage import scratch_folder
 
-# The table has 2^features entries per leaf and feature, and every executor gets a copy.
-_MAX_TABLE_BYTES = 256 * 2**20
-_LEAVES_AT_ONCE = 16
-
 
 class Leaves(NamedTuple):
     """Per leaf its weighted value, and per leaf and feature its interval and its share."""
@@ -41,6 +38,13 @@ class Leaves(NamedTuple):
         """The worth of no feature, which is the mean prediction for the training rows."""
         return float(self.value @ self.share.prod(axis=1))
 
+    @property
+    def path_features(self) -> np.ndarray:
+        """The features that each leaf's path tests, filled up with others to an equal number."""
+        untested = np.isinf(self.above) & np.isinf(self.at_most)
+        most = (~untested).sum(axis=1).max(initial=1)
+        return np.sort(np.argsort(untested, axis=1, kind="stable")[:, :most], axis=1)
+
 
 def read_leaves(spark: SparkSession, model: TreeModel) -> Leaves:
     """The leaves of all trees: at most 2^depth per tree, however many rows they were fitted on.
@@ -77,16 +81,14 @@ def read_leaves(spark: SparkSession, model: TreeModel) -> Leaves:
 
 
 def shapley_table(leaves: Leaves) -> np.ndarray:
-    """The Shapley values by leaf, pattern and feature. Bit f of a pattern: in the interval of f.
+    """The Shapley values by leaf, pattern and path feature. Bit f of a pattern: in interval f.
 
     A Shapley value is the mean marginal worth when each other feature joins with probability t,
     integrated over t (Owen, 1972). That is a polynomial, which Gauss's rule integrates exactly.
     """
-    count, width = leaves.share.shape
-    if 8 * count * width * 2**width > _MAX_TABLE_BYTES:
-        raise ValueError(f"{count} leaves over {width} features are too many to tabulate.")
+    share = np.take_along_axis(leaves.share, leaves.path_features, axis=1)[:, None, :]
+    width = share.shape[2]
     inside = (np.arange(2**width)[:, None] >> np.arange(width)) & 1
-    share = leaves.share[:, None, :]
     others = 0
     for node, weight in zip(*np.polynomial.legendre.leggauss((width + 1) // 2)):
         factors = share + (node + 1) / 2 * (inside - share)
@@ -98,21 +100,24 @@ def _explain_distinct(rows: DataFrame, model: TreeModel) -> DataFrame:
     """Each distinct combination of features, with its `rows`, `base_value` and Shapley values."""
     spark = rows.sparkSession
     leaves = read_leaves(spark, model)
-    shared = spark.sparkContext.broadcast((leaves.above, leaves.at_most, shapley_table(leaves)))
+    lookups = leaves.above, leaves.at_most, leaves.path_features, shapley_table(leaves)
+    shared = spark.sparkContext.broadcast(lookups)
     names = [f"phi_{feature}" for feature in model.features]
 
     # Self-contained, so that executors need not have this package installed.
     @F.pandas_udf(", ".join(f"{name} double" for name in names))
     def shapley_values(features: pd.DataFrame) -> pd.DataFrame:
-        above, at_most, table = shared.value
-        patterns = np.zeros((len(features), len(table)), np.uint16)
-        for bit, column in enumerate(features.to_numpy(float).T):
-            values, places = np.unique(column, return_inverse=True)
-            inside = (values[:, None] > above[:, bit]) & (values[:, None] <= at_most[:, bit])
-            patterns |= (inside.astype(np.uint16) << bit)[places]
+        above, at_most, paths, table = shared.value
+        patterns = np.zeros((len(features), len(table)), np.min_scalar_type(table.shape[1] - 1))
+        for feature, column in enumerate(features.to_numpy(float).T):
+            bits = ((paths == feature) @ 2 ** np.arange(paths.shape[1])).astype(patterns.dtype)
+            values, places = np.unique(column[:, None], return_inverse=True, axis=0)
+            inside = (values > above[:, feature]) & (values <= at_most[:, feature])
+            patterns |= (inside * bits)[places.ravel()]
         totals = np.zeros(features.shape)
-        for by_pattern, pattern in zip(table, patterns.T):
-            totals += by_pattern.take(pattern, axis=0)
+        for path in np.unique(paths, axis=0):
+            alike = np.flatnonzero((paths == path).all(axis=1))
+            totals[:, path] += sum(table[leaf].take(patterns[:, leaf], axis=0) for leaf in alike)
         return pd.DataFrame(totals, columns=names)
 
     return (

@@ -41,6 +41,12 @@ class PriceModel:
         self.trees.ensemble.write().overwrite().save(f"{folder}/boosted_trees")
         write_table(self.room_codes, folder, "room_codes")
 
+    def training_rows(self, listings: DataFrame) -> DataFrame:
+        """The listings' training table in this model's codes, less room types that it never saw."""
+        rows = training_set(listings, carry=["room_type"]).rows
+        coded = lookup(rows.drop("room_type_enc"), self.room_codes, ["room_type"], how="inner")
+        return coded.select(*rows.drop("room_type").columns)
+
     def suggest_prices(self, listings: DataFrame) -> DataFrame:
         """Add `scorable` and `prediction`. A gap or an unseen room type gives no prediction."""
         complete = " AND ".join(f"{feature} IS NOT NULL" for feature in self.trees.features)

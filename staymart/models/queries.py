@@ -11,7 +11,7 @@ from staymart.models.evaluation import cross_validate
 from staymart.models.features import MEASURES, assign_folds, summarize_target, training_set
 from staymart.models.linear import fit_linear
 from staymart.models.pricing import PriceModel, run_price_models
-from staymart.models.trees import fit_boosted, fit_forest
+from staymart.models.trees import TreeModel, fit_boosted, fit_forest
 from staymart.sources.tables import read_table
 from staymart.storage import scratch_folder
 
@@ -67,16 +67,30 @@ def cross_validation_scores(spark: SparkSession, folder: str) -> DataFrame:
     return cross_validate(assign_folds(_training_rows(spark, folder)))
 
 
-def price_attributions(spark: SparkSession, folder: str) -> DataFrame:
-    """Explain every prediction of the boosted model by the Shapley values of its features."""
-    rows = _training_rows(spark, folder)
-    return attribution.attributions(rows, fit_boosted(rows))
+def _rows_and_trees(
+    spark: SparkSession, folder: str, model: str | None
+) -> tuple[DataFrame, TreeModel]:
+    if model is None:
+        rows = _training_rows(spark, folder)
+        return rows, fit_boosted(rows)
+    stored = PriceModel.load(spark, model)
+    return stored.training_rows(_listings(spark, folder)), stored.trees
 
 
-def attribution_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the boosted model's features by their mean absolute Shapley value."""
-    rows = _training_rows(spark, folder)
-    return attribution.importance(rows, fit_boosted(rows))
+def price_attributions(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Explain every prediction of the boosted model by the Shapley values of its features.
+
+    `model` is the output folder of an earlier `price_model_run`. Without it, a model is fitted.
+    """
+    return attribution.attributions(*_rows_and_trees(spark, folder, model))
+
+
+def attribution_importance(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Rank the boosted model's features by their mean absolute Shapley value.
+
+    `model` is the output folder of an earlier `price_model_run`. Without it, a model is fitted.
+    """
+    return attribution.importance(*_rows_and_trees(spark, folder, model))
 
 
 def price_model_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

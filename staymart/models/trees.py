@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.execution import checkpoint, measure
+from staymart.functions.numeric import clip
 from staymart.models.features import FEATURES, SEED
 from staymart.operators.sampling import with_draw
 
@@ -22,8 +24,8 @@ from staymart.operators.sampling import with_draw
 # few enough to stay cached.
 _MIN_TASK_ROWS = 4_000
 _MAX_TASK_ROWS = 500_000
-# MLlib's resample of fewer rows can be empty, and a tree without rows predicts 0.
-_MIN_RESAMPLED_ROWS = 20
+# MLlib seeds its sampling per task, so the number of tasks must not follow the size of the cluster.
+_USUAL_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -40,14 +42,27 @@ class TreeModel:
         return self.ensemble.transform(_vectors(rows, self.features)).drop("features")
 
 
+@dataclass(frozen=True)
+class ForestModel(TreeModel):
+    """The mean over the trees whose resample held a row. MLlib lets the others predict 0."""
+
+    grown_share: float
+    price_range: tuple[float, float]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        # A mean of training prices lies in their range. Clipping only takes back rounding errors.
+        mean = clip(F.col("prediction") / self.grown_share, *self.price_range)
+        return super().predict(rows).withColumn("prediction", mean)
+
+
 def _vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
 def _lay_out(rows: DataFrame, n_rows: int, features: Sequence[str], *key: str) -> DataFrame:
     """Store feature vectors arranged by a unique `key`, so that a fit ignores the input's order."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(n_rows / _MIN_TASK_ROWS)), math.ceil(n_rows / _MAX_TASK_ROWS))
+    tasks = min(_USUAL_TASKS, math.ceil(n_rows / _MIN_TASK_ROWS))
+    tasks = max(tasks, math.ceil(n_rows / _MAX_TASK_ROWS))
     arranged = rows.repartition(tasks, *key).sortWithinPartitions(*key)
     return checkpoint(_vectors(arranged, features).drop(*features))
 
@@ -57,22 +72,28 @@ def fit_forest(
     features: Sequence[str] = FEATURES,
     trees: int = 100,
     depth: int = 8,
+    bins: int = 32,
     seed: int = SEED,
 ) -> TreeModel:
-    """Average trees that each learn `price` from a resample of the rows, with all features."""
+    """Average trees that each learn `price` from a resample of the rows, with all features.
+
+    A feature is split at up to `bins` of its quantiles. All trees grow at once, so the memory and
+    the shuffle of each pass grow with `trees` times `bins`.
+    """
     drawn = measure(with_draw(rows.select(*features, "price"), seed))
     if not drawn.rows:
         return TreeModel(features, None)
+    # The draw tells identical rows apart, so that they don't all go to one task.
+    training = _lay_out(drawn.frame, drawn.rows, features, "draw")
+    price_range = tuple(training.agg(F.min("price"), F.max("price")).first())
     forest = RandomForestRegressor(
-        labelCol="price",
-        numTrees=trees,
-        maxDepth=depth,
-        featureSubsetStrategy="all",
-        bootstrap=drawn.rows >= _MIN_RESAMPLED_ROWS,
-        seed=seed,
+        labelCol="price", numTrees=trees, maxDepth=depth, maxBins=bins, featureSubsetStrategy="all"
     )
-    # The draw tells identical rows apart, so that they don't all go to one task.
-    return TreeModel(features, forest.fit(_lay_out(drawn.frame, drawn.rows, features, "draw")))
+    for attempt in count():
+        ensemble = forest.setSeed(seed + attempt).fit(training)
+        roots = (tree.rootNode() for tree in ensemble._java_obj.trees())
+        if grown := sum(root.impurityStats().count() > 0 for root in roots):
+            return ForestModel(features, ensemble, grown / trees, price_range)
 
 
 def fit_boosted(
@@ -81,7 +102,8 @@ def fit_boosted(
     trees: int = 100,
     depth: int = 6,
     learning_rate: float = 0.3,
-    min_leaf_rows: int = 20,
+    bins: int = 256,
+    min_leaf_rows: int = 1,
     seed: int = SEED,
 ) -> TreeModel:
     """Add up trees that each learn what the earlier ones left unexplained of `price`.
@@ -89,7 +111,9 @@ def fit_boosted(
     Under squared error, rows with equal features act like one row with their mean price and their
     number as its weight. Merging them first gives the same trees, and the passes over the data,
     one per tree and level, then grow with the distinct features and not with the listings.
-    MLlib has no penalty on leaf values, so `min_leaf_rows` is what keeps it from learning noise.
+
+    A feature is split at up to `bins` of its quantiles. Raising `min_leaf_rows` makes the model
+    learn less noise, but then it cannot price a group of fewer listings on its own.
     """
     merged = checkpoint(
         rows.groupBy(*features).agg(F.avg("price").alias("price"), F.count("*").alias("weight"))
@@ -102,10 +126,10 @@ def fit_boosted(
         weightCol="weight",
         maxIter=trees,
         maxDepth=depth,
+        maxBins=bins,
         # MLlib fits each tree to twice the residual.
         stepSize=learning_rate / 2,
-        # On a tiny table a tenth of the rows is enough for a leaf.
-        minWeightFractionPerNode=min((min_leaf_rows - 0.5) / n_rows, 0.1),
+        minWeightFractionPerNode=(min_leaf_rows - 0.5) / n_rows if min_leaf_rows > 1 else 0.0,
         seed=seed,
     )
     return TreeModel(features, booster.fit(_lay_out(merged, n_merged, features, *features)))

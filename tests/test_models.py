@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from staymart.execution import checkpoint
@@ -104,13 +105,58 @@ def test_each_fold_is_scored_by_a_model_that_never_saw_it(folded):
     assert_same_rows(cross_validate(folded, {"linear": fit_linear}), expected)
 
 
-@pytest.mark.parametrize("fit", [fit_forest, fit_boosted])
+@pytest.mark.parametrize("fit", [fit_forest, partial(fit_boosted, bins=32, min_leaf_rows=20)])
 def test_full_sized_trees_hold_up_against_least_squares_on_held_out_rows(folded, fit):
     _, baseline, _, _ = score_held_out(folded, 0, fit_linear)
     _, mae, rmse, r2 = score_held_out(folded, 0, fit)
     assert mae <= 1.05 * baseline and mae <= rmse and r2 > 0.4
 
 
+def test_boosting_with_leaves_of_any_size_stays_near_least_squares_on_held_out_rows(folded):
+    _, baseline, _, _ = score_held_out(folded, 0, fit_linear)
+    assert score_held_out(folded, 0, fit_boosted)[1] <= 1.25 * baseline
+
+
+def test_boosting_fits_a_small_dear_group_at_least_as_well_as_least_squares(spark):
+    rows = spark.range(1200).selectExpr(
+        "if(id < 18, 12, 2) AS accommodates",
+        "if(id < 18, 6, 1) AS bedrooms",
+        *(f"pmod(hash(id, '{name}'), 30) AS {name}" for name in FEATURES[2:]),
+        "if(id < 18, 9000D, 800 + pmod(hash(id), 401)) AS price",
+    )
+    boosted, linear = (
+        fit(rows).predict(rows).selectExpr("avg(pow(prediction - price, 2))").first()[0]
+        for fit in (fit_boosted, fit_linear)
+    )
+    assert boosted <= linear
+
+
+def test_more_bins_allow_finer_splits(spark):
+    rows = spark.range(200).selectExpr("id AS x", "if(id < 3, 9D, 1D) AS price")
+    errors = [
+        fit_boosted(rows, "x", 1, bins=bins).predict(rows).where("prediction != price").count()
+        for bins in (8, 256)
+    ]
+    assert errors[0] > errors[1] == 0
+
+
+@pytest.mark.parametrize("count", [1, 2, 19])
+def test_a_forest_resamples_however_few_the_rows(spark, count):
+    rows = spark.range(count).selectExpr("id AS x", "100D + 10 * id AS price")
+    model = fit_forest(rows, "x")
+    assert len({tree.predict(Vectors.dense(0)) for tree in model.ensemble.trees}) > 1
+    predictions = model.predict(rows).toPandas().prediction
+    inclusive = "both" if count == 1 else "neither"
+    assert predictions.between(100, 100 + 10 * (count - 1), inclusive).all()
+
+
+def test_the_layout_for_training_does_not_follow_the_cores(spark, monkeypatch):
+    rows = spark.range(13_000).selectExpr("id % 97 AS x", "double(id % 89) AS price")
+    before = rows_of(fit_forest(rows, "x", trees=3, depth=2).predict(rows))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    assert rows_of(fit_forest(rows, "x", trees=3, depth=2).predict(rows)) == before
+
+
 def test_the_forest_predicts_every_row_within_the_training_range(spark, dirty_market):
     table = queries.forest_price_model(spark, dirty_market).toPandas()
     folds = queries.fold_assignment(spark, dirty_market).toPandas().fold
@@ -168,6 +214,16 @@ def test_shapley_values_match_their_definition(folded, tmp_path):
     assert_same_rows(attribution.importance(folded, model), ranking)
 
 
+def test_a_model_of_many_features_is_explained(spark):
+    features = [f"x{n}" for n in range(24)]
+    rows = spark.range(600).selectExpr(*(f"pmod(hash(id, '{x}'), 5) AS {x}" for x in features))
+    rows = rows.withColumns({"x23": F.lit(1), "price": F.expr(f"1D + {' + '.join(features[:12])}")})
+    explained = attribution.attributions(rows, fit_boosted(rows, features, trees=5)).toPandas()
+    assert np.allclose(explained.filter(regex="phi_|base").sum(axis=1), explained.prediction)
+    assert all(explained[f"phi_{name}"].corr(explained[name]) > 0.5 for name in features[:12])
+    assert not explained.phi_x23.any()
+
+
 @pytest.mark.parametrize("copies", [1, 30])
 def test_without_anything_to_split_on_all_attributions_are_zero(spark, copies):
     rows = spark.range(copies).selectExpr(*(f"1 AS {name}" for name in FEATURES), "8D AS price")
@@ -195,6 +251,12 @@ def test_the_modelling_job_stores_a_model_that_scores_new_listings(spark, sample
     refitted = PriceModel.fit(listings, few_boosted_trees)
     assert_same_rows(suggested, refitted.suggest_prices(new_listings))
 
+    ranking = queries.attribution_importance(spark, sample_market, model=str(tmp_path))
+    assert_same_rows(ranking, read_table(spark, str(tmp_path), "feature_importance"))
+    rows = queries.model_features(spark, sample_market).drop("room_type")
+    explained = queries.price_attributions(spark, sample_market, model=str(tmp_path))
+    assert_same_rows(explained, attribution.attributions(rows, refitted.trees))
+
 
 def test_an_amenity_that_sets_the_price_is_found(spark):
     # Made up for the test: a pool triples the price, and only listing 1 has a sauna.
