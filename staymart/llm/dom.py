@@ -39,7 +39,7 @@ HINTS = {
     "form": "form login newsletter search signup subscribe",
     "notice": "alert banner consent cookie cookies dialog disclaimer gdpr modal notice popup",
     "advert": "ad ads advert advertisement advertising adverts promo sponsor sponsored",
-    "comments": "comment commentlist comments discussion replies reply respond responses",
+    "comments": "comment commentlist comments discussion feedback reactions replies responses",
 }
 KIND = {name: number for number, name in enumerate(KINDS)}
 HINT = {name: number for number, name in enumerate(HINTS)}
@@ -67,6 +67,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as "has-sidebar" describes the page around an element, and not the element.
+_LAYOUT_STATE = re.compile(r"\b(?:has|no|with|without)[-_]\w+", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"(?<=&#)0*([0-9]{8})[0-9]*")
 
@@ -189,7 +191,11 @@ class Forest:
         if (tag, attributes) not in self._tags:
             values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
             names = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role"))])
-            hint = max(_HINT_OF_WORD.get(word.lower(), 0) for word in _NAME_WORD.findall(names))
+            words = _NAME_WORD.findall(_LAYOUT_STATE.sub("", names))
+            hint = max((_HINT_OF_WORD.get(word.lower(), 0) for word in words), default=0)
+            # The classes of an article mostly list its tags and states, such as "comments-open".
+            if tag == "main" or tag == "article" and len(names.split()) > 2:
+                hint = HINT["content"]
             hides = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
             # A page that hides its whole body shows it again from a script.
             self._tags[tag, attributes] = hint, tag in _UNSHOWN or hides and tag != "body"

@@ -9,6 +9,7 @@ The model is a few thousand numbers, fitted on a bounded sample of labelled page
 map over the pages, in which all trees of a chunk pass their messages together, level by level.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,7 +66,11 @@ def fit_extractor(
     """
     pages = labelled.select("html", "text").dropna()
     sample = bounded_sample(pages, max_pages, seed, "html", "text")
-    examples = sample.select(readable("html"), readable("text")).collect()
+    return fit_pages(sample.select(readable("html"), readable("text")).collect(), steps)
+
+
+def fit_pages(examples: Sequence[tuple[str, str]], steps: int) -> PageModel:
+    """Maximise the likelihood of the true states of (html, text) pairs, a few pages at a time."""
     batches = []
     for first in range(0, len(examples), _PAGES_PER_STEP):
         htmls, texts = zip(*examples[first : first + _PAGES_PER_STEP])
@@ -135,30 +140,28 @@ def node_features(forest: Forest) -> np.ndarray:
     has_copyright = np.array(["©" in text for text in forest.texts])
     in_heading = forest.within((kind == KIND["headline"]) | (kind == KIND["heading"]))
     own_prose = (own_chars - forest.link_chars) * ((is_sentence | (own_chars > 80)) & ~in_heading)
-    chars, blocks = forest.below(own_chars), forest.below(is_text)
+    chars, link_chars, blocks = map(forest.below, (own_chars, forest.link_chars, is_text))
 
-    def share_of_page(values: np.ndarray) -> np.ndarray:
-        sums = forest.below(values)
-        return sums / np.maximum(sums[forest.roots][forest.page], 1)
-
-    # A name such as "has-sidebar" on an element around the whole page says nothing of its parts.
     has_headline = forest.below(kind == KIND["headline"]) > 0
-    wraps = has_headline & (share_of_page(own_prose) > 0.5) | (share_of_page(is_text) > 0.95)
-    wraps &= forest.hint != HINT["header"]
     in_article = forest.within((kind == KIND["article"]) | (kind == KIND["main"]))
-    heads_article = in_article & has_headline & (forest.hint == HINT["header"])
-    hint = np.where((wraps | heads_article) & (forest.hint != HINT["content"]), 0, forest.hint)
+    hint = _credible_hints(forest, own_prose, has_headline)
     set_aside = forest.within(hint > HINT["content"])
     setting = np.where(set_aside, 2, forest.within(hint == HINT["content"]))
 
     # Two guesses at the article: where most prose lies, and where prose first joins the headline.
     prose = own_prose * ~set_aside
-    holder = np.where(blocks[parent] > 1, parent, parent[parent])
+    holder, can_hold = parent.copy(), (blocks > 1) | (hint == HINT["content"])
+    for level in forest.levels:
+        holder[level] = np.where(can_hold[parent[level]], parent[level], holder[parent[level]])
     densest = forest.best(np.bincount(holder, prose, len(forest)))
-    headline = forest.best((kind == KIND["headline"]) * ~set_aside * chars)
+    headline = forest.best((kind == KIND["headline"]) * ~set_aside * (chars - link_chars))
     joins_both = (forest.below(headline) > 0) & (forest.below(prose) > 0)
-    story = forest.best(joins_both * (forest.depth + 1))
+    story = forest.best(joins_both * (forest.depth + 1) + densest / 2)
     by_density, by_story, by_headline = (_place(forest, at) for at in (densest, story, headline))
+    # Without a headline the first guess stands in for the second, and counts for less.
+    by_story += _VALUES // 2 * (by_headline == 0)
+    # What is named as boilerplate gains nothing from lying inside the article.
+    by_density[set_aside] = by_story[set_aside] = _VALUES - 1
 
     # Comments and teasers are rows of small boxes that each open with a short line.
     text_nodes = np.append(np.flatnonzero(is_text), 0)
@@ -170,21 +173,24 @@ def node_features(forest: Forest) -> np.ndarray:
     in_card = forest.within(is_card).astype(int) + forest.within(is_card & (cards[parent] > 1))
 
     size = np.digitize(chars, [1, 12, 25, 50, 100, 200, 500, 1500])
-    linked = forest.below(forest.link_chars) / np.maximum(chars, 1)
-    links = np.digitize(linked, [0.001, 0.2, 0.5, 0.8])
-    weight = np.digitize(share_of_page(prose), [0.001, 0.1, 0.3, 0.6, 0.9])
+    links = np.digitize(link_chars / np.maximum(chars, 1), [0.001, 0.2, 0.5, 0.8])
+    weight = np.digitize(_share_of_page(forest, prose), [0.001, 0.1, 0.3, 0.6, 0.9])
     pairs = [
         (kind, setting),
         (kind, kind[parent]),
         (kind, links),
         (kind, by_story),
+        (kind, by_density),
         (hint, in_article),
         (setting, by_story),
         (by_story, by_density),
         (by_headline, by_density),
+        (by_headline, by_story),
         (size, links),
         (links, links[parent]),
         (weight, setting),
+        (weight, by_story),
+        (links, by_story),
         (size, is_text * (1 + is_sentence)),
         (in_card, by_story),
         (cards.clip(max=2), by_story),
@@ -193,6 +199,24 @@ def node_features(forest: Forest) -> np.ndarray:
     return np.array([(number * _VALUES + a) * _VALUES + b for number, (a, b) in enumerate(pairs)])
 
 
+def _share_of_page(forest: Forest, values: np.ndarray) -> np.ndarray:
+    sums = forest.below(values)
+    return sums / np.maximum(sums[forest.roots][forest.page], 1)
+
+
+def _credible_hints(forest: Forest, prose: np.ndarray, has_headline: np.ndarray) -> np.ndarray:
+    """The hints, less those on a wrapper around the article, and "header" on its title."""
+    warns, is_header = forest.hint > HINT["content"], forest.hint == HINT["header"]
+    open_prose = prose * ~forest.within(warns & ~has_headline)
+    wraps = has_headline & (_share_of_page(forest, open_prose) > 0.5)
+    is_whole_page = _share_of_page(forest, forest.kind == KIND["text"]) > 0.95
+    wraps |= is_whole_page & (forest.below(forest.hint > 0) > 1)
+    is_heading = forest.kind == KIND["heading"]
+    in_content = forest.within(forest.hint == HINT["content"])
+    is_title = is_heading | in_content & (has_headline | (forest.below(is_heading) > 0))
+    return np.where(np.where(is_header, is_title, warns & wraps), HINT["none"], forest.hint)
+
+
 def _place(forest: Forest, marked: np.ndarray) -> np.ndarray:
     """Whether a node is the marked one of its page, in it, around it, before it or after it."""
     of_page = np.full(len(forest.roots), -1)

@@ -35,11 +35,12 @@ class Layout:
         self._random = random
         self._semantic = self._chance(0.5)
         self._naming = random.choice([1, 1, 0.8, 0.4, 0])
+        self._is_brief = self._chance(0.25)
         self._content: list[str] = []
 
     def page(self) -> tuple[str, str]:
         top = self._some(self._header, self._menu, self._notice, self._advert, self._form)
-        middle = self._article() if self._chance(0.95) else self._teasers()
+        middle = self._article() if self._naming < 1 or self._chance(0.9) else self._teasers()
         middle += self._some(self._sharing, self._teasers, self._advert, self._comments, self._form)
         if self._chance(0.5):
             middle = _element("main" if self._semantic else "div", middle)
@@ -56,8 +57,8 @@ class Layout:
         return f"<html><body>{body}</body></html>", "\n\n".join(self._content)
 
     def _article(self) -> str:
-        title = self._kept(self._random.choice(["h1"] * 6 + ["h2"]), self._phrase(3, 12))
-        if self._chance(0.08):
+        title = self._kept(self._random.choice(["h1", "h1", "h1", "h2"]), self._phrase(3, 12))
+        if self._chance(0.2):
             title, self._content = "", []
         if self._chance(0.2):
             title += self._kept(self._random.choice(["p", "div"]), self._words(2, 6))
@@ -65,25 +66,31 @@ class Layout:
             title = _element("header", title)
 
         tag = self._random.choice(["p", "p", "p", "div"])
-        sections = [self._section(tag) for _ in range(self._random.choice([1, 1, 1, 2, 3]))]
+        if self._is_brief:
+            sections = [self._times(1, 2, lambda: self._kept(tag, self._sentences(1, 4)))]
+        else:
+            sections = [self._section(tag) for _ in range(self._random.choice([1, 1, 1, 2, 3]))]
         if self._chance(0.3):
             sections = [_element("section" if self._semantic else "div", part) for part in sections]
         body = "".join(part + self._intrusion(0.15) for part in sections)
         if self._chance(0.15):
             body += self._comments(named=self._naming > 0)
-        if self._chance(0.1) and "<header" not in title:
-            return title + (self._part("content", body) if self._chance(0.6) else body)
+        if self._chance(0.2) and "<header" not in title:
+            # An article can do without an element of its own only where all else is named.
+            is_bare = self._naming == 1 and self._chance(0.8)
+            return title + (body if is_bare else self._part("content", body))
         return self._part("content", title + body)
 
     def _section(self, paragraph_tag: str) -> str:
-        blocks = []
+        blocks, boxed = [], self._chance(0.15)
         for _ in range(self._random.choice([1, 1, 2, 3, 5, 8])):
             text = self._sentences(1, self._random.choice([1, 4, 12]))
             text = text.removesuffix(".") if self._chance(0.1) else text
             self._content.append(text)
             if self._chance(0.2) and len(words := text.split(" ", 3)) > 3:
                 text = f'{words[0]} <a href="#">{words[1]} {words[2]}</a> {words[3]}'
-            blocks += [_element(paragraph_tag, text), self._intrusion(0.05)]
+            paragraph = _element(paragraph_tag, text)
+            blocks += [_element("div", paragraph) if boxed else paragraph, self._intrusion(0.05)]
             if self._chance(0.3):
                 blocks.append(self._illustration(paragraph_tag))
         return "".join(blocks)
