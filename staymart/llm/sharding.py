@@ -20,6 +20,8 @@ from staymart.llm.frames import join_key, whole_row
 
 # Pieces are hashed to partitions, so there must be several per partition to even them out.
 _PIECES_PER_PARTITION = 8
+# Repeats of a row draw alike and rank side by side. Dealing the ranks onto piles pulls them apart.
+_PILES = 11
 
 
 def assign_shards(
@@ -36,9 +38,10 @@ def assign_shards(
     seed alone, whatever the partitioning.
 
     A null `stratum` is a source like any other. Rows with equal or null `keys`, and repeated
-    rows, each get a slot of their own. Texts are only carried along, so their length does not
-    matter. With fewer rows than shards some shards stay empty, and an empty table gives an empty
-    one. Columns named `shard` or `slot` are replaced, and all others are kept.
+    rows, each get a slot of their own, far apart. They are ranked in one task, so the keys should
+    tell most rows apart. Texts are only carried along, so their length does not matter. With fewer
+    rows than shards some shards stay empty, and an empty table gives an empty one. Columns named
+    `shard` or `slot` are replaced, and all others are kept.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
@@ -57,6 +60,9 @@ def assign_shards(
     ranked = drawn.join(cells, ["stratum", "cell"]).withColumn(
         "rank", F.col("before") + F.row_number().over(shuffled) - 1
     )
+    pile = f"rank % {_PILES}"
+    dealt = f"{pile} * (total div {_PILES}) + least({pile}, total % {_PILES}) + rank div {_PILES}"
+    ranked = ranked.withColumn("rank", F.expr(dealt))
     # Which ranks exist follows from the counts, so stretches are sized without reading any row.
     ranks = cells.withColumn("rank", F.expr("explode(sequence(before, before + count - 1))"))
     stretches = _with_offsets(_spread(ranks, pieces, seed).groupBy("stretch").count(), "stretch")

@@ -36,6 +36,11 @@ def test_every_shard_and_every_stretch_has_the_mixture(spark, either_plan):
     assert 0.4 < sum(a < b for a, b in zip(hot, hot[1:])) / len(hot) < 0.6
 
 
+def test_repeats_of_a_row_go_to_different_shards(spark):
+    rows = assign_shards(documents(spark, ROWS[:500] * 2), 16).collect()
+    assert len({(row.doc_id, row.shard) for row in rows}) == 1000
+
+
 def test_only_the_seed_changes_the_result(spark):
     frame = documents(spark, ROWS)
     first = rows_of(assign_shards(frame, 4))
