@@ -22,7 +22,7 @@ def with_occurrences(shingles: np.ndarray) -> np.ndarray:
     if (ordered[1:] == ordered[:-1]).any():
         earlier = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
         shingles = shingles.copy()
-        shingles[np.argsort(shingles, kind="stable")] += earlier.astype(np.uint64)
+        shingles[np.argsort(shingles, kind="stable")] += scramble(earlier.astype(np.uint64))
     return scramble(shingles)
 
 
@@ -57,12 +57,16 @@ def are_similar(first: np.ndarray, second: np.ndarray, similarity: float) -> boo
     longer = max(len(first), len(second))
     edits = int(longer * (1 - similarity) + 1e-9)
     common = np.intersect1d(with_occurrences(first), with_occurrences(second), assume_unique=True)
-    return longer - len(common) <= edits and banded_distance(first, second, edits) <= edits
+    fewest = longer - min(len(common), len(first), len(second))
+    # A close copy aligns within a narrow band, which matters when the texts are very long.
+    bands = sorted({min(2 * fewest, edits), edits}) if fewest <= edits else []
+    return any(banded_distance(first, second, band) <= edits for band in bands)
 
 
 def banded_distance(rows: np.ndarray, columns: np.ndarray, edits: int) -> int:
     """The edit distance of two sequences if it is at most `edits`, and else some greater number.
 
+    That is the cost of a real alignment, unless the lengths alone differ by more than `edits`.
     Only the diagonals that so few edits can reach are computed. A column of that band is held as
     two bit sets, the rows where the distance rises and falls (Myers, 1999).
     """

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from staymart.llm import alignment
-from staymart.llm.alignment import OrderMinHash, banded_distance, shingles_of
+from staymart.llm.alignment import OrderMinHash, are_similar, banded_distance, shingles_of
 from staymart.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.support import (
     assert_clashing_columns_kept,
@@ -67,6 +67,15 @@ def test_banded_alignment_is_exact_within_its_band(monkeypatch, columns_at_once)
         assert found == distance if distance <= band else found > band
 
 
+def test_similarity_is_judged_exactly_at_the_threshold():
+    random = Random(0)
+    for _ in range(400):
+        first = [random.randrange(6) for _ in range(random.randint(1, 60))]
+        second = edited(random, first, random.randint(0, 20), 6)
+        expected = 5 * edit_distance(first, second) <= max(len(first), len(second))
+        assert are_similar(np.array(first, np.uint64), np.array(second, np.uint64), 0.8) == expected
+
+
 def test_sketches_see_order_and_repeats():
     random, hasher = Random(0), OrderMinHash(size=400, picks=4)
 
