@@ -148,15 +148,10 @@ def node_features(forest: Forest) -> np.ndarray:
     set_aside = forest.within(hint > HINT["content"])
     setting = np.where(set_aside, 2, forest.within(hint == HINT["content"]))
 
-    # Two guesses at the article: where most prose lies, and where prose first joins the headline.
     prose = own_prose * ~set_aside
-    holder, can_hold = parent.copy(), (blocks > 1) | (hint == HINT["content"])
-    for level in forest.levels:
-        holder[level] = np.where(can_hold[parent[level]], parent[level], holder[parent[level]])
-    densest = forest.best(np.bincount(holder, prose, len(forest)))
     headline = forest.best((kind == KIND["headline"]) * ~set_aside * (chars - link_chars))
-    joins_both = (forest.below(headline) > 0) & (forest.below(prose) > 0)
-    story = forest.best(joins_both * (forest.depth + 1) + densest / 2)
+    can_hold = (blocks > 1) | (hint == HINT["content"])
+    densest, story = _guess_article(forest, prose, headline, can_hold)
     by_density, by_story, by_headline = (_place(forest, at) for at in (densest, story, headline))
     # Without a headline the first guess stands in for the second, and counts for less.
     by_story += _VALUES // 2 * (by_headline == 0)
@@ -217,6 +212,19 @@ def _credible_hints(forest: Forest, prose: np.ndarray, has_headline: np.ndarray)
     return np.where(np.where(is_header, is_title, warns & wraps), HINT["none"], forest.hint)
 
 
+def _guess_article(
+    forest: Forest, prose: np.ndarray, headline: np.ndarray, can_hold: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two guesses per page: where most prose lies, and where prose first joins the headline."""
+    holder = forest.parent.copy()
+    for level in forest.levels:
+        parents = forest.parent[level]
+        holder[level] = np.where(can_hold[parents], parents, holder[parents])
+    densest = forest.best(np.bincount(holder, prose, len(forest)))
+    joins_both = (forest.below(headline) > 0) & (forest.below(prose) > 0)
+    return densest, forest.best(joins_both * (forest.depth + 1) + densest / 2)
+
+
 def _place(forest: Forest, marked: np.ndarray) -> np.ndarray:
     """Whether a node is the marked one of its page, in it, around it, before it or after it."""
     of_page = np.full(len(forest.roots), -1)

@@ -41,7 +41,7 @@ def named_weights(weights: Mapping[str, float], otherwise: float = 0.0) -> Weigh
 
 
 def repeating_weights(cycle: Sequence[float]) -> Weights:
-    """Deals the weights in `cycle` round the sources, taken in code point order with null last."""
+    """Gives the sources the weights in `cycle` in turn, in code point order with null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
         numbered = number_rows(sources, nulls_last("source"), "turn", start=0)
@@ -118,7 +118,7 @@ def _draw(seed: int) -> Column:
 
 
 def _targets(sources: DataFrame, budgets: Sequence[float], max_passes: float) -> DataFrame:
-    """Share each budget by weight, without the rounds of capping and sharing again.
+    """Share each budget by weight, in one step instead of capping and sharing again and again.
 
     Sources reach their caps in the order of cap over weight. Supposing that the first few are
     capped gives the tokens per weight left for the others, and the true level is the highest one.

@@ -51,8 +51,9 @@ def find_near_duplicates(
     `class_id` is the smallest id in the class, and that document leads it. Words are runs of
     letters and digits, compared without the case of A-Z. A text shorter than a shingle is one
     shingle, and a text without words only matches its exact copies; null is the empty text. Texts
-    of any length are compared whole. Repeated rows each keep their row, null ids sort last, an
-    empty table gives an empty one, and other columns are ignored.
+    of any length are compared whole. Repeated rows each keep their row, an id with two texts links
+    neither to the other, and null ids sort last. An empty table gives an empty one, and other
+    columns are ignored.
     """
     if not 0 < similarity <= 1:
         raise ValueError(f"The similarity must be above 0 and at most 1, not {similarity}.")

@@ -26,7 +26,7 @@ def test_chunks_hold_every_text_whole_and_once():
 
 
 def test_tasks_get_no_nulls_and_no_broken_utf8(spark):
-    # The second text is deliberately not UTF-8.
+    # Made up for the test: the second text is not UTF-8.
     frame = spark.sql("SELECT * FROM VALUES (NULL), (string(X'61FF62')) AS t(text)")
     echo = map_texts(lambda: lambda texts: texts.strings.cast("str"), "string", "text")
     seen = frame.select(echo)
