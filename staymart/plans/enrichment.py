@@ -96,8 +96,12 @@ def enrich(
 ) -> DataFrame:
     """One row per cleaned listing. Without reviews, or without an area, those columns are null."""
     require_columns(cleaned, REQUIRED_COLUMNS)
-    key_rows = checkpoint(cleaned.select(*dict.fromkeys([*scope, *REQUIRED_COLUMNS])))
-    return _attach(cleaned, key_rows, _side_tables(key_rows, reviews, scope), scrape_date)
+    sides = _side_tables(cleaned, reviews, scope)
+    key_rows = cleaned.select(*scope, "id", AREA)
+    # Only a shuffled join has to look for hot keys.
+    if not all(side.table.fits_broadcast for side in sides):
+        key_rows = checkpoint(key_rows)
+    return _attach(cleaned, key_rows, sides, scrape_date)
 
 
 def clean_and_enrich(
