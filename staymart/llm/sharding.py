@@ -5,8 +5,8 @@ source is a fraction between 0 and 1, and in the order of these fractions every
 evenly from the first row to the last. So any stretch of that order has the corpus's mixture, and
 the shards are consecutive stretches of it.
 
-No source and no shard is ranked in one task. Each ranking is cut into pieces, which are numbered
-on their own and shifted by the count of the rows before them. Everything is a lazy DataFrame plan.
+No source, key or shard is ranked in one task. Each ranking is cut into pieces, which are numbered
+on their own and shifted by the count of the rows before them. No row leaves the JVM.
 """
 
 from collections.abc import Sequence
@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.execution import shuffle_partitions
+from staymart.execution import checkpoint, rows_per_task, shuffle_partitions
 from staymart.functions.names import as_column
 from staymart.llm.frames import join_key, whole_row
+from staymart.operators.ordering import running_totals
 
 # Pieces are hashed to partitions, so there must be several per partition to even them out.
 _PIECES_PER_PARTITION = 8
@@ -38,10 +39,10 @@ def assign_shards(
     seed alone, whatever the partitioning.
 
     A null `stratum` is a source like any other. Rows with equal or null `keys`, and repeated
-    rows, each get a slot of their own, far apart. They are ranked in one task, so the keys should
-    tell most rows apart. Texts are only carried along, so their length does not matter. With fewer
-    rows than shards some shards stay empty, and an empty table gives an empty one. Columns named
-    `shard` or `slot` are replaced, and all others are kept.
+    rows, each get a slot of their own, far apart, and may be any share of the table. Texts are
+    only carried along, so their length does not matter. With fewer rows than shards some shards
+    stay empty, and an empty table gives an empty one. Columns named `shard` or `slot` are
+    replaced, and all others are kept.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
@@ -53,18 +54,10 @@ def assign_shards(
         draw.alias("draw"),
         F.floor(_to_unit_interval(draw) * pieces).alias("cell"),
     )
-    cells = _with_offsets(drawn.groupBy("stratum", "cell").count(), "cell", "stratum")
-
-    content = F.xxhash64(F.col("row").cast("string"))
-    shuffled = Window.partitionBy("stratum", "cell").orderBy("draw", content)
-    ranked = drawn.join(cells, ["stratum", "cell"]).withColumn(
-        "rank", F.col("before") + F.row_number().over(shuffled) - 1
-    )
+    ranked, ranks = _rank(drawn.withColumn("content", F.xxhash64(F.col("row").cast("string"))))
     pile = f"rank % {_PILES}"
     dealt = f"{pile} * (total div {_PILES}) + least({pile}, total % {_PILES}) + rank div {_PILES}"
     ranked = ranked.withColumn("rank", F.expr(dealt))
-    # Which ranks exist follows from the counts, so stretches are sized without reading any row.
-    ranks = cells.withColumn("rank", F.expr("explode(sequence(before, before + count - 1))"))
     stretches = _with_offsets(_spread(ranks, pieces, seed).groupBy("stretch").count(), "stretch")
 
     interleaved = Window.partitionBy("stretch").orderBy("fraction", "stratum", "rank")
@@ -84,6 +77,31 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _rank(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with their `rank` among the `total` of their stratum, and these ranks on their own.
+
+    Rows are ranked cell by cell. Rows with one key share a cell, so where a key would overload a
+    task they are stored and cut into even slices instead. Both ways give the same ranks.
+    """
+    spark, order = drawn.sparkSession, ["draw", "content"]
+    partitions = shuffle_partitions(spark)
+    cells = checkpoint(_with_offsets(drawn.groupBy("stratum", "cell").count(), "cell", "stratum"))
+    fullest, rows = cells.agg(F.max("count"), F.sum("count")).first()
+    if rows and fullest > max(rows_per_task(spark), rows / partitions):
+        # The number only tells identical rows apart, so that a slice can end among them.
+        numbered = drawn.withColumns({"number": F.monotonically_increasing_id(), "one": F.lit(1)})
+        summed = running_totals(numbered, ["one"], [*order, "number"], ["stratum"])
+        ranked = summed.withColumnsRenamed({"one_before": "rank", "one_total": "total"})
+        return ranked, ranked.select("stratum", "rank", "total")
+
+    in_cell = F.row_number().over(Window.partitionBy("stratum", "cell").orderBy(*order)) - 1
+    ranked = drawn.join(cells, ["stratum", "cell"]).withColumn("rank", F.col("before") + in_cell)
+    # Which ranks exist follows from the counts, so they are listed without reading any row. The
+    # cells of a source lie together, and are dealt out first so that no task lists a whole source.
+    listed = F.expr("explode(sequence(before, before + count - 1))")
+    return ranked, cells.repartition(partitions, "stratum", "cell").withColumn("rank", listed)
+
+
 def _to_unit_interval(hashed: Column) -> Column:
     """A signed 64-bit hash as a number in [0, 1), in the same order."""
     return F.shiftright(hashed, 24) / 2**40 + 0.5

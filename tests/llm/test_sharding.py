@@ -1,7 +1,9 @@
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from staymart.llm import sharding
 from staymart.llm.sharding import assign_shards, write_shards
 from tests.llm.support import (
     assert_clashing_columns_kept,
@@ -9,7 +11,7 @@ from tests.llm.support import (
     odd_rows,
     with_clashing_columns,
 )
-from tests.support import plan_of, rows_of, settings
+from tests.support import CLUSTER_PLANS, plan_of, rows_of, settings
 
 SIZES = {"hot": 2000, "books": 701, "code": 333, None: 95, "tiny": 3}
 ROWS = [(n, "", None, source) for n, source in enumerate(Counter(SIZES).elements())]
@@ -57,6 +59,22 @@ def test_neither_a_hot_source_nor_many_small_ones_meet_in_one_task(spark, fixed_
     assert "Python" not in plan_of(sharded)
 
 
+@pytest.mark.parametrize("text", ["string(id)", "if(id < 3000, 'same', string(id))"])
+def test_a_hot_key_is_ranked_in_many_tasks_with_the_same_result(
+    spark, fixed_partitions, monkeypatch, text
+):
+    columns = "if(id < 3000, NULL, id) AS doc_id", "id div 5000 AS source", f"{text} AS text"
+    frame = spark.range(9000).selectExpr(*columns)
+    expected = rows_of(assign_shards(frame, 5))
+
+    rank, rankings = sharding._rank, []
+    monkeypatch.setattr(sharding, "_rank", lambda rows: rankings.append(rank(rows)) or rankings[0])
+    with settings(spark, CLUSTER_PLANS):
+        assert rows_of(assign_shards(frame, 5)) == expected
+        ranked = rankings[0][0].select(F.spark_partition_id(), "rank").collect()
+    assert max(Counter(task for task, _ in ranked).values()) < 3000
+
+
 def test_odd_rows_and_clashing_columns_survive_writing(spark, tmp_path):
     frame = with_clashing_columns(documents(spark, odd_rows()), "shard", "rank", "total")
     write_shards(assign_shards(frame, 16), f"{tmp_path}/shards")
