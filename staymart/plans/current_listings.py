@@ -42,10 +42,11 @@ class CurrentListings:
             )
         )
 
-    def merge(self, updates: DataFrame, compact: bool = True) -> None:
+    def merge(self, updates: DataFrame, compact: bool = False) -> None:
         """Apply updates. Neither their order nor their repetition matters, also across calls.
 
-        Without `compact` only the changes are written, which suits small and frequent merges.
+        Only the changes are written, until they have doubled the cost of reading the table. With
+        `compact` the whole table is rewritten at once, which suits a merge before many reads.
         """
         changes = standardize(updates).select("id", *_VALUES, *UPDATE_ORDER)
         self._table.upsert(changes.withColumn("outcome", F.lit("inserted")), compact)
