@@ -1,6 +1,6 @@
 """The tables behind the maps: where the raw listings are, and what they cost there."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.geo import great_circle_km, valid_latitude, valid_longitude
@@ -13,17 +13,21 @@ _POINT = ("latitude", "longitude")
 _CENTRE = ("centre_latitude", "centre_longitude")
 
 
+def has_coordinates() -> Column:
+    return F.isnotnull("latitude") & F.isnotnull("longitude")
+
+
+def is_on_the_globe() -> Column:
+    return valid_latitude() & valid_longitude()
+
+
 def located(listings: DataFrame) -> DataFrame:
     """The listings that have both coordinates, valid or not, as points with price and rating."""
-    return listings.dropna(subset=_POINT).select(
+    return listings.where(has_coordinates()).select(
         "id", *_POINT, AREA, parse_money("price").alias("price"), "review_scores_rating"
     )
 
 
-def _on_the_globe(listings: DataFrame) -> DataFrame:
-    return listings.where(valid_latitude() & valid_longitude())
-
-
 def coordinate_extent(listings: DataFrame) -> DataFrame:
     """The number and bounding box of the located listings. A wild box betrays bad coordinates."""
     bounds = (f"{end}({axis}) AS {end}_{axis}" for axis in _POINT for end in ("min", "max"))
@@ -33,7 +37,7 @@ def coordinate_extent(listings: DataFrame) -> DataFrame:
 def density_grid(listings: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """The number of listings in each occupied cell of a map grid."""
     return (
-        _on_the_globe(listings)
+        listings.where(is_on_the_globe())
         .groupBy(
             F.floor(F.col("latitude") * cells_per_degree).alias("cell_row"),
             F.floor(F.col("longitude") * cells_per_degree).alias("cell_column"),
@@ -55,7 +59,7 @@ def boundary_price_map(features: DataFrame, listings: DataFrame) -> DataFrame:
 
 def price_by_centre_distance(listings: DataFrame, cities: DataFrame) -> DataFrame:
     """Listings and their median price in rings of one kilometre around each city's centre."""
-    points = _on_the_globe(listings).select("scrape_id", *_POINT, "price")
+    points = listings.where(is_on_the_globe()).select("scrape_id", *_POINT, "price")
     centres = cities.select("scrape_id", "city_key", *_CENTRE)
     in_rings = lookup(points, centres, ["scrape_id"], how="inner").withColumn(
         "ring_km", F.floor(great_circle_km(_POINT, _CENTRE)).cast("int")

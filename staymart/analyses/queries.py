@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from staymart.analyses import correlations, demand, geography, hosts, hypotheses, nights, prices
 from staymart.analyses.overview import market_overview
@@ -22,8 +22,8 @@ def _summary(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "listings_summary")
 
 
-def _listings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "listings_detailed")
+def _listings(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+    return read_table(spark, folder, "listings_detailed", where)
 
 
 def _calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,17 +109,17 @@ def supply_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 def located_listings(spark: SparkSession, folder: str) -> DataFrame:
     """List the listings that have both coordinates, as points for a map."""
-    return geography.located(_listings(spark, folder))
+    return geography.located(_listings(spark, folder, geography.has_coordinates()))
 
 
 def coordinate_extent(spark: SparkSession, folder: str) -> DataFrame:
     """Count the located listings and give their bounding box."""
-    return geography.coordinate_extent(_listings(spark, folder))
+    return geography.coordinate_extent(_listings(spark, folder, geography.has_coordinates()))
 
 
 def listing_density_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Count listings per map cell of 0.01 degrees, for a heat map."""
-    return geography.density_grid(_listings(spark, folder))
+    return geography.density_grid(_listings(spark, folder, geography.is_on_the_globe()))
 
 
 def top_areas_by_median_price(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from staymart import storage
 from staymart.execution import Measured, concurrently, measure
@@ -13,14 +13,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """NaN becomes null here, so that no later step has to allow for it."""
+def read_parquet(spark: SparkSession, path: str, where: Column | None = None) -> DataFrame:
+    """NaN becomes null here, so that no later step has to allow for it.
+
+    That keeps later filters on floating-point columns from reaching the reader. `where` does reach
+    it, because it is applied to the values as they are stored, in which NaN is the largest number.
+    """
     storage.require(spark, path)
-    return nan_to_null(spark.read.parquet(path))
+    stored = spark.read.parquet(path)
+    return nan_to_null(stored if where is None else stored.where(where))
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_parquet(spark, table_path(folder, name))
+def read_table(
+    spark: SparkSession, folder: str, name: str, where: Column | None = None
+) -> DataFrame:
+    return read_parquet(spark, table_path(folder, name), where)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

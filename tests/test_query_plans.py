@@ -34,6 +34,18 @@ def test_filters_reach_the_scan_and_a_sample_needs_no_full_sort(spark, sample_ma
     assert "GreaterThan(number_of_reviews,0)" in plan and "TakeOrderedAndProject" in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("located_listings", "IsNotNull(longitude)"),
+        ("coordinate_extent", "IsNotNull(longitude)"),
+        ("listing_density_grid", "GreaterThanOrEqual(latitude,-90.0)"),
+    ],
+)
+def test_filters_on_coordinates_reach_the_scan(spark, sample_market, name, pushed):
+    assert pushed in plan_of(QUERIES[name](spark, sample_market))
+
+
 @pytest.mark.parametrize("name", ["dim_host", "host_portfolio", "calendar_occupancy_revenue"])
 def test_keys_are_reduced_before_they_are_shuffled(spark, sample_market, name):
     plan = plan_of(QUERIES[name](spark, sample_market))
