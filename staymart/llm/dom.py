@@ -38,17 +38,27 @@ HINTS = {
     "sharing": "follow share sharing social",
     "form": "form login newsletter search signup subscribe",
     "notice": "alert banner consent cookie cookies dialog disclaimer gdpr modal notice popup",
-    "advert": "ad ads advert advertisement advertising adverts promo sponsor sponsored",
-    "comments": "comment commentlist comments discussion feedback reactions replies responses",
+    "advert": "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored",
+    "comments": "comment comments discussion disqus feedback reactions replies reply responses",
 }
+# Words that are often run together with a hint, as in "topnav" or "commentlist".
+_PREFIXES = "bottom left main page reader right site sub top user"
+_SUFFIXES = "area bar block box container list section slot thread unit wrap wrapper"
 KIND = {name: number for number, name in enumerate(KINDS)}
 HINT = {name: number for number, name in enumerate(HINTS)}
 _KIND_OF_TAG = {tag: KIND[name] for name, tags in KINDS.items() for tag in tags.split()}
 _HINT_OF_WORD = {word: HINT[name] for name, words in HINTS.items() for word in words.split()}
+_HINTING_WORD = re.compile(
+    f"(?:{_PREFIXES})?({' '.join(_HINT_OF_WORD)})(?:{_SUFFIXES})?".replace(" ", "|")
+)
+# The kinds of element whose children are laid out as blocks rather than as running text.
+_CONTAINERS = frozenset(KIND[name] for name in ("page", "article", "main", "box"))
 
 # Elements without an end tag, and those whose content is not shown as text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset("audio button canvas datalist object select svg template video".split())
+# How the attributes of an empty element end. Any other last slash is part of an unquoted value.
+_SELF_CLOSING = frozenset(f"{before}/" for before in ("", *" \t\r\n'\""))
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -153,7 +163,7 @@ class Forest:
         block_tags = [""]
         parts = [*_MARKUP.split(html), None, None, None, None]
         for text, _, slash, tag, attributes in zip(*[iter(parts)] * 5):
-            if text and not hidden:
+            if text and not hidden and (run or not text.isspace()):
                 run.append(unescape(_OVERLONG_REFERENCE.sub(r"\1", text)) if "&" in text else text)
                 link_chars += len(text) if open_tags["a"] else 0
             if not tag:
@@ -162,19 +172,28 @@ class Forest:
             if tag in _VOID:
                 if tag == "hr":
                     end_run()
-                elif tag == "br":
+                elif tag == "br" and run:
                     run.append(" ")
             elif slash:
                 if open_tags[tag]:
                     close(tag)
                 elif tag == "p":
                     end_run()
-            elif (kind := _KIND_OF_TAG.get(tag)) or not attributes.endswith("/"):
+            elif (kind := _KIND_OF_TAG.get(tag)) or attributes[-2:] not in _SELF_CLOSING:
                 if kind:
                     while block_tags[-1] == "p" or block_tags[-1] in _ENDED_BY.get(tag, ()):
                         close(block_tags[-1])
                     block_tags.append(tag)
-                hint, hides = self._read_tag(tag, attributes, bool(kind))
+                # An inline or custom element that is named as boilerplate counts as a box, but only
+                # between blocks. In running text or in code it is part of the sentence.
+                stands_alone = (
+                    not (kind or run)
+                    and ("-" in tag or "class" in attributes or "id=" in attributes)
+                    and _KIND_OF_TAG.get(block_tags[-1], KIND["page"]) in _CONTAINERS
+                )
+                hint, hides = self._read_tag(tag, attributes, bool(kind) or stands_alone)
+                if stands_alone and hint > HINT["header"]:
+                    kind = KIND["box"]
                 hidden += hides
                 if is_node := bool(kind) and not hidden:
                     end_run()
@@ -192,7 +211,8 @@ class Forest:
             values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
             names = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role"))])
             words = _NAME_WORD.findall(_LAYOUT_STATE.sub("", names))
-            hint = max((_HINT_OF_WORD.get(word.lower(), 0) for word in words), default=0)
+            matches = filter(None, (_HINTING_WORD.fullmatch(word.lower()) for word in words))
+            hint = max((_HINT_OF_WORD[match[1]] for match in matches), default=0)
             # The classes of an article mostly list its tags and states, such as "comments-open".
             if tag == "main" or tag == "article" and len(names.split()) > 2:
                 hint = HINT["content"]

@@ -153,6 +153,10 @@ def node_features(forest: Forest) -> np.ndarray:
     can_hold = (blocks > 1) | (hint == HINT["content"])
     densest, story = _guess_article(forest, prose, headline, can_hold)
     by_density, by_story, by_headline = (_place(forest, at) for at in (densest, story, headline))
+    # A third guess: the largest element that is named as content and holds the headline, if any.
+    is_headed = (by_headline == 0) | (forest.below(headline) > 0) & (blocks > 1)
+    is_named = (hint == HINT["content"]) & ~set_aside
+    by_name = _place(forest, forest.best((is_named & is_headed) * (chars - link_chars)))
     # Without a headline the first guess stands in for the second, and counts for less.
     by_story += _VALUES // 2 * (by_headline == 0)
     # What is named as boilerplate gains nothing from lying inside the article.
@@ -178,6 +182,7 @@ def node_features(forest: Forest) -> np.ndarray:
         (kind, by_density),
         (hint, in_article),
         (setting, by_story),
+        (setting, by_name),
         (by_story, by_density),
         (by_headline, by_density),
         (by_headline, by_story),

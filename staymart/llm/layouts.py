@@ -41,6 +41,9 @@ class Layout:
     def page(self) -> tuple[str, str]:
         top = self._some(self._header, self._menu, self._notice, self._advert, self._form)
         middle = self._article() if self._naming < 1 or self._chance(0.9) else self._teasers()
+        # Bare prose can only be told from an article that has an element of its own.
+        if middle.startswith("<article>") and "<h1>" in middle and self._chance(0.4):
+            middle += self._remarks()
         middle += self._some(self._sharing, self._teasers, self._advert, self._comments, self._form)
         if self._chance(0.5):
             middle = _element("main" if self._semantic else "div", middle)
@@ -67,7 +70,8 @@ class Layout:
 
         tag = self._random.choice(["p", "p", "p", "div"])
         if self._is_brief:
-            sections = [self._times(1, 2, lambda: self._kept(tag, self._sentences(1, 4)))]
+            write, most = (self._sentences, 4) if self._chance(0.7) else (self._words, 20)
+            sections = [self._times(1, 2, lambda: self._kept(tag, write(1, most)))]
         else:
             sections = [self._section(tag) for _ in range(self._random.choice([1, 1, 1, 2, 3]))]
         if self._chance(0.3):
@@ -165,6 +169,11 @@ class Layout:
         thread = self._heading() + self._times(1 if named else 2, 7, comment)
         return self._part("comments", thread, named=True) if named else _element("div", thread)
 
+    def _remarks(self) -> str:
+        """Comments with neither names nor authors."""
+        remarks = self._times(1, 6, lambda: self._loose(_element("p", self._sentences(1, 5))))
+        return _element("div", self._heading() + remarks)
+
     def _footer(self) -> str:
         line = self._loose(self._random.choice(["© ", ""]) + self._phrase(3, 30))
         return self._part("footer", line + self._some(self._links))

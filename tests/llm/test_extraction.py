@@ -48,6 +48,11 @@ HAND_WRITTEN_PAGES = {
         {BODY}</div><div class="c4"><h3>3 replies</h3>
         {f"<div><b>reader</b> <span>two days ago</span><p>{REMARK}</p></div>" * 3}</div></div>
         <div class="c5"><h3>Most read</h3>{LINKS}</div><div class="c6">© The Daily Tide</div>""",
+    "inline and custom elements": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1>
+        <ins class="adsbygoogle">{REMARK}</ins> <a class="sponsored" href=/>Sail away.</a>{BODY}
+        <cookie-notice><p>We use cookies to improve your visit.</p></cookie-notice></article>""",
+    "names run together": f"""<div id="maincontent"><h1>{TITLE}</h1><div class="commentary">{BODY}
+        </div><div class="adbox">{REMARK}</div><div class="usercomments"><p>{REMARK}</div></div>""",
     "table": f"""<table><tr><td colspan=2><a href=/>The Daily Tide</a><tr><td>{LINKS}
         <td><h1>{TITLE}</h1>{BODY}<tr><td colspan=2>© The Daily Tide</table>""",
 }
@@ -71,6 +76,8 @@ def extracted(spark, model, pages: list) -> list[str]:
         ('<script>x="</p>"</script><style>p{}</style><!-- <p>no --><title>t</title>a', ["a"]),
         ("<div hidden><p>no</div>a<span style='display: none'>no</span>b<svg/>c", ["abc"]),
         ("<ul><li>a<li>b</ul>1 < 2</div><hr>c<p class=", ["a", "b", "1 < 2", "c"]),
+        ("<div>a <i class=ad>b</i> c<pre><i class=comment>d</i> e</pre>", ["a b c", "d e"]),
+        ("<div> <i class=ad>a</i> b<p>c</div><i class=lead>d</i>e", ["a", "b", "c", "de"]),
         ("&#" + "9" * 5000 + "; &#000000000065;", ["� A"]),
     ],
 )
@@ -108,6 +115,12 @@ def test_hand_written_pages(spark, model, name):
     assert extracted(spark, model, [HAND_WRITTEN_PAGES[name]])[0].split("\n\n") == ARTICLE
 
 
+def test_unnamed_comments_do_not_outweigh_a_brief_article(spark, model):
+    article = f"<article><h1>{TITLE}</h1><p>Timetable to follow</p></article>"
+    page = f"<nav>{LINKS}</nav>{article}<div>{f'<p>{REMARK}</p>' * 4}</div>"
+    assert extracted(spark, model, [page]) == [f"{TITLE}\n\nTimetable to follow"]
+
+
 def test_held_out_layouts(spark, model):
     pages, truths = zip(*(Layout(Random(f"unseen {n}")).page() for n in range(500)))
     right = wrong = 0
