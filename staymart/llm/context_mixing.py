@@ -1,29 +1,43 @@
 """A byte-level language model by logistic context mixing, as in Mahoney's PAQ compressors.
 
 A text is a sequence of bits. Several predictors each give the odds of the next bit, from how often
-it followed a hash of the last few bytes in the training corpus. A mixer weighs their log odds; a
-gate picks which of its weight sets does so. A last stage corrects the mixed odds by the errors
-made in the same short context before.
+it followed the last few bytes in the training corpus. A mixer weighs their log odds; a gate picks
+which of its weight sets does so. A last stage corrects the mixed odds by the errors made in the
+same short context before.
 
 The predictors are counts, so Spark gathers them from the whole corpus in any order. The mixer and
 the correction learn online, from the start of each text, and forget it at its end. So a score is a
 true probability of the text, and depends neither on other scored texts nor on the partitioning.
 To let NumPy work on many bits at once they learn block by block, in blocks that start short.
+
+The contexts grow with the corpus and stay a table, keyed by their own bytes, so no two share a
+count. The most frequent ones, up to a fixed size, are broadcast. The others are joined to the texts
+that hold them.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from math import isqrt, log
+from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.execution import shuffle_partitions
-from staymart.llm.batches import GOLDEN, Texts, chunks, map_texts, readable, tally
-from staymart.llm.frames import whole_row
+from staymart.llm.batches import (
+    GOLDEN,
+    Texts,
+    chunks,
+    lists_of,
+    map_texts,
+    offsets_of,
+    owners,
+    readable,
+    tally,
+)
+from staymart.llm.frames import stash, whole_row
+from staymart.operators.lookup import lookup
 
 # No UTF-8 text holds this byte. It pads the context at the start of a text, and marks its end.
 _EDGE = 0xFF
@@ -31,15 +45,13 @@ _HISTORY = 8
 # For each of a byte's bits, from the highest: the bit, and the bits before it after a leading 1.
 _BITS = np.array([np.arange(256) >> (7 - place) & 1 for place in range(8)], np.float32)
 _NODES = np.array([(np.arange(256) + 256) >> (8 - place) for place in range(8)])
-# Where a byte's eight bits are counted, from the first count of its context.
-_COUNTS_OF = (2 * _NODES + _BITS).T.astype(np.intp, order="C")
+# By the XOR of two runs, capped at 256: a mask of the bits that they predict from the same past.
+_SAME_PAST = np.array([256 ** min(9 - xor.bit_length(), 8) - 1 for xor in range(257)], np.uint64)
 
-_SLAB_CELLS = 2**16
 _COUNTED_BYTES = 2**22
-# A byte adds at most one to a cell for each order, so counts of this many bytes fit in 32 bits.
-_BYTES_PER_TABLE = 2**28
+_HELD_COUNTS = 2**20
 _PSEUDO_COUNT = 0.3
-# Log odds are stored as bytes, in steps of one over this. Zero is kept for unseen cells.
+# Log odds are stored as bytes, in steps of one over this. Zero is kept for what was never seen.
 _STEPS_PER_LOGIT = 12
 
 _SCORED_BYTES = 2**24
@@ -54,54 +66,84 @@ _MIXER_RATE, _MIXER_PRIOR_BYTES = 2.0, 500
 _CORRECTION_PRIOR, _CORRECTION_CELLS = 6.0, 2**16
 
 
+class Predictor:
+    """In memory, contexts of one order. A run is a context and, lowest, a byte that followed it."""
+
+    def __init__(self, order: int, contexts: pa.StructArray):
+        keys, firsts = np.unique(contexts.field("context").to_numpy(), return_index=True)
+        own = keys & 7 == order
+        contexts = contexts.take(firsts[own])
+        symbols = contexts.field("symbols")
+        sizes = symbols.value_lengths().to_numpy()
+        self.order = order
+        self.runs = ((keys[own] >> 3 << 8).repeat(sizes) | symbols.flatten().to_numpy()).view("<u8")
+        self.log_odds = contexts.field("log_odds").flatten().to_numpy().view("<u8")
+        # A shortcut past the binary search. The commonest context gets a contested slot.
+        rising = np.argsort(contexts.field("count").to_numpy().repeat(sizes))
+        self.slots = np.zeros(2 * len(self.runs), np.int32)
+        self.slots[_slots(self.runs[rising], len(self.slots))] = rising
+
+    def predict(self, runs: np.ndarray) -> np.ndarray:
+        """The log odds of a 1 at each of a run's last eight bits, packed; 0 for a new context."""
+        if not len(self.runs):
+            return np.zeros_like(runs)
+        guesses = self.slots.take(_slots(runs, len(self.slots))).astype(np.intp)
+        found, missed = self.log_odds.take(guesses), np.flatnonzero(self.runs.take(guesses) != runs)
+        # No known run begins with more of a run's bits than one of its two neighbours does.
+        near = np.searchsorted(self.runs, runs[missed]) - np.arange(2)[:, None]
+        xors = np.minimum(self.runs.take(near, mode="clip") ^ runs[missed], 256).view(np.int64)
+        above, below = self.log_odds.take(near, mode="clip") & _SAME_PAST.take(xors)
+        found[missed] = above | below
+        return found
+
+
 @dataclass(frozen=True)
 class ContextModel:
-    """The log odds of a 1 bit for each hashed context, in one table that all `orders` share."""
+    """Every context is either in the `frequent` predictor of its order, or a row of `rare`."""
 
-    orders: tuple[int, ...]
-    log_odds: np.ndarray
+    frequent: tuple[Predictor, ...]
+    rare: DataFrame | None
 
 
 def fit_contexts(
     documents: DataFrame,
     *,
     orders: Sequence[int] = (1, 2, 3, 5),
-    table_bits: int = 23,
+    broadcast_runs: int = 2**22,
     text: str = "text",
 ) -> ContextModel:
     """Count every bit of every text under the contexts of the last `orders` bytes.
 
-    The model has `2**table_bits` bytes whatever the corpus; a task needs eight times that to count.
     A null text is an empty one, and repeated rows count each time. With no rows, nothing is known.
+    At most `broadcast_runs` pairs of a context and its next byte are broadcast, at 24 bytes each.
+    That only decides how the counts reach the texts, and never changes a score.
     """
     orders = tuple(sorted(set(orders)))
-    if len(orders) < 2 or orders[0] < 1 or orders[-1] >= _HISTORY or not 16 <= table_bits <= 28:
-        raise ValueError("Give two or more orders from 1 to 7, and from 16 to 28 table bits.")
-    cells = 2**table_bits
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, seen = np.zeros(2 * cells, np.uint32), 0
-        for batch in batches:
-            for _, texts in chunks(batch[0], _COUNTED_BYTES):
-                if seen > _BYTES_PER_TABLE:
-                    yield _as_slabs(dict(enumerate(counts.reshape(-1, 2 * _SLAB_CELLS))))
-                    counts[:], seen = 0, 0
-                _count_bits(texts, orders, counts)
-                seen += len(texts.bytes) + len(texts)
-        if seen:
-            yield _as_slabs(dict(enumerate(counts.reshape(-1, 2 * _SLAB_CELLS))))
-
-    # The tables of all tasks are added slab by slab, in two steps, so no task receives many.
-    spark, schema = documents.sparkSession, "slab long, counts binary"
-    spread = F.pmod(F.crc32("counts"), F.lit(isqrt(shuffle_partitions(spark))))
-    slabs = documents.select(readable(text)).mapInArrow(count, schema)
-    slabs = slabs.repartition("slab", spread).mapInArrow(_add_slabs, schema)
-    slabs = slabs.repartition("slab").mapInArrow(_slab_log_odds, "slab long, log_odds binary")
-
-    log_odds = np.zeros((cells // _SLAB_CELLS, _SLAB_CELLS), np.int8)
-    for slab, values in slabs.collect():
-        log_odds[slab] = np.frombuffer(values, np.int8)
-    return ContextModel(orders, log_odds.ravel())
+    if len(orders) < 2 or orders[0] < 1 or orders[-1] >= _HISTORY:
+        raise ValueError("Give two or more orders from 1 to 7.")
+
+    partial = documents.select(readable(text)).mapInArrow(
+        lambda batches: _count_runs(batches, orders), "context long, symbol short, count long"
+    )
+    counts = partial.repartition("context").groupBy("context", "symbol").agg(F.expr("sum(count) n"))
+    grouped = counts.groupBy("context").agg(
+        F.expr("sum(n) AS count"), F.expr("sort_array(collect_list(struct(symbol, n))) AS next")
+    )
+    symbols = F.col("next.symbol").alias("symbols")
+    log_odds = F.arrow_udf(_log_odds, "array<bigint>")("next.symbol", "next.n").alias("log_odds")
+    contexts = stash(grouped.select("context", "count", symbols, log_odds), "contexts")
+
+    magnitude = F.length(F.bin("count"))
+    bands = contexts.groupBy(magnitude).agg(F.sum(F.size("symbols"))).collect()
+    runs, lowest = 0, 65
+    for band, size in sorted(bands, reverse=True):
+        runs += size
+        if runs <= broadcast_runs:
+            lowest = band
+    frequent = contexts.where(magnitude >= lowest).select(F.struct("*")).toArrow()[0]
+    frequent = frequent.combine_chunks()
+    rare = contexts.where(magnitude < lowest) if runs > broadcast_runs else None
+    return ContextModel(tuple(Predictor(order, frequent) for order in orders), rare)
 
 
 def score_texts(documents: DataFrame, model: ContextModel, text: str = "text") -> DataFrame:
@@ -110,16 +152,22 @@ def score_texts(documents: DataFrame, model: ContextModel, text: str = "text") -
     The end counts as a byte, so a null or empty text has the score of ending at once. Equal texts
     score alike, at any length. Columns with the added names are replaced, and all others are kept.
     """
-    shared, orders = documents.sparkSession.sparkContext.broadcast(model.log_odds), model.orders
-
-    def measure(texts: Texts) -> pa.Array:
-        return pa.array(surprisals(texts, ContextModel(orders, shared.value)))
-
-    measured = documents.select(
-        whole_row(documents, "score", "bits_per_byte"),
-        map_texts(lambda: measure, "double", text, chunk_bytes=_SCORED_BYTES).alias("nats"),
-        (F.octet_length(readable(text)) + 1).alias("size"),
-    )
+    shared = documents.sparkSession.sparkContext.broadcast(model.frequent)
+
+    def measure(texts: Texts, *joined: pa.Array) -> pa.Array:
+        orders = [predictor.order for predictor in shared.value]
+        rare = [Predictor(order, lists.flatten()) for lists in joined for order in orders]
+        return pa.array(surprisals(texts, shared.value, rare))
+
+    rows, joined = documents.select(whole_row(documents, "score", "bits_per_byte")), []
+    content = F.col(f"row.{text}")
+    if model.rare is not None:
+        rows, joined = _with_rare_contexts(rows, content, shared, model.rare), [F.col("rare")]
+    measured = rows.select(
+        "row",
+        map_texts(lambda: measure, "double", content, *joined, chunk_bytes=_SCORED_BYTES),
+        F.octet_length(readable(content)) + 1,
+    ).toDF("row", "nats", "size")
     return measured.select(
         "row.*",
         (-F.col("nats") / log(10)).alias("score"),
@@ -127,7 +175,40 @@ def score_texts(documents: DataFrame, model: ContextModel, text: str = "text") -
     )
 
 
-def surprisals(texts: Texts, model: ContextModel) -> np.ndarray:
+def _with_rare_contexts(
+    rows: DataFrame, text: Column, frequent: Broadcast, rare: DataFrame
+) -> DataFrame:
+    """Each `row` with the list of the `rare` contexts that its text holds."""
+
+    def missing(texts: Texts) -> pa.Array:
+        windows, keys, holders = _windows(texts), [], []
+        owner = owners(offsets_of(np.diff(texts.offsets) + 1))
+        for predictor in frequent.value:
+            contexts = windows << 8 >> 8 * (_HISTORY - predictor.order)
+            unknown = predictor.predict(contexts << 8 | windows >> 56) == 0
+            keys.append(_keys(contexts[unknown], predictor.order))
+            holders.append(owner[unknown])
+        keys, holders = np.concatenate(keys), np.concatenate(holders)
+        offsets = offsets_of(np.bincount(holders, minlength=len(texts)))
+        return lists_of(keys[np.argsort(holders, kind="stable")], offsets)
+
+    # The numbers are stored with the rows, so they mean the same to both sides of the join.
+    numbered = rows.select(
+        "row",
+        F.array_distinct(map_texts(lambda: missing, "array<bigint>", text)).alias("missing"),
+        F.monotonically_increasing_id().alias("number"),
+    )
+    numbered = stash(numbered, "texts")
+    wanted = numbered.select("number", F.explode("missing").alias("context"))
+    found = lookup(wanted, rare, ["context"], how="inner").repartition("number")
+    lists = found.groupBy("number").agg(F.collect_list(F.struct(*rare.columns)).alias("rare"))
+    joined = numbered.join(lists, "number", "left")
+    return joined.select("row", F.coalesce("rare", F.array()).alias("rare"))
+
+
+def surprisals(
+    texts: Texts, frequent: Sequence[Predictor], rare: Sequence[Predictor] = ()
+) -> np.ndarray:
     """Each text's negative natural log probability. Texts of like length are read side by side."""
     lengths = np.diff(texts.offsets) + 1
     grain = np.maximum(2 ** (np.log2(lengths).astype(int) - 3.0), 16)
@@ -139,15 +220,20 @@ def surprisals(texts: Texts, model: ContextModel) -> np.ndarray:
             padded = np.full((len(group), _HISTORY + width), _EDGE, np.uint8)
             for row, start, end in zip(padded, texts.offsets[group], texts.offsets[group + 1]):
                 row[_HISTORY : _HISTORY + end - start] = texts.bytes[start:end]
-            nats[group] = _read(padded, lengths[group], model)
+            nats[group] = _read(padded, lengths[group], frequent, rare)
     return nats
 
 
-def _read(padded: np.ndarray, lengths: np.ndarray, model: ContextModel) -> np.ndarray:
+def _read(
+    padded: np.ndarray,
+    lengths: np.ndarray,
+    frequent: Sequence[Predictor],
+    rare: Sequence[Predictor],
+) -> np.ndarray:
     """Predict and learn through rows of equal width. Axes: bit place, text, input or gate, byte."""
     count, width = len(padded), padded.shape[1] - _HISTORY
     histories = np.ndarray((count, width), "<u8", padded, strides=(padded.shape[1], 1))
-    orders = np.array(model.orders, np.uint64)[:, None, None]
+    orders = np.array([predictor.order for predictor in frequent], np.uint64)[:, None, None]
     weights = np.tile(_first_weights(len(orders)) / _STEPS_PER_LOGIT, (8, count, 1, 1))
     gate_uses = np.full((count, _GATES, 1), _MIXER_PRIOR_BYTES, np.float32)
     # Per text and short context: the mixer's summed errors (real) and variances (imaginary).
@@ -161,10 +247,15 @@ def _read(padded: np.ndarray, lengths: np.ndarray, model: ContextModel) -> np.nd
         symbols = padded[:, _HISTORY + start : _HISTORY + end].astype(np.intp)
         nodes, bits = _NODES.take(symbols, axis=1), _BITS.take(symbols, axis=1)
         history = histories[:, start:end].copy()
-        contexts = _first_cells(history >> 8 * (_HISTORY - orders), orders, len(model.log_odds))
+        contexts = history >> 8 * (_HISTORY - orders)
         inputs = np.empty((len(orders), *nodes.shape), np.float32)
-        for log_odds, cells in zip(inputs, contexts):
-            log_odds[:] = model.log_odds.take(cells + nodes)
+        for index, context in enumerate(contexts):
+            runs = (context << 8 | symbols.view(np.uint64)).ravel()
+            packed = frequent[index].predict(runs)
+            if rare:
+                unknown = np.flatnonzero(packed == 0)
+                packed[unknown] = rare[index].predict(runs[unknown])
+            inputs[index] = packed.view(np.int8).reshape(count, -1, 8).transpose(2, 0, 1)
         inputs = inputs.transpose(1, 2, 0, 3)
 
         # The gate: is the longest context new, or known inside a word, or known between words?
@@ -173,7 +264,7 @@ def _read(padded: np.ndarray, lengths: np.ndarray, model: ContextModel) -> np.nd
         chosen = ((gates[:, None] == _EACH_GATE) & in_text[:, None]).astype(np.float32)
         mixed = np.einsum("ptgb,tgb->ptb", weights @ inputs, chosen).clip(-20, 20)
 
-        own = own_start + (contexts[1] & (own_cells - 1)) + nodes
+        own = own_start + _slots(contexts[1], own_cells) + nodes
         past = record.take(own)
         refined = mixed + (past.real / past.imag).clip(-4, 4)
         odds_against = (1 + np.exp(refined * (1 - 2 * bits))).prod(axis=0, dtype=float)
@@ -198,59 +289,65 @@ def _first_weights(inputs: int) -> np.ndarray:
     return (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _first_cells(contexts: np.ndarray, order: np.ndarray | int, cells: int) -> np.ndarray:
-    """Where each context's 255 cells begin. Few of them are ever used, so the runs may overlap."""
-    hashes = (contexts << 3 | order) * GOLDEN
-    return ((hashes >> 32) * (cells - 256) >> 32).view(np.int64)
+def _slots(values: np.ndarray, slots: int) -> np.ndarray:
+    return ((values * GOLDEN >> 32) * slots >> 32).view(np.int64)
+
+
+def _keys(contexts: np.ndarray, order: int) -> np.ndarray:
+    """A context's bytes and their number, which fit 59 bits whole."""
+    return (contexts << 3 | order).view(np.int64)
 
 
-def _count_bits(texts: Texts, orders: Sequence[int], counts: np.ndarray) -> None:
-    """Add to each cell's count of zeros and of ones. Equal runs of bytes are tallied first."""
+def _windows(texts: Texts) -> np.ndarray:
+    """Each predicted byte as the highest of eight, with the seven that come before it."""
     data = np.insert(texts.bytes, np.repeat(texts.offsets, _HISTORY), _EDGE)
     # Of the edge bytes after a text, the first is its end and is predicted like any other byte.
     predicted = data != _EDGE
     predicted[texts.offsets[1:] + _HISTORY * np.arange(1, len(texts) + 1)] = True
-    # Each run of bytes ends in a predicted one, which is its highest.
-    runs = np.ndarray(len(data) - _HISTORY + 1, "<u8", data, strides=1)[predicted[_HISTORY - 1 :]]
-    runs, times = tally(runs >> 8 * (_HISTORY - 1 - orders[-1]))
-    for order in orders:
-        shorter, firsts = np.unique(runs >> 8 * (orders[-1] - order), return_index=True)
-        symbols = (shorter >> 8 * order).view(np.int64)
-        cells = _first_cells(shorter & (256**order - 1), order, len(counts) // 2)
-        slots = 2 * cells[:, None] + _COUNTS_OF.take(symbols, axis=0)
-        np.add.at(counts, slots.ravel(), np.add.reduceat(times, firsts).astype(np.uint32).repeat(8))
+    return np.ndarray(len(data) - _HISTORY + 1, "<u8", data, strides=1)[predicted[_HISTORY - 1 :]]
 
 
-def _as_slabs(slabs: dict[int, np.ndarray]) -> pa.RecordBatch:
-    """Each slab as a bit map of its counts above 0, followed by just these, compressed."""
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among sorted keys, and the sum of the counts of each."""
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[firsts], np.add.reduceat(counts, firsts, axis=-1)
 
-    def pack(counts: np.ndarray) -> bytes:
-        used = counts != 0
-        values = counts.take(np.flatnonzero(used)).astype("<u8")
-        return np.packbits(used).tobytes() + pa.compress(values, "zstd", asbytes=True)
 
-    return pa.record_batch({"slab": list(slabs), "counts": list(map(pack, slabs.values()))})
+def _count_runs(
+    batches: Iterator[pa.RecordBatch], orders: Sequence[int]
+) -> Iterator[pa.RecordBatch]:
+    """Partial counts of each byte after each context. The longest contexts give all the others."""
 
+    def of_all_orders(windows: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for order in orders:
+            shorter, counts = _summed(windows >> 8 * (orders[-1] - order), times)
+            keys = _keys(shorter & (256**order - 1), order)
+            symbols = (shorter >> 8 * order).astype(np.int16)
+            yield pa.record_batch({"context": keys, "symbol": symbols, "count": counts})
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    sums = defaultdict(lambda: np.zeros(2 * _SLAB_CELLS, np.uint64))
+    held = nothing = np.empty(0, np.uint64), np.empty(0, np.int64)
     for batch in batches:
-        for slab, value in zip(batch["slab"].to_pylist(), batch["counts"]):
-            content = np.frombuffer(value.as_buffer(), np.uint8)
-            bit_map, packed = np.split(content, [2 * _SLAB_CELLS // 8])
-            used = np.flatnonzero(np.unpackbits(bit_map).view(bool))
-            sums[slab][used] += np.frombuffer(pa.decompress(packed, 8 * len(used), "zstd"), "<u8")
-    return sums
-
-
-def _add_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if sums := _summed(batches):
-        yield _as_slabs(sums)
-
-
-def _slab_log_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for slab, counts in _summed(batches).items():
-        zeros, ones = counts[0::2], counts[1::2]
+        for _, texts in chunks(batch[0], _COUNTED_BYTES):
+            if len(held[0]) > _HELD_COUNTS:
+                yield from of_all_orders(*held)
+                held = nothing
+            more = tally(_windows(texts) >> 8 * (_HISTORY - 1 - orders[-1]))
+            windows, times = map(np.concatenate, zip(held, more))
+            rising = np.argsort(windows, kind="stable")
+            held = _summed(windows[rising], times[rising])
+    if len(held[0]):
+        yield from of_all_orders(*held)
+
+
+def _log_odds(symbols: pa.Array, counts: pa.Array) -> pa.Array:
+    """For the sorted bytes that followed each context, the log odds at their eight bits, packed."""
+    offsets = offsets_of(symbols.value_lengths().to_numpy())
+    runs, times = owners(offsets) << 8 | symbols.flatten().to_numpy(), counts.flatten().to_numpy()
+    packed = np.empty((len(runs), 8), np.int8)
+    for place in range(8):
+        bits = runs >> (7 - place) & 1
+        parts = np.stack([times * (1 - bits), times * bits, np.ones_like(times)])
+        _, (zeros, ones, sizes) = _summed(runs >> (8 - place), parts)
         steps = _STEPS_PER_LOGIT * np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
-        steps = np.copysign(np.abs(steps).round().clip(1, 127), steps) * (zeros + ones > 0)
-        yield pa.record_batch({"slab": [slab], "log_odds": [steps.astype(np.int8).tobytes()]})
+        packed[:, place] = np.copysign(np.abs(steps).round().clip(1, 127), steps).repeat(sizes)
+    return lists_of(packed.view("<i8").ravel(), offsets)

@@ -1,6 +1,8 @@
 import re
 from collections import Counter
-from math import log, log10
+from math import copysign, log, log10
+from random import Random
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +19,14 @@ from tests.llm.support import (
     texts_of,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 TRAINING = [(n, prose(n, 400)) for n in range(200)]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_contexts(documents(spark, TRAINING), table_bits=20)
+    return fit_contexts(documents(spark, TRAINING)).frequent
 
 
 def bits_per_byte(text: str, model) -> float:
@@ -43,7 +45,7 @@ def test_the_model_keeps_learning_inside_a_text(model):
 
 
 def test_probabilities_of_all_short_texts_stay_below_one(spark):
-    model = fit_contexts(documents(spark, enumerate(["", "a", "b", "ab"] * 200)), table_bits=20)
+    model = fit_contexts(documents(spark, enumerate(["", "a", "b", "ab"] * 200))).frequent
     letters = [chr(point) for point in range(128)]
     strings = ["", *letters, *(a + b for a in "ab" for b in letters)]
     probabilities = dict(zip(strings, np.exp(-surprisals(Texts(pa.array(strings)), model))))
@@ -55,13 +57,54 @@ def test_a_score_depends_on_no_other_text_and_no_partitioning(spark, model):
     strings = [prose(n, 90 + n) for n in range(40)]
     alone = [surprisals(texts_of([text]), model)[0] for text in strings]
     assert list(surprisals(texts_of(strings), model)) == alone
-    again = fit_contexts(documents(spark, TRAINING).repartition(5), table_bits=20)
-    assert np.array_equal(again.log_odds, model.log_odds)
+    again = fit_contexts(documents(spark, TRAINING).repartition(5)).frequent
+    for one, other in zip(again, model, strict=True):
+        assert np.array_equal(one.runs, other.runs) and np.array_equal(one.log_odds, other.log_odds)
+
+
+def test_unrelated_contexts_leave_a_score_alone(spark):
+    # Made-up noise. It has none of the scored text's bytes, and starts as the plain rows do.
+    noise = ["#" + "".join(Random(n).choices(ascii_uppercase, k=5000)) for n in range(40)]
+    scores = []
+    for others in (noise, ["#"] * len(noise)):
+        model = fit_contexts(documents(spark, [*TRAINING[:5], *enumerate(others)]))
+        scores.append(score_texts(documents(spark, [(1, prose("new", 300))]), model).first().score)
+    assert scores[0] == scores[1]
+
+
+def test_predictions_match_bits_counted_one_by_one(spark):
+    def bits_of(text: str, order: int):
+        data = b"\xff" * order + text.encode() + b"\xff"
+        for at in range(order, len(data)):
+            spelled = f"{data[at]:08b}"
+            yield from ((data[at - order : at], spelled[:n], spelled[n]) for n in range(8))
+
+    training = ["", "\0\0a", prose(1, 200), prose(2, 200, "ru")]
+    unseen = prose(1, 30) + prose(3, 50, "de") + prose(4, 50, "ru")
+    for predictor in fit_contexts(documents(spark, enumerate(training)), orders=(1, 3, 7)).frequent:
+        counts = Counter(bit for text in training for bit in bits_of(text, predictor.order))
+        bits, expected = list(bits_of(unseen, predictor.order)), []
+        for context, before, _ in bits:
+            zeros, ones = (counts[context, before, bit] for bit in "01")
+            steps = 12 * log((ones + 0.3) / (zeros + 0.3))
+            expected.append(copysign(max(round(abs(steps)), 1), steps) if zeros + ones else 0)
+        runs = [int.from_bytes(past, "little") << 8 | int(a + b, 2) for past, a, b in bits[7::8]]
+        assert predictor.predict(np.array(runs, np.uint64)).view(np.int8).tolist() == expected
+
+
+@pytest.mark.parametrize("broadcast_runs", [0, 2000])
+def test_scores_are_equal_however_many_contexts_are_broadcast(spark, cluster_plans, broadcast_runs):
+    training = documents(spark, odd_rows())
+    frame = with_clashing_columns(documents(spark, [*odd_rows(), (7, prose(7, 50, "ru"))]), "rare")
+    model = fit_contexts(training, broadcast_runs=broadcast_runs)
+    assert sum(len(predictor.runs) for predictor in model.frequent) <= broadcast_runs
+    assert not model.rare.isEmpty()
+    assert rows_of(score_texts(frame, model)) == rows_of(score_texts(frame, fit_contexts(training)))
 
 
 def test_context_mixing_on_odd_rows(spark):
     frame = with_clashing_columns(documents(spark, odd_rows()), "score", "nats")
-    rows = score_texts(frame, fit_contexts(frame, table_bits=18)).collect()
+    rows = score_texts(frame, fit_contexts(frame)).collect()
     assert len(rows) == len(odd_rows()) and all(-np.inf < row.score < 0 for row in rows)
     assert rows[0].score == rows[1].score and rows[4].score == rows[5].score
     assert_clashing_columns_kept(rows)
@@ -69,7 +112,7 @@ def test_context_mixing_on_odd_rows(spark):
 
 def test_a_model_of_no_texts_spends_eight_bits_on_a_byte(spark):
     nothing = documents(spark, [])
-    model = fit_contexts(nothing, table_bits=16)
+    model = fit_contexts(nothing)
     scored = score_texts(documents(spark, [(1, "abc")]), model)
     assert scored.first().bits_per_byte == pytest.approx(8)
     assert score_texts(nothing, model).collect() == []
