@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.execution import checkpoint, measure
+from staymart.execution import checkpoint
 from staymart.llm.alignment import OrderMinHash, are_similar, shingles_of, with_occurrences
 from staymart.llm.batches import Texts, lists_of, map_texts, offsets_of
 from staymart.llm.frames import (
@@ -36,6 +36,8 @@ from staymart.operators.components import connected_components
 
 # The most texts with one shingle that meet its probes in the same task.
 _TEXTS_PER_SALT = 256
+# A task that has united more nodes than this hands on their links and starts afresh.
+_HELD_NODES = 2**18
 
 
 def find_near_duplicates(
@@ -148,15 +150,12 @@ def _verified(pairs: DataFrame, words: DataFrame, width: int, similarity: float)
 
 def _classes(links: DataFrame) -> DataFrame:
     """Each linked `node` with the smallest that it can reach, as its `component`."""
-    measured = measure(links)
-    if measured.fits_one_task:
-        united = measured.frame.coalesce(1).mapInArrow(_unite, "node long, component long")
-        return checkpoint(united)
-    return stash(connected_components(measured.frame), "classes")
+    contracted = links.mapInArrow(_contract, "node long, component long")
+    return stash(connected_components(contracted), "classes")
 
 
-def _unite(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Connected components by union-find, for links that were measured to be few."""
+def _contract(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By union-find, stars that connect the same nodes as one partition's links."""
     parents = {}
 
     def root(node: int) -> int:
@@ -164,12 +163,19 @@ def _unite(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parents[node], node = parents[parent], parent
         return node
 
+    def stars() -> pa.RecordBatch:
+        nodes = list(parents)
+        return pa.record_batch({"node": nodes, "component": list(map(root, nodes))})
+
     for batch in links:
+        if len(parents) > _HELD_NODES:
+            yield stars()
+            parents.clear()
         for ends in zip(batch[0].to_pylist(), batch[1].to_pylist()):
             low, high = sorted(map(root, ends))
             parents[high] = low
-    if nodes := list(parents):
-        yield pa.record_batch({"node": nodes, "component": list(map(root, nodes))})
+    if parents:
+        yield stars()
 
 
 def _with_class(nodes: DataFrame, classes: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from staymart.llm import alignment
+from staymart.llm import alignment, near_duplicates
 from staymart.llm.alignment import OrderMinHash, are_similar, banded_distance, shingles_of
 from staymart.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from staymart.operators.components import connected_components
 from tests.llm.support import (
     assert_clashing_columns_kept,
     documents,
@@ -111,6 +112,19 @@ def test_classes_match_brute_force(spark, either_plan):
     assert 30 < len(set(expected.values())) < len(strings) - 25
 
 
+def test_even_few_links_are_contracted_in_their_own_partitions(spark, monkeypatch):
+    roots = set()
+
+    def noting_roots(links):
+        roots.update(row.component for row in links.collect())
+        return connected_components(links)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", noting_roots)
+    chain = spark.range(0, 400, 1, 4).selectExpr("id AS node", "id + 1 AS other")
+    assert dict(near_duplicates._classes(chain).collect()) == dict.fromkeys(range(401), 0)
+    assert roots == {0, 100, 200, 300}
+
+
 def test_no_pair_is_lost_in_a_crowded_bucket(spark):
     # With one entry of one shingle, all of these share a bucket whose hub resembles only its twin.
     random, hasher = Random(2), {"sketch_size": 1, "picks": 1}
