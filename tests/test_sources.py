@@ -93,6 +93,30 @@ def test_a_file_may_mix_its_line_endings(spark, read_text, header_end, record_en
             assert rows_of(read_text(text).select("id", "name", "price")) == rows_of(as_read(rows))
 
 
+def test_one_plain_file_is_parsed_by_many_tasks(spark, tmp_path):
+    rows, file = awkward_rows(500), tmp_path / "a [1] 100%.csv"
+    file.write_bytes(to_csv(rows, "\r\n").encode("utf-8-sig"))
+    splits = spark.sparkContext.defaultParallelism + 8
+    size = {"spark.sql.files.maxPartitionBytes": str(file.stat().st_size // splits)}
+    with settings(spark, SMALL_PIECES | size):
+        table = read_csv(spark, str(tmp_path), SCHEMA)
+    assert table.rdd.getNumPartitions() >= splits
+    assert rows_of(table) == rows_of(as_read(rows))
+
+
+def test_splits_may_fall_in_a_header_and_among_stray_quotes(spark, tmp_path):
+    records = '1,5" tv,2\n2,"a""\n""b"c",3\r\n3,"\n",4\r4,"\n,""\n\n"\n5,"",6\n'
+    text = "\r\n" * 600 + 'id,"' + "x\n" * 800 + '",price\n' + records * 70
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"name,ID\nb,7\n"))
+    whole = read_csv(spark, str(tmp_path), SCHEMA)
+    with settings(spark, SMALL_PIECES):
+        assert_same_rows(read_csv(spark, str(tmp_path), SCHEMA), whole)
+        (tmp_path / "c.csv").write_text('id,name\n1,"open\n' + "2,b\n" * 500)
+        with pytest.raises(ValueError, match="not closed"):
+            read_csv(spark, f"{tmp_path}/c.csv", SCHEMA)
+
+
 def test_a_header_may_be_long_and_start_late(spark, read_text):
     long_name = "x\n" * 40_000
     table = read_text("\r\n\n" * 40_000 + f'id,"{long_name}",price\n1,5" tv,2.5\r\n\r\n')
