@@ -33,7 +33,9 @@ class Texts:
     """Consecutive non-null texts. Text `i` is `bytes[offsets[i]:offsets[i + 1]]`, in UTF-8."""
 
     def __init__(self, strings: pa.Array):
-        self.strings = strings = strings.cast(pa.large_string())
+        # A cast slice still points into its parent's bytes, where kernels such as `ascii_lower`
+        # misread it. The copy starts at its own first byte.
+        self.strings = strings = pa.concat_arrays([strings]).cast(pa.large_string())
         _, offsets, data = strings.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
         self.bytes = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from staymart.llm.batches import Texts
+from staymart.llm.batches import CHUNK_ROWS, Texts
 from staymart.llm.context_mixing import fit_contexts, score_texts, surprisals
 from staymart.llm.unigrams import fit_unigrams, score_unigrams
 from tests.llm.support import (
@@ -144,6 +144,18 @@ def test_unigram_scores_are_exact_however_many_words_are_broadcast(spark, broadc
     assert_clashing_columns_kept(result.collect())
 
 
+def test_unigrams_are_exact_beyond_the_first_chunk_of_a_batch(spark):
+    rows = [(n, "a" if n < CHUNK_ROWS else "B c b") for n in range(CHUNK_ROWS + 2)]
+    frame = documents(spark, rows).select("doc_id", "text").coalesce(1)
+    model = fit_unigrams(frame)
+    counts = {"a": CHUNK_ROWS, "b": 4, "c": 2, "END": len(rows)}
+    assert dict(model.counts.collect()) == counts
+    mass = sum(counts.values()) + 0.5 * (len(counts) + 1)
+    score = sum(log10((counts[token] + 0.5) / mass) for token in ("b", "c", "b", "END"))
+    last = sorted(score_unigrams(frame, model).collect())[-2:]
+    assert_same_rows(last, [(n, 4, 4, score) for n, _ in rows[-2:]])
+
+
 def test_unigrams_of_no_texts(spark):
     model = fit_unigrams(documents(spark, []))
     assert score_unigrams(documents(spark, [(1, "a b")]), model).first()[-3:] == (3, 0, 0)
