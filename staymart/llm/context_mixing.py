@@ -42,9 +42,9 @@ from staymart.operators.lookup import lookup
 # No UTF-8 text holds this byte. It pads the context at the start of a text, and marks its end.
 _EDGE = 0xFF
 _HISTORY = 8
-# For each of a byte's bits, from the highest: the bit, and the bits before it after a leading 1.
-_BITS = np.array([np.arange(256) >> (7 - place) & 1 for place in range(8)], np.float32)
-_NODES = np.array([(np.arange(256) + 256) >> (8 - place) for place in range(8)])
+# For each of a byte's bits, from the highest: how many follow it.
+_BITS_AFTER = np.arange(7, -1, -1, dtype=np.int16)[:, None, None]
+_TO_HIGHEST_BYTE = np.array([[24], [16], [8], [0]], np.int32)
 # By the XOR of two runs, capped at 256: a mask of the bits that they predict from the same past.
 _SAME_PAST = np.array([256 ** min(9 - xor.bit_length(), 8) - 1 for xor in range(257)], np.uint64)
 
@@ -57,6 +57,7 @@ _STEPS_PER_LOGIT = 12
 _SCORED_BYTES = 2**24
 _BYTES_IN_STEP = 2**15
 _SHORTEST_BLOCK, _LONGEST_BLOCK = 128, 4096
+_PREDICTED_WIDTH = 8 * _LONGEST_BLOCK
 _GATES = 3
 _EACH_GATE = np.arange(_GATES, dtype=np.uint8)[:, None]
 _GATE_AFTER = np.array(
@@ -80,20 +81,58 @@ class Predictor:
         self.log_odds = contexts.field("log_odds").flatten().to_numpy().view("<u8")
         # A shortcut past the binary search. The commonest context gets a contested slot.
         rising = np.argsort(contexts.field("count").to_numpy().repeat(sizes))
-        self.slots = np.zeros(2 * len(self.runs), np.int32)
+        self.slots = np.zeros(1 << (2 * len(self.runs)).bit_length(), np.int32)
         self.slots[_slots(self.runs[rising], len(self.slots))] = rising
 
     def predict(self, runs: np.ndarray) -> np.ndarray:
         """The log odds of a 1 at each of a run's last eight bits, packed; 0 for a new context."""
         if not len(self.runs):
             return np.zeros_like(runs)
-        guesses = self.slots.take(_slots(runs, len(self.slots))).astype(np.intp)
-        found, missed = self.log_odds.take(guesses), np.flatnonzero(self.runs.take(guesses) != runs)
+        guesses, missed = self._guess(runs)
+        found = self.log_odds.take(guesses, mode="clip")
+        found[missed] = self._search(runs[missed])
+        return found
+
+    def _guess(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place that each run's slot names, and the runs for which that is wrong."""
+        guesses = self.slots.take(_slots(runs, len(self.slots)), mode="clip").astype(np.intp)
+        return guesses, np.flatnonzero(self.runs.take(guesses, mode="clip") != runs)
+
+    def _search(self, runs: np.ndarray) -> np.ndarray:
         # No known run begins with more of a run's bits than one of its two neighbours does.
-        near = np.searchsorted(self.runs, runs[missed]) - np.arange(2)[:, None]
-        xors = np.minimum(self.runs.take(near, mode="clip") ^ runs[missed], 256).view(np.int64)
+        near = np.searchsorted(self.runs, runs) - np.arange(2)[:, None]
+        xors = np.minimum(self.runs.take(near, mode="clip") ^ runs, 256).view(np.int64)
         above, below = self.log_odds.take(near, mode="clip") & _SAME_PAST.take(xors)
-        found[missed] = above | below
+        return above | below
+
+
+class LongestPredictor(Predictor):
+    """A known run ends in a known run of each `shorter` order, so one lookup serves them all."""
+
+    def __init__(self, order: int, contexts: pa.StructArray, shorter: Sequence[Predictor]):
+        super().__init__(order, contexts)
+        self.shorter, below = shorter, shorter[-1]
+        endings = _shortened(self.runs, order - below.order)
+        self.endings = np.searchsorted(below.runs, endings).astype(np.int32)
+        self.of_endings = self._predict_shorter(below.runs, below.order)
+
+    def predict_all(self, runs: np.ndarray) -> np.ndarray:
+        """What each order predicts for the runs, in a column each."""
+        if not len(self.runs):
+            return self._predict_shorter(runs, self.order)
+        guesses, missed = self._guess(runs)
+        found = self.of_endings.take(self.endings.take(guesses, mode="clip"), axis=0, mode="clip")
+        found[:, -1] = self.log_odds.take(guesses, mode="clip")
+        distinct, places = np.unique(runs[missed], return_inverse=True)
+        searched = self._predict_shorter(distinct, self.order)
+        searched[:, -1] = self._search(distinct)
+        found[missed] = searched.take(places, axis=0)
+        return found
+
+    def _predict_shorter(self, runs: np.ndarray, order: int) -> np.ndarray:
+        found = np.zeros((len(runs), len(self.shorter) + 1), np.uint64)
+        for column, predictor in zip(found.T, self.shorter):
+            column[:] = predictor.predict(_shortened(runs, order - predictor.order))
         return found
 
 
@@ -115,8 +154,8 @@ def fit_contexts(
     """Count every bit of every text under the contexts of the last `orders` bytes.
 
     A null text is an empty one, and repeated rows count each time. With no rows, nothing is known.
-    At most `broadcast_runs` pairs of a context and its next byte are broadcast, at 24 bytes each.
-    That only decides how the counts reach the texts, and never changes a score.
+    At most `broadcast_runs` pairs of a context and its next byte are broadcast, at about 40 bytes
+    each. That only decides how the counts reach the texts, and never changes a score.
     """
     orders = tuple(sorted(set(orders)))
     if len(orders) < 2 or orders[0] < 1 or orders[-1] >= _HISTORY:
@@ -143,7 +182,8 @@ def fit_contexts(
     frequent = contexts.where(magnitude >= lowest).select(F.struct("*")).toArrow()[0]
     frequent = frequent.combine_chunks()
     rare = contexts.where(magnitude < lowest) if runs > broadcast_runs else None
-    return ContextModel(tuple(Predictor(order, frequent) for order in orders), rare)
+    shorter = [Predictor(order, frequent) for order in orders[:-1]]
+    return ContextModel((*shorter, LongestPredictor(orders[-1], frequent, shorter)), rare)
 
 
 def score_texts(documents: DataFrame, model: ContextModel, text: str = "text") -> DataFrame:
@@ -224,6 +264,42 @@ def surprisals(
     return nats
 
 
+def _blocks(
+    padded: np.ndarray, frequent: Sequence[Predictor], rare: Sequence[Predictor]
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Each block's start and end, with the history and the packed predictions of its bytes.
+
+    The predictors don't learn, so they are asked for many short blocks at once.
+    """
+    count, width = len(padded), padded.shape[1] - _HISTORY
+    histories = np.ndarray((count, width), "<u8", padded, strides=(padded.shape[1], 1))
+    longest, start = frequent[-1], 0
+    for first in range(0, width, _PREDICTED_WIDTH):
+        last = min(first + _PREDICTED_WIDTH, width)
+        history = histories[:, first:last].copy()
+        runs = history >> 8 * (_HISTORY - longest.order) << 8
+        runs = (runs | padded[:, _HISTORY + first : _HISTORY + last]).ravel()
+        packed = longest.predict_all(runs)
+        for column, predictor in zip(packed.T, rare):
+            new = np.flatnonzero(column == 0)
+            column[new] = predictor.predict(_shortened(runs[new], longest.order - predictor.order))
+        packed = packed.reshape(count, last - first, -1)
+        while start < last:
+            end = min(start + min(max(start, _SHORTEST_BLOCK), _LONGEST_BLOCK), width)
+            block = slice(start - first, end - first)
+            yield start, end, history[:, block], packed[:, block]
+            start = end
+
+
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    """Log odds by bit place, text, order and byte. Four are moved at once, then shifted apart."""
+    count, width, orders = packed.shape
+    halves = packed.view("<i4").reshape(count, width, orders, 2).transpose(3, 0, 2, 1).copy()
+    steps = halves.reshape(2, 1, -1) << _TO_HIGHEST_BYTE
+    steps >>= 24
+    return steps.astype(np.float32).reshape(8, count, orders, width)
+
+
 def _read(
     padded: np.ndarray,
     lengths: np.ndarray,
@@ -232,43 +308,37 @@ def _read(
 ) -> np.ndarray:
     """Predict and learn through rows of equal width. Axes: bit place, text, input or gate, byte."""
     count, width = len(padded), padded.shape[1] - _HISTORY
-    histories = np.ndarray((count, width), "<u8", padded, strides=(padded.shape[1], 1))
-    orders = np.array([predictor.order for predictor in frequent], np.uint64)[:, None, None]
-    weights = np.tile(_first_weights(len(orders)) / _STEPS_PER_LOGIT, (8, count, 1, 1))
+    weights = np.tile(_first_weights(len(frequent)) / _STEPS_PER_LOGIT, (8, count, 1, 1))
     gate_uses = np.full((count, _GATES, 1), _MIXER_PRIOR_BYTES, np.float32)
     # Per text and short context: the mixer's summed errors (real) and variances (imaginary).
     own_cells = min(2 << width.bit_length(), _CORRECTION_CELLS)
     record = np.full(count * (own_cells + 256), _CORRECTION_PRIOR * 1j, np.complex64)
     own_start = np.arange(count)[:, None] * (own_cells + 256)
 
-    nats, start = np.zeros(count), 0
-    while start < width:
-        end = min(start + min(max(start, _SHORTEST_BLOCK), _LONGEST_BLOCK), width)
-        symbols = padded[:, _HISTORY + start : _HISTORY + end].astype(np.intp)
-        nodes, bits = _NODES.take(symbols, axis=1), _BITS.take(symbols, axis=1)
-        history = histories[:, start:end].copy()
-        contexts = history >> 8 * (_HISTORY - orders)
-        inputs = np.empty((len(orders), *nodes.shape), np.float32)
-        for index, context in enumerate(contexts):
-            runs = (context << 8 | symbols.view(np.uint64)).ravel()
-            packed = frequent[index].predict(runs)
-            if rare:
-                unknown = np.flatnonzero(packed == 0)
-                packed[unknown] = rare[index].predict(runs[unknown])
-            inputs[index] = packed.view(np.int8).reshape(count, -1, 8).transpose(2, 0, 1)
-        inputs = inputs.transpose(1, 2, 0, 3)
+    nats = np.zeros(count)
+    for start, end, history, packed in _blocks(padded, frequent, rare):
+        symbols = padded[:, _HISTORY + start : _HISTORY + end].astype(np.int16) + 256
+        prefixes = symbols >> _BITS_AFTER
+        nodes, bits = prefixes >> 1, (prefixes & 1).astype(np.float32)
+        inputs = _unpacked(packed)
 
         # The gate: is the longest context new, or known inside a word, or known between words?
         gates = _GATE_AFTER.take((history >> 56).view(np.int64)) * (inputs[0, :, -1] != 0)
         in_text = np.arange(start, end) < lengths[:, None]
         chosen = ((gates[:, None] == _EACH_GATE) & in_text[:, None]).astype(np.float32)
-        mixed = np.einsum("ptgb,tgb->ptb", weights @ inputs, chosen).clip(-20, 20)
-
-        own = own_start + _slots(contexts[1], own_cells) + nodes
-        past = record.take(own)
-        refined = mixed + (past.real / past.imag).clip(-4, 4)
-        odds_against = (1 + np.exp(refined * (1 - 2 * bits))).prod(axis=0, dtype=float)
-        nats += (np.log(odds_against) * in_text).sum(axis=1)
+        mixed = np.einsum("ptgb,tgb->ptb", weights @ inputs, chosen)
+        mixed.clip(-20, 20, out=mixed)
+
+        own = nodes.astype(np.intp)
+        own += own_start + _slots(history >> 8 * (_HISTORY - frequent[1].order), own_cells)
+        past = record.take(own, mode="clip")
+        refined = past.real / past.imag
+        refined.clip(-4, 4, out=refined)
+        refined += mixed
+        refined *= 1 - 2 * bits
+        odds_against = np.exp(refined, out=refined)
+        odds_against += 1
+        nats += (np.log(odds_against.prod(axis=0, dtype=float)) * in_text).sum(axis=1)
 
         if end < width:
             expected = 1 / (1 + np.exp(-mixed))
@@ -278,7 +348,6 @@ def _read(
             weights += (_MIXER_RATE * slopes / gate_uses).clip(-0.2, 0.2) / _STEPS_PER_LOGIT
             past.real, past.imag = errors, expected * (1 - expected)
             np.add.at(record, own.ravel(), past.ravel())
-        start = end
     return nats
 
 
@@ -290,7 +359,13 @@ def _first_weights(inputs: int) -> np.ndarray:
 
 
 def _slots(values: np.ndarray, slots: int) -> np.ndarray:
-    return ((values * GOLDEN >> 32) * slots >> 32).view(np.int64)
+    """A hash of each value, below the power of two `slots`."""
+    return (values * GOLDEN >> 65 - slots.bit_length()).view(np.int64)
+
+
+def _shortened(runs: np.ndarray, dropped: int) -> np.ndarray:
+    """The runs without the `dropped` oldest bytes of their contexts."""
+    return runs >> 8 * (dropped + 1) << 8 | runs & 255
 
 
 def _keys(contexts: np.ndarray, order: int) -> np.ndarray:

@@ -92,6 +92,17 @@ def test_predictions_match_bits_counted_one_by_one(spark):
         assert predictor.predict(np.array(runs, np.uint64)).view(np.int8).tolist() == expected
 
 
+def test_one_lookup_predicts_what_each_order_does_alone(model):
+    data = b"\xff" * 5 + (TRAINING[0][1] + prose("unseen", 200) + prose(0, 50, "ru")).encode()
+
+    def runs(order: int) -> np.ndarray:
+        pasts = (int.from_bytes(data[at - order : at], "little") for at in range(5, len(data)))
+        return np.array([past << 8 | byte for past, byte in zip(pasts, data[5:])], np.uint64)
+
+    alone = [predictor.predict(runs(predictor.order)) for predictor in model]
+    assert np.array_equal(model[-1].predict_all(runs(5)).T, alone)
+
+
 @pytest.mark.parametrize("broadcast_runs", [0, 2000])
 def test_scores_are_equal_however_many_contexts_are_broadcast(spark, cluster_plans, broadcast_runs):
     training = documents(spark, odd_rows())
