@@ -18,7 +18,7 @@ from staymart.operators.lookup import SideTable, lookup, lookup_all
 from staymart.operators.ordering import first_per_key, number_rows, running_totals
 from staymart.operators.quantiles import quantile, ranked_values, variance
 from staymart.operators.sampling import sample_rows, with_fold
-from tests.support import assert_same_rows, components_of, plan_of, rows_of
+from tests.support import assert_same_rows, components_of, plan_of, rows_of, settings
 
 
 def largest_share(frame) -> float:
@@ -233,6 +233,21 @@ def test_profile_of_odd_names_types_and_values(spark):
     assert select_matching(frame, ["A.", "{"]).columns == ["a.b", "{x}"]
 
 
+def test_a_profile_counts_short_cells_in_bounded_stretches(spark, monkeypatch):
+    columns = "id - 150 AS id", "repeat(string(nullif(id % 7, 0)), 99) AS text"
+    frame = spark.range(0, 400, 1, 1).selectExpr("id % 300 AS id").selectExpr(*columns)
+    monkeypatch.setattr(profiling, "_TALLIED_BYTES", 1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        shuffled = profiling._partial_counts(frame).collect()
+        report = rows_of(profiling.profile({"t": frame}))
+    assert max(len(value or b"") for _, value, _ in shuffled) == 32
+    assert sum(index == 1 for index, _, _ in shuffled) == 7 * 400 / 50
+    assert report == [
+        ("t", "id", "bigint", 0, 0.0, 300, 400, 100),
+        ("t", "text", "string", 58, 14.5, 6, 400, 100),
+    ]
+
+
 def test_small_groups_are_excluded_and_accounted_for(spark):
     rows = literal_table(spark, [(key,) for key in [*"aaabb", None, None, None]], "key string")
     large = keep_large_groups(rows, "key", 3, "size")

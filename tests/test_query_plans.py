@@ -84,6 +84,13 @@ def test_the_quality_report_reads_and_hashes_each_cell_once(spark, sample_market
     assert not re.search("Exchange.*comments", plan)
 
 
+@pytest.mark.parametrize("names", ["a", "ab"])
+def test_profiled_values_are_shuffled_once_and_not_held_before(spark, names):
+    plan = plan_of(profile({name: spark.range(9) for name in names}))
+    _, before_shuffle = re.split("Exchange.*value", plan)
+    assert "Aggregate" not in before_shuffle
+
+
 @pytest.mark.parametrize(
     ("name", "surrogate_ids"),
     [
