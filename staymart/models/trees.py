@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import count
+from threading import Semaphore
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
@@ -26,6 +28,12 @@ _MIN_TASK_ROWS = 4_000
 _MAX_TASK_ROWS = 500_000
 # MLlib seeds its sampling per task, so the number of tasks must not follow the size of the cluster.
 _USUAL_TASKS = 8
+# Above this many rows, growing a forest in narrow passes saves more than the extra jobs cost.
+_NARROW_PASS_ROWS = 250_000
+# MLlib caches a 4-byte resample count per row and tree. Forests with more counts than this (1 GB)
+# grow two at a time: one fills the cores that the other leaves idle, and more only take memory.
+_MAX_SHARED_COUNTS = 2**28
+_LARGE_FOREST_TURN = Semaphore(2)
 
 
 @dataclass(frozen=True)
@@ -67,6 +75,11 @@ def _lay_out(rows: DataFrame, n_rows: int, features: Sequence[str], *key: str) -
     return checkpoint(_vectors(arranged, features).drop(*features))
 
 
+def _level_megabytes(n_features: int, depth: int, bins: int) -> int:
+    """Room for the widest level of one tree: three 8-byte sums per node, feature and bin."""
+    return math.ceil(2 ** (depth - 1) * n_features * bins * 3 * 8 / 2**20)
+
+
 def fit_forest(
     rows: DataFrame,
     features: Sequence[str] = FEATURES,
@@ -77,8 +90,9 @@ def fit_forest(
 ) -> TreeModel:
     """Average trees that each learn `price` from a resample of the rows, with all features.
 
-    A feature is split at up to `bins` of its quantiles. All trees grow at once, so the memory and
-    the shuffle of each pass grow with `trees` times `bins`.
+    A feature is split at up to `bins` of its quantiles. On few rows all trees grow at once. On many
+    rows a pass serves only a few trees, so that the sums it updates stay in the processor's cache.
+    The trees are the same either way.
     """
     drawn = measure(with_draw(rows.select(*features, "price"), seed))
     if not drawn.rows:
@@ -89,8 +103,13 @@ def fit_forest(
     forest = RandomForestRegressor(
         labelCol="price", numTrees=trees, maxDepth=depth, maxBins=bins, featureSubsetStrategy="all"
     )
+    if drawn.rows > _NARROW_PASS_ROWS:
+        level = _level_megabytes(len(features), depth, bins)
+        forest.setMaxMemoryInMB(min(level, forest.getMaxMemoryInMB()))
+    turn = _LARGE_FOREST_TURN if drawn.rows * trees > _MAX_SHARED_COUNTS else nullcontext()
     for attempt in count():
-        ensemble = forest.setSeed(seed + attempt).fit(training)
+        with turn:
+            ensemble = forest.setSeed(seed + attempt).fit(training)
         roots = (tree.rootNode() for tree in ensemble._java_obj.trees())
         if grown := sum(root.impurityStats().count() > 0 for root in roots):
             return ForestModel(features, ensemble, grown / trees, price_range)

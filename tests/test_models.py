@@ -1,16 +1,19 @@
 """Price models against NumPy, brute force and held-out accuracy."""
 
 import math
+from contextlib import suppress
 from functools import partial
 from itertools import combinations
+from threading import Barrier, BrokenBarrierError
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from staymart.execution import checkpoint
+from staymart.execution import checkpoint, concurrently
 from staymart.models import attribution, queries
 from staymart.models.amenities import amenity_gain
 from staymart.models.evaluation import cross_validate, score_held_out
@@ -157,6 +160,34 @@ def test_the_layout_for_training_does_not_follow_the_cores(spark, monkeypatch):
     assert rows_of(fit_forest(rows, "x", trees=3, depth=2).predict(rows)) == before
 
 
+def test_a_forest_on_many_rows_grows_the_same_trees_in_narrow_passes(spark, monkeypatch):
+    columns = "id % 251 AS x", "id % 241 AS y", "double(x * y + pmod(hash(id), 100)) AS price"
+    rows = spark.range(260_000).selectExpr(*columns)
+    # The deepest level of one tree takes 1.4 MB, so 2 MB cannot hold that of all three.
+    narrow = fit_forest(rows, "xy", trees=3, bins=256).ensemble
+    assert narrow.getMaxMemoryInMB() == 2
+    monkeypatch.setattr("staymart.models.trees._NARROW_PASS_ROWS", 260_000)
+    wide = fit_forest(rows, "xy", trees=3, bins=256).ensemble
+    assert wide.getMaxMemoryInMB() == 256
+    assert narrow.toDebugString.splitlines()[1:] == wide.toDebugString.splitlines()[1:]
+
+
+@pytest.mark.parametrize("trees, together", [(2, True), (3, False)])
+def test_only_forests_with_large_resamples_take_turns(spark, monkeypatch, trees, together):
+    rows = spark.range(50).selectExpr("id AS x", "double(id) AS price")
+    all_three, fit = Barrier(3, timeout=120 if together else 5), RandomForestRegressor.fit
+
+    def meet_and_fit(forest, training):
+        with suppress(BrokenBarrierError):
+            all_three.wait()
+        return fit(forest, training)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", meet_and_fit)
+    monkeypatch.setattr("staymart.models.trees._MAX_SHARED_COUNTS", 100, raising=False)
+    concurrently(spark, [partial(fit_forest, rows, "x", trees, depth=1)] * 3)
+    assert all_three.broken != together
+
+
 def test_the_forest_predicts_every_row_within_the_training_range(spark, dirty_market):
     table = queries.forest_price_model(spark, dirty_market).toPandas()
     folds = queries.fold_assignment(spark, dirty_market).toPandas().fold
