@@ -42,9 +42,9 @@ from staymart.operators.lookup import lookup
 # No UTF-8 text holds this byte. It pads the context at the start of a text, and marks its end.
 _EDGE = 0xFF
 _HISTORY = 8
-# For each of a byte's bits, from the highest: how many follow it.
-_BITS_AFTER = np.arange(7, -1, -1, dtype=np.int16)[:, None, None]
-_TO_HIGHEST_BYTE = np.array([[24], [16], [8], [0]], np.int32)
+# For each of a byte's bits, from the highest: how many are left with it, and its mask.
+_BITS_LEFT = np.arange(8, 0, -1, dtype=np.int32)[:, None, None]
+_BIT_MASKS = (1 << _BITS_LEFT - 1).astype(np.uint8)
 # By the XOR of two runs, capped at 256: a mask of the bits that they predict from the same past.
 _SAME_PAST = np.array([256 ** min(9 - xor.bit_length(), 8) - 1 for xor in range(257)], np.uint64)
 
@@ -53,11 +53,17 @@ _HELD_COUNTS = 2**20
 _PSEUDO_COUNT = 0.3
 # Log odds are stored as bytes, in steps of one over this. Zero is kept for what was never seen.
 _STEPS_PER_LOGIT = 12
+# The hash slots in which a run is looked for, before it is searched.
+_PROBES = 3
 
 _SCORED_BYTES = 2**24
-_BYTES_IN_STEP = 2**15
+_BYTES_IN_STEP = 2**17
+_GRAIN = 16
 _SHORTEST_BLOCK, _LONGEST_BLOCK = 128, 4096
 _PREDICTED_WIDTH = 8 * _LONGEST_BLOCK
+# The most bytes that are mixed at once, so that their floats stay in the processor's cache.
+_TILE_BYTES = 2 * _LONGEST_BLOCK
+_CACHE_LINE = 64
 _GATES = 3
 _EACH_GATE = np.arange(_GATES, dtype=np.uint8)[:, None]
 _GATE_AFTER = np.array(
@@ -77,32 +83,53 @@ class Predictor:
         symbols = contexts.field("symbols")
         sizes = symbols.value_lengths().to_numpy()
         self.order = order
-        self.runs = ((keys[own] >> 3 << 8).repeat(sizes) | symbols.flatten().to_numpy()).view("<u8")
-        self.log_odds = contexts.field("log_odds").flatten().to_numpy().view("<u8")
-        # A shortcut past the binary search. The commonest context gets a contested slot.
-        rising = np.argsort(contexts.field("count").to_numpy().repeat(sizes))
-        self.slots = np.zeros(1 << (2 * len(self.runs)).bit_length(), np.int32)
-        self.slots[_slots(self.runs[rising], len(self.slots))] = rising
+        runs = (keys[own] >> 3 << 8).repeat(sizes) | symbols.flatten().to_numpy()
+        log_odds = contexts.field("log_odds").flatten().to_numpy()
+        # What is known of a run lies in one row, so that one read from memory fetches all of it.
+        self.rows = np.column_stack([runs, log_odds]).view("<u8")
+        self.slots = _place(self.runs, contexts.field("count").to_numpy().repeat(sizes))
+
+    def __setstate__(self, state: dict) -> None:
+        # Unpickled arrays borrow their memory. NumPy's own has huge pages, which suit random reads.
+        for name in list(state):
+            value = state.pop(name)
+            setattr(self, name, value.copy() if isinstance(value, np.ndarray) else value)
+
+    @property
+    def runs(self) -> np.ndarray:
+        return self.rows[:, 0]
+
+    @property
+    def log_odds(self) -> np.ndarray:
+        return self.rows[:, 1]
 
     def predict(self, runs: np.ndarray) -> np.ndarray:
         """The log odds of a 1 at each of a run's last eight bits, packed; 0 for a new context."""
-        if not len(self.runs):
+        if not len(self.rows):
             return np.zeros_like(runs)
-        guesses, missed = self._guess(runs)
-        found = self.log_odds.take(guesses, mode="clip")
-        found[missed] = self._search(runs[missed])
-        return found
+        rows, missed = self._guess(runs)
+        rows[missed, 1] = self._search(runs[missed])
+        return rows[:, 1].copy()
 
     def _guess(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place that each run's slot names, and the runs for which that is wrong."""
-        guesses = self.slots.take(_slots(runs, len(self.slots)), mode="clip").astype(np.intp)
-        return guesses, np.flatnonzero(self.runs.take(guesses, mode="clip") != runs)
+        """The row that each run's slots name, and the runs for which that is wrong."""
+        slots = _slots(runs, len(self.slots))
+        rows = self._rows_at(slots)
+        missed = np.flatnonzero(rows[:, 0] != runs)
+        for probe in range(1, _PROBES):
+            rows[missed] = others = self._rows_at(slots[missed] ^ probe)
+            missed = missed[others[:, 0] != runs[missed]]
+        return rows, missed
+
+    def _rows_at(self, slots: np.ndarray) -> np.ndarray:
+        return self.rows.take(self.slots.take(slots, mode="wrap"), axis=0, mode="wrap")
 
     def _search(self, runs: np.ndarray) -> np.ndarray:
         # No known run begins with more of a run's bits than one of its two neighbours does.
-        near = np.searchsorted(self.runs, runs) - np.arange(2)[:, None]
-        xors = np.minimum(self.runs.take(near, mode="clip") ^ runs, 256).view(np.int64)
-        above, below = self.log_odds.take(near, mode="clip") & _SAME_PAST.take(xors)
+        places = np.searchsorted(self.runs, runs) - np.arange(2)[:, None]
+        near = self.rows.take(places, axis=0, mode="clip")
+        xors = np.minimum(near[..., 0] ^ runs, 256).view(np.int64)
+        above, below = near[..., 1] & _SAME_PAST.take(xors)
         return above | below
 
 
@@ -112,27 +139,30 @@ class LongestPredictor(Predictor):
     def __init__(self, order: int, contexts: pa.StructArray, shorter: Sequence[Predictor]):
         super().__init__(order, contexts)
         self.shorter, below = shorter, shorter[-1]
-        endings = _shortened(self.runs, order - below.order)
-        self.endings = np.searchsorted(below.runs, endings).astype(np.int32)
-        self.of_endings = self._predict_shorter(below.runs, below.order)
+        endings = np.searchsorted(below.runs, _shortened(self.runs, order - below.order))
+        # With the empty fourth column, NumPy copies a row in one move.
+        self.rows = np.pad(self.rows, [(0, 0), (0, 2)])
+        self.rows[:, 2] = endings
+        self.of_endings = self._predict_shorter(below.runs, below.order)[:-1]
 
     def predict_all(self, runs: np.ndarray) -> np.ndarray:
-        """What each order predicts for the runs, in a column each."""
-        if not len(self.runs):
-            return self._predict_shorter(runs, self.order)
-        guesses, missed = self._guess(runs)
-        found = self.of_endings.take(self.endings.take(guesses, mode="clip"), axis=0, mode="clip")
-        found[:, -1] = self.log_odds.take(guesses, mode="clip")
+        """What each order predicts for the runs, in a column each. Columns are contiguous."""
+        if not len(self.rows):
+            return self._predict_shorter(runs, self.order).T
+        rows, missed = self._guess(runs)
+        found = np.empty((len(self.shorter) + 1, len(runs)), np.uint64)
+        self.of_endings.take(rows[:, 2].view(np.int64), axis=1, mode="wrap", out=found[:-1])
+        found[-1] = rows[:, 1]
         distinct, places = np.unique(runs[missed], return_inverse=True)
         searched = self._predict_shorter(distinct, self.order)
-        searched[:, -1] = self._search(distinct)
-        found[missed] = searched.take(places, axis=0)
-        return found
+        searched[-1] = self._search(distinct)
+        found[:, missed] = searched.take(places, axis=1)
+        return found.T
 
     def _predict_shorter(self, runs: np.ndarray, order: int) -> np.ndarray:
-        found = np.zeros((len(runs), len(self.shorter) + 1), np.uint64)
-        for column, predictor in zip(found.T, self.shorter):
-            column[:] = predictor.predict(_shortened(runs, order - predictor.order))
+        found = np.zeros((len(self.shorter) + 1, len(runs)), np.uint64)
+        for row, predictor in zip(found, self.shorter):
+            row[:] = predictor.predict(_shortened(runs, order - predictor.order))
         return found
 
 
@@ -154,7 +184,7 @@ def fit_contexts(
     """Count every bit of every text under the contexts of the last `orders` bytes.
 
     A null text is an empty one, and repeated rows count each time. With no rows, nothing is known.
-    At most `broadcast_runs` pairs of a context and its next byte are broadcast, at about 40 bytes
+    At most `broadcast_runs` pairs of a context and its next byte are broadcast, at about 50 bytes
     each. That only decides how the counts reach the texts, and never changes a score.
     """
     orders = tuple(sorted(set(orders)))
@@ -251,11 +281,12 @@ def surprisals(
 ) -> np.ndarray:
     """Each text's negative natural log probability. Texts of like length are read side by side."""
     lengths = np.diff(texts.offsets) + 1
-    grain = np.maximum(2 ** (np.log2(lengths).astype(int) - 3.0), 16)
+    grain = np.maximum(2 ** (np.log2(lengths).astype(int) - 3.0), _GRAIN)
     widths = (np.ceil(lengths / grain) * grain).astype(int)
     nats = np.zeros(len(texts))
     for width in np.unique(widths).tolist():
         alike, at_once = np.flatnonzero(widths == width), max(_BYTES_IN_STEP // max(width, 512), 1)
+        alike = alike[np.argsort(-lengths[alike])]
         for group in np.split(alike, range(at_once, len(alike), at_once)):
             padded = np.full((len(group), _HISTORY + width), _EDGE, np.uint8)
             for row, start, end in zip(padded, texts.offsets[group], texts.offsets[group + 1]):
@@ -264,40 +295,124 @@ def surprisals(
     return nats
 
 
-def _blocks(
-    padded: np.ndarray, frequent: Sequence[Predictor], rare: Sequence[Predictor]
-) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Each block's start and end, with the history and the packed predictions of its bytes.
+class _Learner:
+    """The mixer and the correction of texts that are read side by side.
 
-    The predictors don't learn, so they are asked for many short blocks at once.
+    Axes: bit place, text, input or gate, byte. Every tile is worked in the same aligned `floats`,
+    cut into planes of one per bit, because fetching new memory takes longer than the arithmetic.
     """
-    count, width = len(padded), padded.shape[1] - _HISTORY
-    histories = np.ndarray((count, width), "<u8", padded, strides=(padded.shape[1], 1))
-    longest, start = frequent[-1], 0
-    for first in range(0, width, _PREDICTED_WIDTH):
-        last = min(first + _PREDICTED_WIDTH, width)
-        history = histories[:, first:last].copy()
-        runs = history >> 8 * (_HISTORY - longest.order) << 8
-        runs = (runs | padded[:, _HISTORY + first : _HISTORY + last]).ravel()
-        packed = longest.predict_all(runs)
-        for column, predictor in zip(packed.T, rare):
-            new = np.flatnonzero(column == 0)
-            column[new] = predictor.predict(_shortened(runs[new], longest.order - predictor.order))
-        packed = packed.reshape(count, last - first, -1)
-        while start < last:
-            end = min(start + min(max(start, _SHORTEST_BLOCK), _LONGEST_BLOCK), width)
-            block = slice(start - first, end - first)
-            yield start, end, history[:, block], packed[:, block]
-            start = end
-
-
-def _unpacked(packed: np.ndarray) -> np.ndarray:
-    """Log odds by bit place, text, order and byte. Four are moved at once, then shifted apart."""
-    count, width, orders = packed.shape
-    halves = packed.view("<i4").reshape(count, width, orders, 2).transpose(3, 0, 2, 1).copy()
-    steps = halves.reshape(2, 1, -1) << _TO_HIGHEST_BYTE
-    steps >>= 24
-    return steps.astype(np.float32).reshape(8, count, orders, width)
+
+    def __init__(self, count: int, width: int, orders: int):
+        self.weights = np.tile(_first_weights(orders) / _STEPS_PER_LOGIT, (8, count, 1, 1))
+        self.gate_uses = np.full((count, _GATES, 1), _MIXER_PRIOR_BYTES, np.float32)
+        # Per text and short context: the mixer's summed errors (real) and variances (imaginary).
+        self.own_cells = min(2 << width.bit_length(), _CORRECTION_CELLS)
+        self.record = np.full(count * (self.own_cells + 256), _CORRECTION_PRIOR * 1j, np.complex64)
+        self.own_start = np.arange(count, dtype=np.int32)[:, None] * (self.own_cells + 256)
+        self.planes = 3 + orders + _GATES
+        floats = np.empty(self.planes * 8 * _TILE_BYTES + _CACHE_LINE, np.float32)
+        self.floats = floats[-floats.ctypes.data % _CACHE_LINE // floats.itemsize :]
+
+    def cells_of(self, contexts: np.ndarray) -> np.ndarray:
+        """Where the record of each text's short contexts begins."""
+        return _slots(contexts, self.own_cells).astype(np.int32) + self.own_start
+
+    def read(
+        self,
+        texts: slice,
+        symbols: np.ndarray,
+        steps: np.ndarray,
+        gates: np.ndarray,
+        cells: np.ndarray,
+        learns: bool,
+    ) -> np.ndarray:
+        """One over the probability of each byte in a block of some `texts`."""
+        bits = (symbols & _BIT_MASKS != 0).view(np.int8)
+        planes = self.floats[: self.planes * bits.size].reshape(-1, *bits.shape)
+        mixed, spare = planes[0], planes[3:]
+        lesson = _paired(planes[1:3], np.complex64) if learns else None
+        self._mix(texts, steps, gates, bits, mixed, lesson, spare)
+        self._correct(symbols, cells, mixed, lesson, spare)
+
+        signs, odds_against = spare[4], _paired(spare[2:4], np.float64)
+        signs[:] = 1 - bits - bits
+        mixed *= signs
+        odds_against[:] = _one_plus_exp(mixed)
+        return odds_against.prod(axis=0)
+
+    def _mix(self, texts, steps, gates, bits, mixed, lesson, spare) -> None:
+        """Fill in the `mixed` log odds. If a `lesson` is wanted, learn and fill that in too."""
+        weights, gate_uses = self.weights[:, texts], self.gate_uses[texts]
+        chosen = (gates[:, None] == _EACH_GATE).astype(np.float32)
+        by_gate = spare[:_GATES].reshape(8, *chosen.shape)
+        inputs = spare[_GATES:].reshape(steps.shape)
+        inputs[:] = steps
+        np.einsum("ptgb,tgb->ptb", np.matmul(weights, inputs, out=by_gate), chosen, out=mixed)
+        mixed.clip(-20, 20, out=mixed)
+        if lesson is None:
+            return
+
+        expected = _one_plus_exp(np.negative(mixed, out=spare[0]))
+        np.divide(1, expected, out=expected)
+        errors = bits.astype(np.float32)
+        errors -= expected
+        expected *= np.subtract(1, expected, out=spare[1])
+        lesson.real, lesson.imag = errors, expected
+        gate_uses += chosen.sum(axis=2, keepdims=True)
+        np.multiply(errors[:, :, None], chosen, out=by_gate)
+        slopes = by_gate @ inputs.swapaxes(2, 3) / _STEPS_PER_LOGIT
+        weights += (_MIXER_RATE * slopes / gate_uses).clip(-0.2, 0.2) / _STEPS_PER_LOGIT
+
+    def _correct(self, symbols, cells, mixed, lesson, spare) -> None:
+        """Shift the `mixed` log odds by the past of each bit's cell, then record any `lesson`."""
+        own, past = _paired(spare[:2], np.int64), _paired(spare[2:4], np.complex64)
+        nodes = np.right_shift(symbols + np.int32(256), _BITS_LEFT, out=spare[4].view(np.int32))
+        own[:] = np.add(nodes, cells, out=nodes)
+        self.record.take(own, mode="wrap", out=past)
+        if lesson is not None:
+            np.add.at(self.record, own.ravel(), lesson.ravel())
+        shifts = np.divide(past.real, past.imag, out=spare[4])
+        mixed += shifts.clip(-4, 4, out=shifts)
+
+
+def _paired(planes: np.ndarray, dtype: type) -> np.ndarray:
+    """The memory of two planes as one, of a type that is twice as wide."""
+    return planes.reshape(*planes.shape[1:-1], -1).view(dtype)
+
+
+def _one_plus_exp(values: np.ndarray) -> np.ndarray:
+    """Computed in place."""
+    return np.add(np.exp(values, out=values), 1, out=values)
+
+
+def _predictions(
+    runs: np.ndarray, longest: LongestPredictor, rare: Sequence[Predictor]
+) -> np.ndarray:
+    """By bit place, text, order and byte: an integer whose lowest byte is the log odds.
+
+    The integers overlap, a byte apart, because NumPy narrows them faster than it gathers single
+    bytes. One spare run gives the last of them room.
+    """
+    (count, width), runs = runs.shape, np.append(runs, runs[0, 0])
+    packed = longest.predict_all(runs).T
+    for row, predictor in zip(packed, rare):
+        new = np.flatnonzero(row == 0)
+        row[new] = predictor.predict(_shortened(runs[new], longest.order - predictor.order))
+    strides = 1, width * packed.itemsize, *packed.strides
+    return np.ndarray((8, count, len(packed), width), "<i8", packed, strides=strides)
+
+
+def _tiles(lengths: list[int], first: int, last: int) -> Iterator[tuple[slice, slice]]:
+    """A few texts and one of their blocks, counted from `first`, up to the longest text's end."""
+    start = first
+    while start < last:
+        end = min(start + min(max(start, _SHORTEST_BLOCK), _LONGEST_BLOCK), last)
+        at_once = _TILE_BYTES // (end - start)
+        for text in range(0, len(lengths), at_once):
+            needed = min(end, lengths[text] + -lengths[text] % _GRAIN)
+            if needed > start:
+                yield slice(text, text + at_once), slice(start - first, needed - first)
+        start = end
 
 
 def _read(
@@ -306,48 +421,34 @@ def _read(
     frequent: Sequence[Predictor],
     rare: Sequence[Predictor],
 ) -> np.ndarray:
-    """Predict and learn through rows of equal width. Axes: bit place, text, input or gate, byte."""
-    count, width = len(padded), padded.shape[1] - _HISTORY
-    weights = np.tile(_first_weights(len(frequent)) / _STEPS_PER_LOGIT, (8, count, 1, 1))
-    gate_uses = np.full((count, _GATES, 1), _MIXER_PRIOR_BYTES, np.float32)
-    # Per text and short context: the mixer's summed errors (real) and variances (imaginary).
-    own_cells = min(2 << width.bit_length(), _CORRECTION_CELLS)
-    record = np.full(count * (own_cells + 256), _CORRECTION_PRIOR * 1j, np.complex64)
-    own_start = np.arange(count)[:, None] * (own_cells + 256)
-
-    nats = np.zeros(count)
-    for start, end, history, packed in _blocks(padded, frequent, rare):
-        symbols = padded[:, _HISTORY + start : _HISTORY + end].astype(np.int16) + 256
-        prefixes = symbols >> _BITS_AFTER
-        nodes, bits = prefixes >> 1, (prefixes & 1).astype(np.float32)
-        inputs = _unpacked(packed)
-
-        # The gate: is the longest context new, or known inside a word, or known between words?
-        gates = _GATE_AFTER.take((history >> 56).view(np.int64)) * (inputs[0, :, -1] != 0)
-        in_text = np.arange(start, end) < lengths[:, None]
-        chosen = ((gates[:, None] == _EACH_GATE) & in_text[:, None]).astype(np.float32)
-        mixed = np.einsum("ptgb,tgb->ptb", weights @ inputs, chosen)
-        mixed.clip(-20, 20, out=mixed)
+    """Predict and learn through rows of equal width, which hold texts of falling `lengths`.
 
-        own = nodes.astype(np.intp)
-        own += own_start + _slots(history >> 8 * (_HISTORY - frequent[1].order), own_cells)
-        past = record.take(own, mode="clip")
-        refined = past.real / past.imag
-        refined.clip(-4, 4, out=refined)
-        refined += mixed
-        refined *= 1 - 2 * bits
-        odds_against = np.exp(refined, out=refined)
-        odds_against += 1
-        nats += (np.log(odds_against.prod(axis=0, dtype=float)) * in_text).sum(axis=1)
-
-        if end < width:
-            expected = 1 / (1 + np.exp(-mixed))
-            errors = bits - expected
-            gate_uses += chosen.sum(axis=2, keepdims=True)
-            slopes = (errors[:, :, None] * chosen) @ inputs.swapaxes(2, 3) / _STEPS_PER_LOGIT
-            weights += (_MIXER_RATE * slopes / gate_uses).clip(-0.2, 0.2) / _STEPS_PER_LOGIT
-            past.real, past.imag = errors, expected * (1 - expected)
-            np.add.at(record, own.ravel(), past.ravel())
+    The predictors don't learn, so they are asked for many short blocks at once.
+    """
+    count, width = len(padded), padded.shape[1] - _HISTORY
+    histories = np.ndarray((count, width), "<u8", padded, strides=(padded.shape[1], 1))
+    learner, nats = _Learner(count, width, len(frequent)), np.zeros(count)
+    for first in range(0, width, _PREDICTED_WIDTH):
+        last = min(first + _PREDICTED_WIDTH, width)
+        history = histories[:, first:last].copy()
+        symbols = padded[:, _HISTORY + first : _HISTORY + last]
+        runs = history >> 8 * (_HISTORY - frequent[-1].order) << 8 | symbols
+        predictions = _predictions(runs, frequent[-1], rare)
+        gates = _GATE_AFTER.take((history >> 56).view(np.int64), mode="wrap")
+        cells = learner.cells_of(history >> 8 * (_HISTORY - frequent[1].order))
+
+        odds_against = np.ones(runs.shape)
+        for tile in _tiles(lengths.tolist(), first, last):
+            texts, block = tile
+            steps = predictions[:, texts, :, block].astype(np.int8, order="C")
+            # The gate: is the longest context new, or known inside a word, or known between words?
+            gate = gates[tile] * (steps[0, :, -1] != 0)
+            learns = first + block.stop < lengths[texts.start]
+            odds_against[tile] = learner.read(
+                texts, symbols[tile], steps, gate, cells[tile], learns
+            )
+        odds_against[np.arange(first, last) >= lengths[:, None]] = 1
+        nats += np.log(odds_against, out=odds_against).sum(axis=1)
     return nats
 
 
@@ -363,6 +464,22 @@ def _slots(values: np.ndarray, slots: int) -> np.ndarray:
     return (values * GOLDEN >> 65 - slots.bit_length()).view(np.int64)
 
 
+def _place(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash table of the runs' places, as a shortcut past the binary search.
+
+    The commonest context gets a contested slot. The others try the slots beside it, and are left
+    to the search if those are taken too.
+    """
+    slots = np.full(1 << (2 * len(runs)).bit_length(), -1, np.int32)
+    waiting = np.argsort(counts)
+    for probe in range(_PROBES):
+        wanted = _slots(runs[waiting], len(slots)) ^ probe
+        free = slots[wanted] < 0
+        slots[wanted[free]] = waiting[free]
+        waiting = waiting[slots[wanted] != waiting]
+    return slots
+
+
 def _shortened(runs: np.ndarray, dropped: int) -> np.ndarray:
     """The runs without the `dropped` oldest bytes of their contexts."""
     return runs >> 8 * (dropped + 1) << 8 | runs & 255
@@ -406,8 +523,9 @@ def _count_runs(
             if len(held[0]) > _HELD_COUNTS:
                 yield from of_all_orders(*held)
                 held = nothing
-            more = tally(_windows(texts) >> 8 * (_HISTORY - 1 - orders[-1]))
-            windows, times = map(np.concatenate, zip(held, more))
+            windows = _windows(texts)
+            windows >>= 8 * (_HISTORY - 1 - orders[-1])
+            windows, times = map(np.concatenate, zip(held, tally(windows)))
             rising = np.argsort(windows, kind="stable")
             held = _summed(windows[rising], times[rising])
     if len(held[0]):

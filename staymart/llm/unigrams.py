@@ -56,7 +56,9 @@ def fit_unigrams(
     how a word's count reaches the texts, and never changes a score.
     """
     partial = documents.select(readable(text)).mapInArrow(_count_words, "word string, count long")
-    counts = stash(partial.groupBy("word").agg(F.sum("count").alias("count")), "unigrams")
+    # Each task has summed its own words, so Spark need not try that again before the shuffle.
+    grouped = partial.repartition("word").groupBy("word")
+    counts = stash(grouped.agg(F.sum("count").alias("count")), "unigrams")
     is_short = F.octet_length("word") <= _LONGEST_BROADCAST_WORD
     magnitude = F.when(is_short, F.length(F.bin("count"))).otherwise(0)
     bands = counts.groupBy(magnitude).agg(F.count("*"), F.sum("count")).collect()

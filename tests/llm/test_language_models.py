@@ -1,3 +1,4 @@
+import pickle
 import re
 from collections import Counter
 from math import copysign, log, log10
@@ -8,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from staymart.llm.batches import CHUNK_ROWS, Texts
+from staymart.llm.batches import CHUNK_ROWS, GOLDEN, Texts
 from staymart.llm.context_mixing import fit_contexts, score_texts, surprisals
 from staymart.llm.unigrams import fit_unigrams, score_unigrams
 from tests.llm.support import (
@@ -103,6 +104,69 @@ def test_one_lookup_predicts_what_each_order_does_alone(model):
     assert np.array_equal(model[-1].predict_all(runs(5)).T, alone)
 
 
+def test_known_runs_seldom_need_the_binary_search(model, monkeypatch):
+    longest, searched = model[-1], []
+    search = type(longest)._search
+
+    def counting(predictor, runs):
+        searched.extend(runs)
+        return search(predictor, runs)
+
+    monkeypatch.setattr(type(longest), "_search", counting)
+    assert np.array_equal(longest.predict(longest.runs), longest.log_odds)
+    assert len(searched) < 0.06 * len(longest.runs)
+
+
+def test_a_model_sent_to_a_task_has_its_own_memory_and_scores_alike(model):
+    sent, texts = pickle.loads(pickle.dumps(model, 5)), texts_of([prose("unseen", 300)])
+    assert all(predictor.slots.flags.owndata for predictor in sent)
+    assert surprisals(texts, sent) == surprisals(texts, model)
+
+
+def nats_byte_by_byte(text: str, model, cells: int) -> float:
+    """The mixer and its correction in doubles, with one text and one byte at a time."""
+    data = b"\xff" * 5 + text.encode() + b"\xff"
+    places = range(5, len(data))
+
+    def context(at: int, order: int) -> int:
+        return int.from_bytes(data[at - order : at], "little")
+
+    def log_odds(predictor) -> np.ndarray:
+        runs = np.array([context(at, predictor.order) << 8 | data[at] for at in places], np.uint64)
+        return predictor.predict(runs).view(np.int8).reshape(-1, 8) / 12
+
+    trust = np.array([[1, 4, 16, 0], [1, 4, 16, 64], [1, 4, 16, 64]])[..., None].repeat(8, axis=2)
+    weights, slopes = trust / trust.sum(axis=1, keepdims=True), np.zeros(trust.shape)
+    uses, nats = np.full((3, 1, 1), 500), 0
+    errors, variances = np.zeros(cells + 256), np.full(cells + 256, 6.0)
+    for at, inputs in zip(places, np.stack([log_odds(predictor) for predictor in model], axis=1)):
+        if at - 5 in (128, 256, 512, 1024, 2048) or (at - 5) % 4096 == 0:
+            weights += (2 * slopes / uses).clip(-0.2, 0.2)
+            slopes[:], shifts = 0, (errors / variances).clip(-4, 4)
+        in_word = 127 < data[at - 1] < 255 or data[at - 1 : at].isalnum()
+        gate = 2 - in_word if inputs[-1].any() else 0
+        nodes, bits = divmod(256 + data[at] >> np.arange(7, -1, -1), 2)
+        own = nodes + context(at, 2) * int(GOLDEN) % 2**64 * cells // 2**64
+        mixed = (weights[gate] * inputs).sum(axis=0).clip(-20, 20)
+        nats += np.log1p(np.exp((1 - 2 * bits) * (mixed + shifts[own]))).sum()
+        expected = 1 / (1 + np.exp(-mixed))
+        uses[gate] += 1
+        slopes[gate] += (bits - expected) * inputs
+        errors[own] += bits - expected
+        variances[own] += expected * (1 - expected)
+    return nats
+
+
+@pytest.mark.parametrize(
+    "sizes, cells",
+    [([0, 15, 1], 2**6), (range(2050, 2300, 25), 2**13), ([32_768, 36_000], 2**16)],
+)
+def test_texts_read_side_by_side_score_as_byte_by_byte(model, sizes, cells):
+    strings = [(prose(size, 40).upper() + prose(size, size))[:size] for size in sizes]
+    expected = [nats_byte_by_byte(text, model, cells) for text in strings]
+    assert list(surprisals(texts_of(strings), model)) == pytest.approx(expected, rel=1e-6)
+
+
 @pytest.mark.parametrize("broadcast_runs", [0, 2000])
 def test_scores_are_equal_however_many_contexts_are_broadcast(spark, cluster_plans, broadcast_runs):
     training = documents(spark, odd_rows())
