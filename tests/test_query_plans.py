@@ -54,6 +54,15 @@ def test_keys_are_reduced_before_they_are_shuffled(spark, sample_market, name):
     assert "Window" not in plan
 
 
+def test_review_demand_spreads_narrow_rows_by_value(spark, sample_market, either_plan):
+    plan = plan_of(QUERIES["monthly_review_demand"](spark, sample_market))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*month_start.*?)\)", plan)
+    assert [re.findall(r"(\w+)#", keys) for keys in shuffles] == [
+        ["area_id", "month_start"],
+        ["area_id", "month_start", "kind", "value"],
+    ]
+
+
 @pytest.mark.parametrize(("limits", "shuffled_joins"), [({}, 0), (CLUSTER_PLANS, 1)])
 def test_enrichment_shuffles_listings_once_at_most(spark, sample_market, limits, shuffled_joins):
     listings, reviews = read_tables(spark, sample_market, "listings_detailed", "reviews")

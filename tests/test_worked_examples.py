@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from staymart.analyses.demand import monthly_review_demand
 from staymart.catalogue import QUERIES
 from staymart.models.features import MEASURES, training_set
 from staymart.operators.columns import literal_table
@@ -157,6 +158,44 @@ def test_a_large_operator_has_more_than_twenty_listings(spark, tmp_path):
     assert rows_of(QUERIES["supply_concentration"](spark, market)) == [(4, 2, 2, 50, 1, 25, 21, 42)]
 
 
+@pytest.mark.parametrize(
+    ("areas", "expected"),
+    [
+        (
+            [(1, "Quay"), (2, " Quay"), (2, "Weir"), (3, " "), (4, None), (None, "Hill")],
+            [
+                ("Quay", JANUARY, 2, 2, 2),
+                ("Quay", FEBRUARY, 1, 0, 1),
+                ("", JANUARY, 1, 1, 1),
+                (None, JANUARY, 2, 1, 2),
+                (None, FEBRUARY, 1, 0, 0),
+            ],
+        ),
+        ([], [(None, JANUARY, 3, 2, 5), (None, FEBRUARY, 2, 0, 1)]),
+    ],
+)
+def test_review_demand_with_nulls_and_repeated_ids(spark, either_plan, areas, expected):
+    # Made up for this test: review 1 recurs under other listings, reviewers and months.
+    rows = [
+        (1, 1, 1, "2025-01-05"),
+        (1, 1, 1, "2025-01-05"),
+        (2, 1, 2, "2025-01-06"),
+        (2, 2, None, "2025-01-07"),
+        (1, 1, None, "2025-02-01"),
+        (3, 1, 1, "2025-01-05"),
+        (4, 1, 1, "2025-01-05"),
+        (9, 3, 1, "2025-01-05"),
+        (None, 4, None, "2025-02-01"),
+        (1, None, 8, "2025-01-05"),
+        (1, 5, 8, "2025-02-30"),
+        (1, 6, 8, None),
+    ]
+    reviews = literal_table(spark, rows, "listing_id long, id long, reviewer_id long, date string")
+    listings = literal_table(spark, areas, f"id long, {AREA} string")
+    assert_same_rows(monthly_review_demand(reviews, listings), expected)
+    assert monthly_review_demand(reviews.limit(0), listings).isEmpty()
+
+
 def test_a_profile_tells_null_from_empty_text_but_not_zero_from_minus_zero(spark):
     rows = [("", None, 0.0), ("", None, -0.0), (None, "", 0.0), ("null", "", float("nan"))]
     rows += [("null", "", None), ('a","b', "c", 1.0), ("a", 'b","c', 1.0)]
