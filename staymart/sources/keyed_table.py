@@ -47,15 +47,22 @@ class KeyedTable:
         stored = self._spark.read.parquet(current.path)
         return stored if self._cost(current.path) == current.first_cost else self._merge(stored)
 
-    def upsert(self, changes: DataFrame, compact: bool = False) -> None:
-        """Merge `changes` into the table. With `compact`, no merging is left to the readers."""
+    def upsert(
+        self, changes: DataFrame, compact: bool = False, *, one_per_key: bool = False
+    ) -> None:
+        """Merge `changes` into the table. With `compact`, no merging is left to the readers.
+
+        Changes that come `one_per_key` are appended as they are, which saves a shuffle. A new
+        generation is merged in any case, because `read` relies on that.
+        """
         current = self._current()
         if current is None:
             self.replace(changes)
         elif compact or self._cost(current.path) >= 2 * current.first_cost:
             self.replace(changes.sparkSession.read.parquet(current.path).unionByName(changes))
         else:
-            self._merge(changes).write.parquet(current.path, mode="append")
+            merged = changes if one_per_key else self._merge(changes)
+            merged.write.parquet(current.path, mode="append")
 
     def replace(self, rows: DataFrame) -> None:
         """Make the merged `rows` the whole table. Readers see it only once it is complete."""

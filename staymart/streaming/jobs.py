@@ -86,6 +86,9 @@ class ValidatedUpdates(StreamingJob):
 class UpsertJob(StreamingJob):
     """A job that upserts the rows which each batch changes into a `KeyedTable`."""
 
+    # Whether `transform` already reduces a batch to one row per key.
+    one_per_key = False
+
     @property
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self._folder}/table", self.merge)
@@ -95,7 +98,9 @@ class UpsertJob(StreamingJob):
         """Each key's current row, from all that were stored for it."""
 
     def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.outputMode("update").foreachBatch(lambda rows, _: self.table.upsert(rows))
+        return writer.outputMode("update").foreachBatch(
+            lambda rows, _: self.table.upsert(rows, one_per_key=self.one_per_key)
+        )
 
     def _read_stored(self, no_rows: DataFrame) -> DataFrame:
         return self.table.read() if self.table.exists() else no_rows
@@ -106,6 +111,7 @@ class ReviewSummary(UpsertJob):
 
     name = "review_summary"
     schema = schemas.REVIEWS
+    one_per_key = True
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return summarize_reviews(rows)
